@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wellpath.functions import vocab
 from wellpath.functions.columns import decimal_rate, loaded_at, lookup, money
-from wellpath.operators.names import shortest_unique_name
+from wellpath.operators.names import SHORTEST_UNIQUE_NAME_SQL, shortest_unique_name
 
 CLEAN_EMPLOYEE_COLUMNS = [
     "id_salarie", "name_salarie", "bu_salarie", "salaire_brut", "type_contrat", "jours_cp",
@@ -158,3 +158,84 @@ def unresolved_routes(hr: DataFrame, routes: DataFrame) -> DataFrame:
               .distinct())
     ok = routes.where(F.col("element_status") == "OK").select("address", "mode")
     return wanted.join(ok, ["address", "mode"], "left_anti")
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+VALIDATE_COMMUTE_SQL = """
+SELECT id_salarie, moyen_de_deplacement, distance_to_office_km,
+       CASE WHEN moyen_de_deplacement = 'Marche/running' AND distance_to_office_km > 15
+                 THEN 'incorrect'
+            WHEN moyen_de_deplacement = 'Vélo/Trottinette/Autres' AND distance_to_office_km > 25
+                 THEN 'incorrect'
+            ELSE moyen_de_deplacement END AS moyen_de_deplacement_valide
+FROM rh_info WHERE distance_to_office_km IS NOT NULL
+"""
+
+CLEAN_EMPLOYEES_SQL = f"""
+WITH valid AS ({VALIDATE_COMMUTE_SQL}),
+names AS ({SHORTEST_UNIQUE_NAME_SQL})
+SELECT r.id_salarie, n.name_salarie, r.bu_salarie, r.salaire_brut, r.type_contrat, r.jours_cp,
+       r.adresse_domicile, r.moyen_de_deplacement, v.moyen_de_deplacement_valide,
+       r.distance_to_office_km, now() AS dbt_loaded_at
+FROM rh_info r JOIN valid v USING (id_salarie) LEFT JOIN names n USING (id_salarie)
+"""
+
+MOBILITY_BONUS_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEES_SQL})
+SELECT id_salarie, salaire_brut, distance_to_office_km, moyen_de_deplacement_valide,
+       CAST(CAST(salaire_brut AS DECIMAL(20,0)) * 0.05 AS DECIMAL(23,2))
+           AS prime_mobilite_deplacement
+FROM e WHERE moyen_de_deplacement_valide IN ('Marche/running', 'Vélo/Trottinette/Autres')
+"""
+
+INCORRECT_COMMUTES_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEES_SQL})
+SELECT id_salarie, salaire_brut, moyen_de_deplacement, distance_to_office_km,
+       moyen_de_deplacement_valide
+FROM e WHERE moyen_de_deplacement_valide = 'incorrect'
+"""
+
+POTENTIAL_MOBILITY_BONUS_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEES_SQL})
+SELECT id_salarie, salaire_brut, moyen_de_deplacement, distance_to_office_km,
+       moyen_de_deplacement_valide,
+       CAST(CAST(salaire_brut AS DECIMAL(20,0)) * 0.05 AS DECIMAL(23,2))
+           AS prime_mobilite_deplacement,
+       CAST(CASE WHEN distance_to_office_km < 5
+                 THEN CAST(salaire_brut AS DECIMAL(20,0)) * 0.05 ELSE 0 END AS DECIMAL(23,2))
+           AS prime_mobilite_deplacement_proche
+FROM e
+WHERE moyen_de_deplacement_valide NOT IN ('Marche/running', 'Vélo/Trottinette/Autres',
+                                          'incorrect')
+  AND distance_to_office_km < 25
+"""
+
+BONUS_COST_BY_UNIT_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEES_SQL}),
+b AS ({MOBILITY_BONUS_SQL}),
+p AS ({POTENTIAL_MOBILITY_BONUS_SQL}),
+units AS (SELECT DISTINCT bu_salarie FROM e),
+bs AS (SELECT e.bu_salarie, count(*) AS n, sum(prime_mobilite_deplacement) AS total
+       FROM b JOIN e USING (id_salarie) GROUP BY e.bu_salarie),
+ps AS (SELECT e.bu_salarie, count(*) AS n, sum(p.prime_mobilite_deplacement) AS total,
+              sum(p.prime_mobilite_deplacement_proche) AS near
+       FROM p JOIN e USING (id_salarie) GROUP BY e.bu_salarie)
+SELECT u.bu_salarie,
+       CAST(coalesce(bs.n, 0) AS BIGINT) AS bonus_employees,
+       CAST(coalesce(bs.total, 0) AS DECIMAL(33,2)) AS bonus_total,
+       CAST(coalesce(ps.n, 0) AS BIGINT) AS potential_employees,
+       CAST(coalesce(ps.total, 0) AS DECIMAL(33,2)) AS potential_total,
+       CAST(coalesce(ps.near, 0) AS DECIMAL(33,2)) AS near_total
+FROM units u
+LEFT JOIN bs ON bs.bu_salarie IS NOT DISTINCT FROM u.bu_salarie
+LEFT JOIN ps ON ps.bu_salarie IS NOT DISTINCT FROM u.bu_salarie
+"""
+
+REDACT_ADDRESSES_SQL = """
+SELECT id_salarie, first_name_salarie, last_name_salarie, bu_salarie, salaire_brut,
+       type_contrat, jours_cp,
+       CASE WHEN distance_to_office_km > 0 THEN NULL ELSE adresse_domicile END
+           AS adresse_domicile,
+       moyen_de_deplacement, distance_to_office_km
+FROM rh_info
+"""

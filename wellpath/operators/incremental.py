@@ -42,7 +42,7 @@ def replace_by_key(previous: DataFrame, batch: DataFrame, keys: list[str]) -> Da
     rows stay.
     """
     keyset = batch.select(*keys).distinct()
-    kept = previous.join(keyset, keys, "left_anti")
+    kept = previous.join(keyset, keys, "left_anti").select(*previous.columns)
     return kept.unionByName(batch.select(*previous.columns))
 
 

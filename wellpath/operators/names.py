@@ -74,3 +74,36 @@ def display_name_collisions(names: DataFrame) -> DataFrame:
     return (names.groupBy("name_salarie")
             .agg(F.count(F.lit(1)).alias("employees"))
             .where(F.col("employees") >= 2))
+
+
+# Reference SQL (DuckDB, over the raw tables as views): the same rules stated
+# with a window count, used by the tests to check the Spark plan above.
+NAME_CANDIDATES_SQL = """
+WITH emp AS (
+    SELECT id_salarie, first_name_salarie AS f, last_name_salarie AS l
+    FROM rh_info WHERE distance_to_office_km IS NOT NULL),
+cand AS (
+    SELECT id_salarie, 0 AS level, f AS candidate, 0 AS last_name_chars FROM emp
+    UNION ALL SELECT id_salarie, 1, f || ' ' || left(l, 1), 1 FROM emp
+    UNION ALL SELECT id_salarie, 2, f || ' ' || left(l, 2), 2 FROM emp
+    UNION ALL SELECT id_salarie, 3, f || ' ' || left(l, 3), 3 FROM emp
+    UNION ALL SELECT id_salarie, 4, f || ' ' || l, CAST(length(l) AS INTEGER) FROM emp)
+SELECT id_salarie, CAST(level AS INTEGER) AS level, candidate,
+       CAST(last_name_chars AS INTEGER) AS last_name_chars,
+       CAST(count(*) OVER (PARTITION BY level, candidate) AS BIGINT) AS collisions
+FROM cand
+"""
+
+SHORTEST_UNIQUE_NAME_SQL = f"""
+WITH counted AS ({NAME_CANDIDATES_SQL})
+SELECT id_salarie,
+       coalesce(arg_min(candidate, last_name_chars * 10 + level) FILTER (WHERE collisions = 1),
+                max(candidate) FILTER (WHERE level = 0)) AS name_salarie
+FROM counted GROUP BY id_salarie
+"""
+
+DISPLAY_NAME_COLLISIONS_SQL = f"""
+WITH names AS ({SHORTEST_UNIQUE_NAME_SQL})
+SELECT name_salarie, count(*) AS employees FROM names
+GROUP BY name_salarie HAVING count(*) >= 2
+"""

@@ -41,3 +41,68 @@ def parse_route_replies(replies: DataFrame) -> DataFrame:
         F.col("r.meters").cast("bigint").alias("meters"),
         F.col("r.seconds").cast("bigint").alias("seconds"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+PARSE_ROUTE_REPLIES_SQL = """
+WITH ok AS (
+    SELECT address, mode, requested_at, body FROM route_replies
+    WHERE http_status = 200
+      AND (CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status') END) = 'OK'),
+parsed AS (
+    SELECT address, mode, requested_at,
+           json_extract_string(body, '$.rows[0].elements[0].status') AS element_status,
+           TRY_CAST(json_extract(body, '$.rows[0].elements[0].distance.value') AS BIGINT) AS m,
+           TRY_CAST(json_extract(body, '$.rows[0].elements[0].duration.value') AS BIGINT) AS s
+    FROM ok),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY address, mode
+        ORDER BY requested_at DESC,
+                 CASE WHEN element_status = 'OK' THEN m END DESC NULLS LAST,
+                 element_status DESC NULLS LAST,
+                 CASE WHEN element_status = 'OK' THEN s END DESC NULLS LAST) AS rn
+    FROM parsed)
+SELECT address, mode, CAST(requested_at AS TIMESTAMPTZ) AS requested_at, element_status,
+       CASE WHEN element_status = 'OK' THEN m END AS meters,
+       CASE WHEN element_status = 'OK' THEN s END AS seconds
+FROM ranked WHERE rn = 1
+"""
+
+# Commute mode -> routing mode, as in the employee operators.
+ROUTING_MODE_SQL = """CASE moyen_de_deplacement
+        WHEN 'Marche/running' THEN 'walking'
+        WHEN 'Vélo/Trottinette/Autres' THEN 'bicycling'
+        WHEN 'Transports en commun' THEN 'transit'
+        ELSE 'driving' END"""
+
+UNRESOLVED_ROUTES_SQL = f"""
+WITH r AS ({PARSE_ROUTE_REPLIES_SQL}),
+wanted AS (
+    SELECT DISTINCT adresse_domicile AS address, {ROUTING_MODE_SQL} AS mode
+    FROM rh_info WHERE distance_to_office_km IS NULL AND adresse_domicile IS NOT NULL)
+SELECT address, mode FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.address = w.address AND r.mode = w.mode
+                                    AND r.element_status = 'OK')
+"""
+
+BACKFILL_DISTANCES_SQL = f"""
+WITH r AS ({PARSE_ROUTE_REPLIES_SQL}),
+h AS (SELECT *, {ROUTING_MODE_SQL} AS routing_mode FROM rh_info)
+SELECT h.id_salarie, h.first_name_salarie, h.last_name_salarie, h.bu_salarie, h.salaire_brut,
+       h.type_contrat, h.jours_cp, h.adresse_domicile, h.moyen_de_deplacement,
+       coalesce(h.distance_to_office_km, CAST(r.meters AS DOUBLE) / 1000) AS distance_to_office_km
+FROM h LEFT JOIN r
+  ON h.distance_to_office_km IS NULL AND r.element_status = 'OK'
+ AND r.address = h.adresse_domicile AND r.mode = h.routing_mode
+"""
+
+REFRESH_COMMUTE_DISTANCES_SQL = f"""
+WITH b AS ({BACKFILL_DISTANCES_SQL})
+SELECT id_salarie, first_name_salarie, last_name_salarie, bu_salarie, salaire_brut,
+       type_contrat, jours_cp,
+       CASE WHEN distance_to_office_km > 0 THEN NULL ELSE adresse_domicile END
+           AS adresse_domicile,
+       moyen_de_deplacement, distance_to_office_km
+FROM b
+"""
