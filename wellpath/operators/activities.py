@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wellpath.functions import vocab
 from wellpath.functions.columns import duration_minutes, loaded_at, ntz
+from wellpath.operators.commute import CLEAN_EMPLOYEES_SQL
 
 SILVER_ACTIVITY_COLUMNS = [
     "id_activity", "id_salarie", "name_salarie", "bu_salarie", "date_start", "type_activity",
@@ -75,3 +76,36 @@ def monthly_activity_by_unit(activities: DataFrame) -> DataFrame:
                  F.count_distinct("id_salarie").alias("employees"),
                  F.sum(F.col("distance_m") / F.lit(1000.0)).alias("distance_km"),
                  F.sum(duration_minutes()).alias("minutes")))
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+DECLARED_SPORTS_SQL = """
+SELECT id_duo, id_salarie, type_activity, now() AS dbt_loaded_at
+FROM sport_enterprise WHERE type_activity <> 'NaN'
+"""
+
+ENRICH_ACTIVITIES_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEES_SQL})
+SELECT a.id_activity, a.id_salarie, e.name_salarie, e.bu_salarie, a.date_start,
+       a.type_activity, a.distance_m, a.date_end, a.comments, now() AS dbt_loaded_at
+FROM sport_activities_history a LEFT JOIN e ON e.id_salarie = a.id_salarie
+"""
+
+# Fractional minutes from date_start to date_end.
+DURATION_MINUTES_SQL = "(epoch_us(date_end) - epoch_us(date_start)) / 60000000.0"
+
+ACTIVITY_SUMMARY_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL})
+SELECT id_salarie, name_salarie, bu_salarie, count(*) AS activities,
+       count(DISTINCT type_activity) AS sports, max(date_start) AS latest_start
+FROM s GROUP BY id_salarie, name_salarie, bu_salarie
+"""
+
+MONTHLY_ACTIVITY_BY_UNIT_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL})
+SELECT CAST(date_trunc('month', date_start) AS DATE) AS month, bu_salarie, type_activity,
+       count(*) AS activities, count(DISTINCT id_salarie) AS employees,
+       sum(CAST(distance_m AS DOUBLE) / 1000) AS distance_km,
+       sum({DURATION_MINUTES_SQL}) AS minutes
+FROM s GROUP BY 1, 2, 3
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpath.functions.columns import as_date, loaded_at
-from wellpath.operators.activities import GROUP_KEYS, filter_period, summarize
+from wellpath.operators.activities import (ENRICH_ACTIVITIES_SQL, GROUP_KEYS, filter_period,
+                                          summarize)
 
 AWARD_DAYS = 5
 ANNUAL_MIN_ACTIVITIES = 3      # more than 3 activities to appear
@@ -110,3 +111,92 @@ def award_days_by_unit(annual: DataFrame, prorated: DataFrame) -> DataFrame:
         F.count_if((F.col("t") == 1) & (F.col("d") == AWARD_DAYS)).cast("bigint")
         .alias("awarded_this_year"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+def _award_sql(source: str, where: str, count_name: str, award_when: str,
+               having: str = "", loaded: bool = False) -> str:
+    """Per (employee, name, unit) award row over ``source`` rows matching ``where``."""
+    return f"""
+SELECT id_salarie, name_salarie, bu_salarie, count(*) AS {count_name},
+       count(DISTINCT type_activity) AS nombre_types_activites,
+       max(date_start) AS derniere_activite,
+       CAST(CASE WHEN {award_when} THEN 5 ELSE 0 END AS INTEGER) AS journee_bien_etre
+       {", now() AS dbt_loaded_at" if loaded else ""}
+FROM {source} WHERE {where}
+GROUP BY id_salarie, name_salarie, bu_salarie {having}
+"""
+
+
+ANNUAL_AWARD_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL})
+{_award_sql("s", "date_start BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31'",
+            "nombre_activites_2025", "count(*) > 14", "HAVING count(*) > 3")}
+"""
+
+# 2026-01-01 to 2026-02-15 is 45 days: 5 days when count x 365 > 45 x 14.
+PRORATED_AWARD_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL})
+{_award_sql("s", "date_start >= TIMESTAMP '2026-01-01'", "nombre_activites_this_year",
+            "count(*) * 365 > 45 * 14", loaded=True)}
+"""
+
+AWARD_LEADERBOARD_SQL = f"""
+WITH a AS ({ANNUAL_AWARD_SQL})
+SELECT *, rank() OVER (ORDER BY nombre_activites_2025 DESC) AS position FROM a
+"""
+
+AWARD_DAYS_BY_UNIT_SQL = f"""
+WITH a AS ({ANNUAL_AWARD_SQL}), p AS ({PRORATED_AWARD_SQL}),
+both_years AS (
+    SELECT bu_salarie, journee_bien_etre AS d, 0 AS t FROM a
+    UNION ALL SELECT bu_salarie, journee_bien_etre, 1 FROM p)
+SELECT bu_salarie,
+       CAST(coalesce(sum(d) FILTER (WHERE t = 0), 0) AS BIGINT) AS days_2025,
+       count(*) FILTER (WHERE t = 0 AND d = 5) AS awarded_2025,
+       CAST(coalesce(sum(d) FILTER (WHERE t = 1), 0) AS BIGINT) AS days_this_year,
+       count(*) FILTER (WHERE t = 1 AND d = 5) AS awarded_this_year
+FROM both_years GROUP BY bu_salarie
+"""
+
+# Lower median of the distinct activity ids: the split between the two runs.
+CUT_SQL = """
+SELECT id_activity AS cut FROM (
+    SELECT id_activity, row_number() OVER (ORDER BY id_activity) AS rn, count(*) OVER () AS n
+    FROM (SELECT DISTINCT id_activity FROM sport_activities_history)) WHERE rn = (n + 1) // 2
+"""
+
+REFRESH_ANNUAL_AWARD_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL}),
+first_rows AS (SELECT * FROM s WHERE id_activity <= ({CUT_SQL})),
+run1 AS ({_award_sql("first_rows",
+                     "date_start BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31'",
+                     "nombre_activites_2025", "count(*) > 14", "HAVING count(*) > 3")}),
+mark AS (SELECT coalesce(max(derniere_activite), TIMESTAMP '1900-01-01') AS m FROM run1),
+changed AS (SELECT DISTINCT id_salarie FROM s WHERE date_start > (SELECT m FROM mark)),
+changed_rows AS (SELECT * FROM s WHERE id_salarie IN (SELECT id_salarie FROM changed)),
+rescored AS ({_award_sql("changed_rows",
+                         "date_start BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31'",
+                         "nombre_activites_2025", "count(*) > 14", "HAVING count(*) > 3")})
+SELECT * FROM run1
+WHERE NOT EXISTS (SELECT 1 FROM changed c WHERE c.id_salarie = run1.id_salarie)
+UNION ALL SELECT * FROM rescored
+"""
+
+# Run 1 at 2026-01-20 (19 days: count x 365 > 19 x 14) over rows before that day;
+# run 2 rescores the changed employees at 2026-02-15 (45 days).
+REFRESH_PRORATED_AWARD_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL}),
+first_rows AS (SELECT * FROM s WHERE date_start < TIMESTAMP '2026-01-20'),
+run1 AS ({_award_sql("first_rows", "date_start >= TIMESTAMP '2026-01-01'",
+                     "nombre_activites_this_year", "count(*) * 365 > 19 * 14", loaded=True)}),
+mark AS (SELECT coalesce(max(derniere_activite), TIMESTAMP '1900-01-01') AS m FROM run1),
+changed AS (SELECT DISTINCT id_salarie FROM s WHERE date_start > (SELECT m FROM mark)),
+changed_rows AS (SELECT * FROM s WHERE id_salarie IN (SELECT id_salarie FROM changed)),
+rescored AS ({_award_sql("changed_rows", "date_start >= TIMESTAMP '2026-01-01'",
+                         "nombre_activites_this_year", "count(*) * 365 > 45 * 14",
+                         loaded=True)})
+SELECT * FROM run1
+WHERE NOT EXISTS (SELECT 1 FROM changed c WHERE c.id_salarie = run1.id_salarie)
+UNION ALL SELECT * FROM rescored
+"""

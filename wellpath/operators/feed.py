@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wellpath.functions import vocab
 from wellpath.functions.columns import as_date, duration_minutes, loaded_at, lookup, ntz
+from wellpath.operators.activities import DURATION_MINUTES_SQL, ENRICH_ACTIVITIES_SQL
 
 FEED_COLUMNS = ["id_salarie", "name_salarie", "activity_date", "duration_minutes",
                 "type_activity", "distance_m", "dbt_loaded_at"]
@@ -102,3 +103,82 @@ def delivery_report(activities: DataFrame, sent_log: DataFrame, start: dt.date,
         F.coalesce(F.sum("bad"), F.lit(0)).cast("bigint").alias("failed_attempts"),
         (F.count(F.lit(1)) - F.count_if(F.col("ok") >= 1)).alias("undelivered"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+def _feed_sql(since: str) -> str:
+    """The feed from ``since`` 00:00 on, over the cleaned activities."""
+    return f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL})
+SELECT id_salarie, name_salarie, CAST(date_start AS DATE) AS activity_date,
+       {DURATION_MINUTES_SQL} AS duration_minutes, type_activity, distance_m,
+       now() AS dbt_loaded_at, id_activity
+FROM s WHERE date_start >= TIMESTAMP '{since}'
+"""
+
+
+FEED_COLUMNS_SQL = ("id_salarie, name_salarie, activity_date, duration_minutes, type_activity, "
+                    "distance_m, dbt_loaded_at")
+
+DAILY_FEED_SQL = f"SELECT {FEED_COLUMNS_SQL} FROM ({_feed_sql('2026-02-14')})"
+
+REFRESH_DAILY_FEED_SQL = f"""
+WITH run1 AS ({_feed_sql('2026-02-13')}), batch AS ({_feed_sql('2026-02-14')})
+SELECT {FEED_COLUMNS_SQL} FROM run1
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.id_salarie = run1.id_salarie
+                                          AND b.activity_date = run1.activity_date)
+UNION ALL SELECT {FEED_COLUMNS_SQL} FROM batch
+"""
+
+
+def _lookup_sql(column: str, mapping: dict, default: str) -> str:
+    cases = " ".join(
+        "WHEN '{}' THEN '{}'".format(k.replace("'", "''"), v.replace("'", "''"))
+        for k, v in mapping.items())
+    return f"CASE {column} {cases} ELSE '{default}' END"
+
+
+def _render_sql(feed_sql: str, day: str, extra: str = "") -> str:
+    emoji = _lookup_sql("type_activity", vocab.SPORT_EMOJI, vocab.DEFAULT_EMOJI)
+    article = _lookup_sql("type_activity", vocab.SPORT_ARTICLE, vocab.DEFAULT_ARTICLE)
+    return f"""
+SELECT id_salarie, activity_date, type_activity, {extra}
+       {emoji} || ' ' || coalesce(name_salarie, 'None') || ' a fait ' || {article} || ' '
+       || lower(type_activity) || ' pendant '
+       || CAST(CAST(round_even(duration_minutes, 0) AS BIGINT) AS VARCHAR) || ' minutes. '
+       || CASE WHEN distance_m IS NULL THEN ''
+               ELSE 'Bravo pour avoir parcouru '
+                    || CAST(CAST(distance_m AS DOUBLE) / 1000 AS VARCHAR) || ' kms !' END
+       AS text
+FROM ({feed_sql}) WHERE activity_date = DATE '{day}'
+"""
+
+
+RENDER_MESSAGES_SQL = _render_sql(_feed_sql("2026-02-14"), "2026-02-14")
+
+DELIVER_MESSAGES_SQL = f"""
+WITH m AS ({_render_sql(_feed_sql("2026-02-13"), "2026-02-13", "id_activity,")})
+SELECT id_activity, CAST(json_object('text', min(text)) AS VARCHAR) AS payload
+FROM m
+WHERE NOT EXISTS (SELECT 1 FROM sent_log l
+                  WHERE l.id_activity = m.id_activity AND l.http_status = 200)
+GROUP BY id_activity
+"""
+
+DELIVERY_REPORT_SQL = """
+WITH days AS (
+    SELECT DISTINCT id_activity, CAST(date_start AS DATE) AS activity_date
+    FROM sport_activities_history
+    WHERE date_start >= TIMESTAMP '2026-01-10' AND date_start < TIMESTAMP '2026-02-14'),
+attempts AS (
+    SELECT id_activity, count(*) FILTER (WHERE http_status = 200) AS ok,
+           count(*) FILTER (WHERE http_status <> 200) AS bad
+    FROM sent_log GROUP BY id_activity)
+SELECT activity_date, count(*) AS activities,
+       count(*) FILTER (WHERE ok >= 1) AS delivered,
+       count(*) FILTER (WHERE ok >= 2) AS repeated,
+       CAST(coalesce(sum(bad), 0) AS BIGINT) AS failed_attempts,
+       count(*) - count(*) FILTER (WHERE ok >= 1) AS undelivered
+FROM days LEFT JOIN attempts USING (id_activity)
+GROUP BY activity_date
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpath.functions.columns import FLOOR_MARK, ntz
+from wellpath.operators.activities import ENRICH_ACTIVITIES_SQL
+from wellpath.operators.awards import CUT_SQL
 
 
 def high_water_mark(df: DataFrame, column: str, floor: dt.datetime = FLOOR_MARK) -> DataFrame:
@@ -68,3 +70,36 @@ def late_rows(activities: DataFrame, cut: int, mark: dt.datetime) -> DataFrame:
     return (activities.where((F.col("id_activity") > F.lit(cut))
                              & (F.col("date_start") <= ntz(mark)))
             .select("id_activity", "id_salarie", "date_start", lag.alias("lag_days")))
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+ACTIVITY_HIGH_WATER_MARK_SQL = """
+SELECT coalesce(max(date_start), TIMESTAMP '1900-01-01') AS mark FROM sport_activities_history
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH c AS ({CUT_SQL}),
+mark AS (SELECT max(date_start) AS m FROM sport_activities_history
+         WHERE id_activity <= (SELECT cut FROM c))
+SELECT id_activity, id_salarie, date_start,
+       CAST(floor((epoch_us((SELECT m FROM mark)) - epoch_us(date_start)) / 86400000000.0)
+            AS BIGINT) AS lag_days
+FROM sport_activities_history
+WHERE id_activity > (SELECT cut FROM c) AND date_start <= (SELECT m FROM mark)
+"""
+
+ROWS_OF_CHANGED_EMPLOYEES_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL})
+SELECT * FROM s
+WHERE id_salarie IN (SELECT id_salarie FROM s WHERE date_start > TIMESTAMP '2026-02-07')
+"""
+
+REFRESH_SILVER_ACTIVITIES_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL}),
+run1 AS (SELECT * FROM s WHERE id_activity <= ({CUT_SQL})),
+mark AS (SELECT coalesce(max(date_start), TIMESTAMP '1900-01-01') AS m FROM run1),
+batch AS (SELECT * FROM s WHERE date_start > (SELECT m FROM mark))
+SELECT * FROM run1
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.id_activity = run1.id_activity)
+UNION ALL SELECT * FROM batch
+"""
