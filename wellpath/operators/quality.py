@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpath.functions.columns import as_date, ntz
+from wellpath.operators.activities import ENRICH_ACTIVITIES_SQL
 
 
 @dataclass(frozen=True)
@@ -281,3 +282,128 @@ def enforce_activity_contract(activities: DataFrame, max_type_length: int = 50)
                           F.lit("duplicate:id_activity")))
     return expanded.select(*cols, F.filter(F.array(*reasons), lambda r: r.isNotNull())
                            .alias("reasons"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests. It is
+# generated from the same declared rules, one SELECT per rule.
+def _sql_literal(value, as_of: dt.date) -> str:
+    if value == "today":
+        return f"TIMESTAMP '{as_of.isoformat()}'"
+    if value == "yesterday":
+        return f"DATE '{(as_of - dt.timedelta(days=1)).isoformat()}'"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
+def rule_failures_sql(rule: Rule, as_of: dt.date) -> str:
+    """A one-row SELECT of the rule's failure count over its table."""
+    c, t = rule.column, rule.table
+    if rule.check == "not_null":
+        return f"SELECT count(*) FILTER (WHERE {c} IS NULL) FROM {t}"
+    if rule.check == "unique":
+        return (f"SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+                f"GROUP BY {c} HAVING count(*) > 1)")
+    if rule.check == "accepted_values":
+        values = ", ".join(_sql_literal(v, as_of) for v in rule.values)
+        return (f"SELECT count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL "
+                f"AND {c} NOT IN ({values})) FROM {t}")
+    if rule.check == "accepted_range":
+        out = []
+        if rule.low is not None:
+            out.append(f"{c} {'<' if rule.inclusive else '<='} {_sql_literal(rule.low, as_of)}")
+        if rule.high is not None:
+            out.append(f"{c} {'>' if rule.inclusive else '>='} {_sql_literal(rule.high, as_of)}")
+        return f"SELECT count(*) FILTER (WHERE {c} IS NOT NULL AND ({' OR '.join(out)})) FROM {t}"
+    if rule.check == "expression":
+        return f"SELECT count(*) FILTER (WHERE NOT coalesce(({rule.expression}), true)) FROM {t}"
+    raise ValueError(rule.check)
+
+
+def _union(selects: list[str]) -> str:
+    return "\nUNION ALL ".join(selects)
+
+
+NULL_FAILURES_SQL = _union([
+    f"SELECT '{r.table}' AS table_name, '{r.column}' AS column_name, "
+    f"({rule_failures_sql(r, dt.date(2026, 2, 15))}) AS failures"
+    for r in RULES if r.table in RAW_RULE_TABLES and r.check == "not_null"])
+
+UNIQUE_FAILURES_SQL = _union([
+    f"SELECT '{r.table}' AS table_name, '{r.column}' AS column_name, {r.column} AS value, "
+    f"count(*) AS occurrences FROM {r.table} WHERE {r.column} IS NOT NULL "
+    f"GROUP BY {r.column} HAVING count(*) > 1"
+    for r in RULES if r.table in RAW_RULE_TABLES and r.check == "unique"])
+
+ACCEPTED_VALUE_FAILURES_SQL = """
+SELECT type_contrat AS value, count(*) AS rows FROM rh_info
+WHERE type_contrat NOT IN ('CDI', 'CDD') GROUP BY type_contrat
+"""
+
+ACTIVITY_RANGE_FAILURES_SQL = f"""
+SELECT id_activity, date_start FROM ({ENRICH_ACTIVITIES_SQL})
+WHERE date_start < TIMESTAMP '2025-01-01' OR date_start > TIMESTAMP '2026-02-15'
+"""
+
+ACTIVITY_EXPRESSION_FAILURES_SQL = f"""
+SELECT id_activity, date_start, date_end FROM ({ENRICH_ACTIVITIES_SQL})
+WHERE NOT (date_end > date_start)
+"""
+
+ENFORCE_ACTIVITY_CONTRACT_SQL = """
+SELECT id_activity, id_salarie, date_start, type_activity, distance_m, date_end, comments,
+       list_filter([
+           CASE WHEN id_activity IS NULL THEN 'null:id_activity' END,
+           CASE WHEN id_salarie IS NULL THEN 'null:id_salarie' END,
+           CASE WHEN date_start IS NULL THEN 'null:date_start' END,
+           CASE WHEN type_activity IS NULL THEN 'null:type_activity' END,
+           CASE WHEN date_end IS NULL THEN 'null:date_end' END,
+           CASE WHEN length(type_activity) > 50 THEN 'length:type_activity' END,
+           CASE WHEN id_activity IS NOT NULL
+                 AND row_number() OVER (PARTITION BY id_activity) > 1
+                THEN 'duplicate:id_activity' END], lambda x: x IS NOT NULL) AS reasons
+FROM sport_activities_history
+"""
+
+TABLE_ROW_COUNTS_SQL = _union([
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}"
+    for name in ("rh_info", "sport_enterprise", "sport_activities_history", "workbook_rows",
+                 "route_replies", "metric_events", "metric_samples", "sent_log")])
+
+
+def quality_report_sql(as_of: dt.date = dt.date(2026, 2, 15)) -> str:
+    """The report as SQL, building the cleaned and reporting tables as CTEs.
+
+    The table SQL is stated for as_of 2026-02-15, so only that day is offered.
+    """
+    from wellpath.operators.activities import DECLARED_SPORTS_SQL
+    from wellpath.operators.awards import ANNUAL_AWARD_SQL, PRORATED_AWARD_SQL
+    from wellpath.operators.commute import (CLEAN_EMPLOYEES_SQL, INCORRECT_COMMUTES_SQL,
+                                            MOBILITY_BONUS_SQL, POTENTIAL_MOBILITY_BONUS_SQL)
+    from wellpath.operators.feed import DAILY_FEED_SQL
+    if as_of != dt.date(2026, 2, 15):
+        raise ValueError("the reference SQL is stated for 2026-02-15")
+    built = {
+        "silver_rh_info": CLEAN_EMPLOYEES_SQL,
+        "silver_sport_enterprise": DECLARED_SPORTS_SQL,
+        "silver_sport_activities_history": ENRICH_ACTIVITIES_SQL,
+        "gold_rh_info": MOBILITY_BONUS_SQL,
+        "gold_incorrect_moyen_deplacement": INCORRECT_COMMUTES_SQL,
+        "gold_potential_moyen_deplac_bonus": POTENTIAL_MOBILITY_BONUS_SQL,
+        "gold_slack_message_activities": DAILY_FEED_SQL,
+        "gold_sport_activities_history_current_year": PRORATED_AWARD_SQL,
+        "gold_sport_activities_prime_last_year": ANNUAL_AWARD_SQL,
+    }
+    ctes = ",\n".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in built.items())
+    rows = _union([
+        f"SELECT '{r.table}' AS table_name, '{r.column}' AS column_name, "
+        f"'{r.check}' AS check_name, ({rule_failures_sql(r, as_of)}) AS failures"
+        for r in RULES])
+    return (f"WITH {ctes},\nr AS ({rows})\nSELECT table_name, column_name, check_name, "
+            f"CAST(failures AS BIGINT) AS failures, "
+            f"CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r")
+
+
+QUALITY_REPORT_SQL = quality_report_sql()

@@ -44,7 +44,7 @@ INTEGRAL = r"^[+-]?[0-9]+(\.0*)?$"
 def _integral(cell: F.Column) -> F.Column:
     """Whole number written as `123` or `123.0`; NULL when blank or not integral."""
     return F.when(cell.rlike(INTEGRAL),
-                  F.regexp_extract(cell, r"^([+-]?[0-9]+)", 1).cast("bigint"))
+                  F.regexp_extract(cell, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
 
 
 def pick_columns(rows: DataFrame, prefix: str, headers: dict[str, str]) -> DataFrame:
@@ -151,3 +151,64 @@ def load_sport_workbooks(rows: DataFrame, prefix: str = "sport_") -> tuple[DataF
     ok = typed.where(F.size("reasons") == 0)
     numbered = dense_number(ok, ["file_name", "row_index"], "id_duo")
     return numbered.select("id_duo", "id_salarie", "type_activity"), rejected
+
+
+# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+def _cell_sql(header: str) -> str:
+    return "f.cells[list_position(h.header, '{}')]".format(header.replace("'", "''"))
+
+
+def _integral_sql(cell: str) -> str:
+    return (f"CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+(\\.0*)?') "
+            f"THEN TRY_CAST(regexp_extract({cell}, '^([+-]?[0-9]+)', 1) AS BIGINT) END")
+
+
+def _picked_sql(prefix: str, headers: dict[str, str]) -> str:
+    cells = ", ".join(f"{_cell_sql(h)} AS {c}" for h, c in headers.items())
+    return f"""
+    SELECT f.file_name, f.row_index, {cells}
+    FROM workbook_rows f
+    JOIN (SELECT file_name, cells AS header FROM workbook_rows
+          WHERE starts_with(file_name, '{prefix}') AND row_index = 0) h USING (file_name)
+    WHERE starts_with(f.file_name, '{prefix}') AND f.row_index > 0"""
+
+
+LOAD_HR_WORKBOOKS_SQL = f"""
+WITH p AS ({_picked_sql("rh_", HR_HEADERS)}),
+typed AS (
+    SELECT file_name, row_index,
+           {_integral_sql("id_salarie")} AS id_salarie,
+           coalesce(first_name_salarie, 'NaN') AS first_name_salarie,
+           coalesce(last_name_salarie, 'NaN') AS last_name_salarie,
+           coalesce(bu_salarie, 'NaN') AS bu_salarie,
+           {_integral_sql("salaire_brut")} AS salaire_brut,
+           coalesce(type_contrat, 'NaN') AS type_contrat,
+           {_integral_sql("jours_cp")} AS jours_cp,
+           coalesce(adresse_domicile, 'NaN') AS adresse_domicile,
+           coalesce(moyen_de_deplacement, 'NaN') AS moyen_de_deplacement,
+           length(coalesce(first_name_salarie, '')) <= 50
+             AND length(coalesce(last_name_salarie, '')) <= 50
+             AND length(coalesce(bu_salarie, '')) <= 50
+             AND length(coalesce(moyen_de_deplacement, '')) <= 50
+             AND length(coalesce(type_contrat, '')) <= 10 AS short_enough
+    FROM p),
+ok AS (
+    SELECT *, row_number() OVER (PARTITION BY id_salarie ORDER BY file_name, row_index) AS rn
+    FROM typed
+    WHERE id_salarie IS NOT NULL AND salaire_brut IS NOT NULL AND jours_cp IS NOT NULL
+      AND short_enough)
+SELECT id_salarie, first_name_salarie, last_name_salarie, bu_salarie, salaire_brut,
+       type_contrat, jours_cp, adresse_domicile, moyen_de_deplacement,
+       CAST(NULL AS DOUBLE) AS distance_to_office_km
+FROM ok WHERE rn = 1
+"""
+
+LOAD_SPORT_WORKBOOKS_SQL = f"""
+WITH p AS ({_picked_sql("sport_", SPORT_HEADERS)}),
+ok AS (
+    SELECT file_name, row_index, {_integral_sql("id_salarie")} AS id_salarie,
+           coalesce(type_activity, 'NaN') AS type_activity
+    FROM p)
+SELECT row_number() OVER (ORDER BY file_name, row_index) AS id_duo, id_salarie, type_activity
+FROM ok WHERE id_salarie IS NOT NULL
+"""
