@@ -135,3 +135,12 @@ def stream_metric_names(spark: SparkSession, source: str, sink: str, checkpoint:
     writer = (map_metric_names(stream).writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) for the final state of the
+# event-count stream, used by the tests.
+STREAM_EVENT_COUNTS_SQL = """
+SELECT host, name, date_trunc('minute', ts) AS minute, count(*) AS events,
+       sum(value) FILTER (WHERE (isfinite(value) OR isinf(value))) AS value_sum
+FROM metric_events GROUP BY host, name, date_trunc('minute', ts)
+"""
