@@ -167,12 +167,11 @@ def check_expression(df: DataFrame, predicate: str) -> DataFrame:
     return df.where(~F.coalesce(F.expr(predicate), F.lit(True)))
 
 
-def _failure_expr(rule: Rule, as_of: dt.date) -> F.Column:
+def _row_failure_expr(rule: Rule, as_of: dt.date) -> F.Column:
+    """Failing-row count of a row-level rule, as one aggregate expression."""
     col = F.col(rule.column)
     if rule.check == "not_null":
         return F.count_if(col.isNull())
-    if rule.check == "accepted_values":
-        return F.count_distinct(F.when(col.isNotNull() & ~col.isin(*rule.values), col))
     if rule.check == "accepted_range":
         return F.count_if(range_violation(col, rule.low, rule.high, rule.inclusive, as_of))
     if rule.check == "expression":
@@ -180,33 +179,66 @@ def _failure_expr(rule: Rule, as_of: dt.date) -> F.Column:
     raise ValueError(rule.check)
 
 
+KEYED_CHECKS = ("unique", "accepted_values")
+
+
 def evaluate_rules(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.date) -> DataFrame:
-    """Failure count per rule: rows for row checks, distinct values for value checks."""
+    """Failure count per rule: rows for row checks, distinct values for keyed checks.
+
+    Row checks (not_null, accepted_range, expression) of a table share one
+    global aggregation over it. Keyed checks (unique, accepted_values) of all
+    tables share one grouped aggregation: each table contributes
+    (rule, value) pairs (for accepted_values only the failing values), which
+    are counted per pair with map-side combining, then per rule.
+    """
     as_of = as_date(as_of)
+    order = {id(r): i for i, r in enumerate(rules)}
     parts = []
     by_table: dict[str, list[Rule]] = {}
     for rule in rules:
         by_table.setdefault(rule.table, []).append(rule)
+
+    def labelled(rule: Rule, failures: F.Column) -> F.Column:
+        return F.struct(F.lit(rule.table).alias("table_name"),
+                        F.lit(rule.column).alias("column_name"),
+                        F.lit(rule.check).alias("check_name"),
+                        failures.cast("bigint").alias("failures"),
+                        F.lit(order[id(rule)]).alias("_order"))
+
+    pairs = []
     for table, table_rules in by_table.items():
         df = tables[table]
-        row_rules = [r for r in table_rules if r.check != "unique"]
+        row_rules = [r for r in table_rules if r.check not in KEYED_CHECKS]
         if row_rules:
-            one = df.agg(*[_failure_expr(r, as_of).alias(f"r{i}") for i, r in enumerate(row_rules)])
-            parts.append(one.select(F.explode(F.array(*[
-                F.struct(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                         F.lit(r.check).alias("check_name"),
-                         F.col(f"r{i}").cast("bigint").alias("failures"),
-                         F.lit(RULES.index(r) if r in RULES else i).alias("_order"))
-                for i, r in enumerate(row_rules)])).alias("x")).select("x.*"))
+            one = df.agg(*[_row_failure_expr(r, as_of).alias(f"r{i}")
+                           for i, r in enumerate(row_rules)])
+            parts.append(one.select(F.inline(F.array(*[
+                labelled(r, F.col(f"r{i}")) for i, r in enumerate(row_rules)]))))
         for r in table_rules:
-            if r.check == "unique":
-                dup = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-                parts.append(dup.select(F.lit(r.table).alias("table_name"),
-                                        F.lit(r.column).alias("column_name"),
-                                        F.lit("unique").alias("check_name"),
-                                        F.col("failures").cast("bigint"),
-                                        F.lit(RULES.index(r) if r in RULES else -1)
-                                        .alias("_order")))
+            if r.check in KEYED_CHECKS:
+                col = F.col(r.column)
+                keep = col.isNotNull()
+                if r.check == "accepted_values":
+                    keep = keep & ~col.isin(*r.values)
+                pairs.append(df.where(keep).select(F.lit(order[id(r)]).alias("_order"),
+                                                   col.cast("string").alias("_value")))
+    keyed = [r for r in rules if r.check in KEYED_CHECKS]
+    if keyed:
+        values = pairs[0]
+        for p in pairs[1:]:
+            values = values.unionByName(p)
+        per_value = values.groupBy("_order", "_value").agg(F.count(F.lit(1)).alias("_n"))
+        per_rule = per_value.groupBy("_order").agg(
+            F.count(F.lit(1)).alias("_distinct"), F.count_if(F.col("_n") > 1).alias("_repeated"))
+        # Every keyed rule gets a row, with 0 when nothing failed.
+        catalogue = tables[keyed[0].table].sparkSession.createDataFrame(
+            [(order[id(r)], r.table, r.column, r.check) for r in keyed],
+            "_order int, table_name string, column_name string, check_name string")
+        parts.append(catalogue.join(F.broadcast(per_rule), "_order", "left").select(
+            "table_name", "column_name", "check_name",
+            F.coalesce(F.when(F.col("check_name") == "unique", F.col("_repeated"))
+                       .otherwise(F.col("_distinct")), F.lit(0)).cast("bigint").alias("failures"),
+            "_order"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -22,7 +22,7 @@ from wellpath.operators.ranks import nearest_rank
 from wellpath.session import new_location
 from wellpath.sources import routes as route_ops
 from wellpath.sources import workbooks
-from wellpath.sources.sinks import load_if_empty, read_written, write_table
+from wellpath.sources.sinks import load_if_empty, read_written, write_table, write_tables
 from wellpath.sources.tables import RAW_TABLES, read_table, stream_path
 from wellpath.streaming import streams
 
@@ -381,33 +381,36 @@ def enforce_activity_contract(spark, data_dir, raw_target: str | None = None,
 
 def build_layers(spark, data_dir, as_of: dt.date = AS_OF, out_dir: str | None = None,
                  hr: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Write the cleaned and reporting tables once and return them read back."""
+    """Write the cleaned and reporting tables once and return them read back.
+
+    Three waves, each written as concurrent jobs: the cleaned employees; the
+    tables that need only them and the raw tables; the activity reports.
+    """
     out_dir = out_dir or new_location(spark, "layers")
     hr = hr if hr is not None else raw(spark, data_dir, "rh_info")
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        return read_written(spark, write_table(df, f"{out_dir}/{name}"))
-
     tables = dict(_raw_tables(spark, data_dir))
     tables["rh_info"] = hr
-    staff = put("silver_rh_info", commute.clean_employees(hr))
-    tables["silver_rh_info"] = staff
-    tables["silver_sport_enterprise"] = put(
-        "silver_sport_enterprise", act.declared_sports(tables["sport_enterprise"]))
-    silver = put("silver_sport_activities_history",
-                 act.enrich_activities(tables["sport_activities_history"], staff))
-    tables["silver_sport_activities_history"] = silver
-    tables["gold_rh_info"] = put("gold_rh_info", commute.mobility_bonus(staff))
-    tables["gold_incorrect_moyen_deplacement"] = put(
-        "gold_incorrect_moyen_deplacement", commute.incorrect_commutes(staff))
-    tables["gold_potential_moyen_deplac_bonus"] = put(
-        "gold_potential_moyen_deplac_bonus", commute.potential_mobility_bonus(staff))
-    tables["gold_slack_message_activities"] = put(
-        "gold_slack_message_activities", feed.daily_feed(silver, as_of))
-    tables["gold_sport_activities_history_current_year"] = put(
-        "gold_sport_activities_history_current_year", awards.prorated_award(silver, as_of))
-    tables["gold_sport_activities_prime_last_year"] = put(
-        "gold_sport_activities_prime_last_year", awards.annual_award(silver))
+
+    def put(wave: dict[str, DataFrame]) -> None:
+        for name, path in write_tables(wave, out_dir).items():
+            tables[name] = read_written(spark, path)
+
+    put({"silver_rh_info": commute.clean_employees(hr)})
+    staff = tables["silver_rh_info"]
+    put({
+        "silver_sport_enterprise": act.declared_sports(tables["sport_enterprise"]),
+        "silver_sport_activities_history":
+            act.enrich_activities(tables["sport_activities_history"], staff),
+        "gold_rh_info": commute.mobility_bonus(staff),
+        "gold_incorrect_moyen_deplacement": commute.incorrect_commutes(staff),
+        "gold_potential_moyen_deplac_bonus": commute.potential_mobility_bonus(staff),
+    })
+    silver = tables["silver_sport_activities_history"]
+    put({
+        "gold_slack_message_activities": feed.daily_feed(silver, as_of),
+        "gold_sport_activities_history_current_year": awards.prorated_award(silver, as_of),
+        "gold_sport_activities_prime_last_year": awards.annual_award(silver),
+    })
     return tables
 
 

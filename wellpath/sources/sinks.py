@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str,
+                 max_parallel: int = 4) -> dict[str, str]:
+    """Write independent tables as concurrent Spark jobs; returns name -> path.
+
+    Small tables leave most of a cluster idle when written one after the
+    other; submitting them together lets the scheduler fill the slots.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, f"{out_dir}/{name}")
+                   for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`write_table`."""
     return spark.read.parquet(path)
