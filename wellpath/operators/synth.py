@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wellpath.functions import vocab
 from wellpath.functions.columns import ntz
-from wellpath.sources.workbooks import dense_number
+from wellpath.operators.keys import dense_number
 
 
 def _draw(seed: int, salt: str, *cols) -> F.Column:

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Shape of a distance-matrix reply body: rows[0].elements[0] holds the route.
 REPLY_SCHEMA = (
@@ -43,6 +51,68 @@ def parse_route_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+Provider = Callable[[str, str], tuple[int, str]]
+
+REPLY_ROW_SCHEMA = T.StructType([
+    T.StructField("address", T.StringType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("http_status", T.LongType()),
+    T.StructField("body", T.StringType()),
+])
+
+
+def http_provider(endpoint: str, origin: str, params: dict | None = None,
+                  timeout: float = 10.0) -> Provider:
+    """A provider asking a distance-matrix HTTP endpoint for office -> home.
+
+    Returns (HTTP status, body text); network errors become status 0 with the
+    error text as body, so they are recorded like any failed reply.
+    """
+    def ask(address: str, mode: str) -> tuple[int, str]:
+        query = urllib.parse.urlencode({"origins": origin, "destinations": address,
+                                        "mode": mode, **(params or {})})
+        try:
+            with urllib.request.urlopen(f"{endpoint}?{query}", timeout=timeout) as resp:
+                return int(resp.status), resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return int(err.code), err.read().decode("utf-8", "replace")
+        except OSError as err:
+            return 0, str(err)
+    return ask
+
+
+def _ask_all(provider: Provider):
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for address, mode in zip(pdf["address"], pdf["mode"]):
+                status, body = provider(address, mode)
+                rows.append((address, mode, dt.datetime.now(), int(status), body))
+            yield pd.DataFrame(rows, columns=[f.name for f in REPLY_ROW_SCHEMA.fields])
+    return run
+
+
+def resolve_routes(requests: DataFrame, provider: Provider, replies_path: str,
+                   staging_path: str, max_parallel: int = 8) -> DataFrame:
+    """Ask the routing service once per (address, mode) request; keep every reply.
+
+    ``requests`` is the output of the unresolved-route listing. Replies,
+    failed ones included, are staged at ``staging_path`` (a new location) so
+    that each request is asked once per run, then appended to the reply
+    table at ``replies_path``; failed requests stay unresolved and are asked
+    again on the next run. ``max_parallel`` caps concurrent callers to respect
+    the service's rate limits. Returns the staged replies.
+    """
+    replies = (requests.select("address", "mode").coalesce(max_parallel)
+               .mapInPandas(_ask_all(provider), REPLY_ROW_SCHEMA))
+    replies.write.mode("errorifexists").parquet(staging_path)
+    spark = requests.sparkSession
+    staged = spark.read.schema(REPLY_ROW_SCHEMA).parquet(staging_path)
+    staged.write.mode("append").parquet(replies_path)
+    return staged
+
+
 # Reference SQL (DuckDB, over the raw tables as views), used by the tests.
 PARSE_ROUTE_REPLIES_SQL = """
 WITH ok AS (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpath.functions import vocab
-from wellpath.session import work_dir
+from wellpath.operators.keys import dense_number
 
 # Workbook header -> raw column, in the output order of each table.
 HR_HEADERS = {
@@ -116,31 +116,6 @@ def sport_rows(rows: DataFrame, prefix: str = "sport_") -> DataFrame:
         .alias("reasons"))
 
 
-def dense_number(df: DataFrame, order: list[str], name: str, start: int = 1) -> DataFrame:
-    """Number rows 1, 2, 3, ... in ``order`` without a single-partition window.
-
-    Rows are range-partitioned by the order; each partition's offset is the
-    row count of the partitions before it (one number per partition, summed
-    on the driver), added to the row's position inside its partition.
-    """
-    spark = df.sparkSession
-    work_dir(spark)  # checkpoint() below needs the shared checkpoint folder
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint()
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
-                                        F.min("_mid").alias("_first")).collect()
-    offsets, acc = [], start
-    for r in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets.append((r["_pid"], acc, r["_first"]))
-        acc += r["_n"]
-    table = spark.createDataFrame(offsets, "_pid int, _off long, _first long")
-    return (ordered.join(F.broadcast(table), "_pid")
-            .withColumn(name, F.col("_off") + F.col("_mid") - F.col("_first"))
-            .drop("_pid", "_mid", "_off", "_first"))
-
-
 def load_sport_workbooks(rows: DataFrame, prefix: str = "sport_") -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) declarations; accepted rows get id_duo 1, 2, 3, ...
 
