@@ -17,6 +17,7 @@ CASES = [
     ("activity_summary", jobs.activity_summary, act.ACTIVITY_SUMMARY_SQL, ()),
     ("monthly_activity_by_unit", jobs.monthly_activity_by_unit,
      act.MONTHLY_ACTIVITY_BY_UNIT_SQL, ()),
+    ("sport_participation", jobs.sport_participation, act.SPORT_PARTICIPATION_SQL, ()),
     ("annual_award", jobs.annual_award, awards.ANNUAL_AWARD_SQL, ()),
     ("prorated_award", jobs.prorated_award, awards.PRORATED_AWARD_SQL, LOADED),
     ("award_leaderboard", jobs.award_leaderboard, awards.AWARD_LEADERBOARD_SQL, ()),

@@ -23,6 +23,7 @@ CASES = [
     ("potential_mobility_bonus", jobs.potential_mobility_bonus,
      commute_ops.POTENTIAL_MOBILITY_BONUS_SQL, ()),
     ("bonus_cost_by_unit", jobs.bonus_cost_by_unit, commute_ops.BONUS_COST_BY_UNIT_SQL, ()),
+    ("commute_mode_share", jobs.commute_mode_share, commute_ops.COMMUTE_MODE_SHARE_SQL, ()),
     ("redact_addresses", jobs.redact_addresses, commute_ops.REDACT_ADDRESSES_SQL, ()),
     ("parse_route_replies", jobs.parse_route_replies, route_ops.PARSE_ROUTE_REPLIES_SQL, ()),
     ("unresolved_routes", jobs.unresolved_routes, route_ops.UNRESOLVED_ROUTES_SQL, ()),

@@ -78,6 +78,32 @@ def monthly_activity_by_unit(activities: DataFrame) -> DataFrame:
                  F.sum(duration_minutes()).alias("minutes")))
 
 
+def sport_participation(employees: DataFrame, declared: DataFrame, activities: DataFrame,
+                        start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Per business unit: employees, those declaring a sport, those active in a period.
+
+    ``declared`` are real declarations; ``activities`` count when they start
+    in [start, end). Both become distinct employee ids (partially
+    aggregated) before they meet the employee table, so a very active
+    employee adds one row, not thousands.
+    """
+    who_declared = declared.select("id_salarie").distinct() \
+        .withColumn("_declared", F.lit(True))
+    who_active = (activities.where((F.col("date_start") >= ntz(start))
+                                   & (F.col("date_start") < ntz(end)))
+                  .select("id_salarie").distinct().withColumn("_active", F.lit(True)))
+    flags = (employees.select("id_salarie", "bu_salarie")
+             .join(who_declared, "id_salarie", "left")
+             .join(who_active, "id_salarie", "left"))
+    declared_flag = F.coalesce(F.col("_declared"), F.lit(False))
+    active_flag = F.coalesce(F.col("_active"), F.lit(False))
+    return flags.groupBy("bu_salarie").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count_if(declared_flag).alias("declared"),
+        F.count_if(active_flag).alias("active"),
+        F.count_if(declared_flag & ~active_flag).alias("declared_inactive"))
+
+
 # Reference SQL (DuckDB, over the raw tables as views), used by the tests.
 DECLARED_SPORTS_SQL = """
 SELECT id_duo, id_salarie, type_activity, now() AS dbt_loaded_at
@@ -109,3 +135,18 @@ SELECT CAST(date_trunc('month', date_start) AS DATE) AS month, bu_salarie, type_
        sum({DURATION_MINUTES_SQL}) AS minutes
 FROM s GROUP BY 1, 2, 3
 """
+
+SPORT_PARTICIPATION_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEES_SQL}),
+d AS (SELECT DISTINCT id_salarie FROM sport_enterprise WHERE type_activity <> 'NaN'),
+a AS (SELECT DISTINCT id_salarie FROM sport_activities_history
+      WHERE date_start >= TIMESTAMP '2025-01-01' AND date_start < TIMESTAMP '2026-01-01'),
+f AS (SELECT e.bu_salarie, d.id_salarie IS NOT NULL AS declared,
+             a.id_salarie IS NOT NULL AS active
+      FROM e LEFT JOIN d ON d.id_salarie = e.id_salarie
+             LEFT JOIN a ON a.id_salarie = e.id_salarie)
+SELECT bu_salarie, count(*) AS employees, count(*) FILTER (WHERE declared) AS declared,
+       count(*) FILTER (WHERE active) AS active,
+       count(*) FILTER (WHERE declared AND NOT active) AS declared_inactive
+FROM f GROUP BY bu_salarie
+"""

@@ -117,6 +117,21 @@ def bonus_cost_by_unit(employees: DataFrame, rate: str = vocab.BONUS_RATE) -> Da
     )
 
 
+def commute_mode_share(employees: DataFrame) -> DataFrame:
+    """Per business unit and validated commute mode: employees and share of the unit.
+
+    The per-unit totals are a second aggregation over the small per-mode
+    result, so no window runs over employee rows.
+    """
+    per_mode = employees.groupBy("bu_salarie", "moyen_de_deplacement_valide") \
+        .agg(F.count(F.lit(1)).alias("employees"))
+    totals = per_mode.groupBy(F.col("bu_salarie").alias("_bu")) \
+        .agg(F.sum("employees").alias("_unit"))
+    return (per_mode.join(totals, F.col("bu_salarie").eqNullSafe(F.col("_bu")))
+            .select("bu_salarie", "moyen_de_deplacement_valide", "employees",
+                    (F.col("employees") / F.col("_unit")).alias("share")))
+
+
 def routing_mode(mode: F.Column) -> F.Column:
     """Routing-service travel mode for a commute mode; `driving` otherwise."""
     return lookup(mode, vocab.ROUTING_MODES, vocab.DEFAULT_ROUTING_MODE)
@@ -231,6 +246,15 @@ LEFT JOIN bs ON bs.bu_salarie IS NOT DISTINCT FROM u.bu_salarie
 LEFT JOIN ps ON ps.bu_salarie IS NOT DISTINCT FROM u.bu_salarie
 """
 
+COMMUTE_MODE_SHARE_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEES_SQL}),
+m AS (SELECT bu_salarie, moyen_de_deplacement_valide, count(*) AS employees FROM e
+      GROUP BY bu_salarie, moyen_de_deplacement_valide)
+SELECT bu_salarie, moyen_de_deplacement_valide, employees,
+       employees / sum(employees) OVER (PARTITION BY bu_salarie) AS share
+FROM m
+"""
+
 REDACT_ADDRESSES_SQL = """
 SELECT id_salarie, first_name_salarie, last_name_salarie, bu_salarie, salaire_brut,
        type_contrat, jours_cp,

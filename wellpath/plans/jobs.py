@@ -108,6 +108,20 @@ def bonus_cost_by_unit(spark, data_dir):
     return commute.bonus_cost_by_unit(employees(spark, data_dir))
 
 
+def commute_mode_share(spark, data_dir):
+    """How each business unit commutes, as counts and shares of its employees."""
+    return commute.commute_mode_share(employees(spark, data_dir))
+
+
+def sport_participation(spark, data_dir, year: int = 2025):
+    """Per unit: employees, those declaring a sport, those active in the year."""
+    return act.sport_participation(
+        employees(spark, data_dir),
+        act.declared_sports(raw(spark, data_dir, "sport_enterprise")),
+        raw(spark, data_dir, "sport_activities_history"),
+        dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))
+
+
 # ---------------------------------------------------------------- routes and distances
 
 def parse_route_replies(spark, data_dir):
