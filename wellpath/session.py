@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Shuffle partitions are coalesced towards this size after each stage, so
+    # a generous static partition count costs little on small days.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
@@ -39,6 +42,22 @@ def build_session(master: str | None = None, app_name: str = "wellpath",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(shuffle_bytes: int, cores: int,
+                           partition_bytes: int = 256 * 1024 ** 2,
+                           max_partitions: int = 100_000) -> int:
+    """A static shuffle partition count for a job shuffling ``shuffle_bytes``.
+
+    ``shuffle_bytes`` is the data crossing the shuffle after column pruning
+    and map-side aggregation, not the raw input: 100 TB of activities pruned
+    to the four columns an award needs shuffles roughly a tenth of that, or
+    about 40,000 partitions of 256 MB. The count is at least two per core
+    and capped so that map x reduce shuffle blocks stay manageable; adaptive
+    execution then coalesces small partitions and splits skewed ones.
+    """
+    wanted = -(-shuffle_bytes // partition_bytes)
+    return max(2 * cores, min(max_partitions, wanted))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, checkpoints and stream state.
 
