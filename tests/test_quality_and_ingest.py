@@ -71,3 +71,16 @@ def test_workbook_integers_accept_trailing_zero_decimals(spark):
     assert got == [(1, 52000, "Tennis"), (2, 12, "NaN")]
     assert rejected.count() == 3
     assert rejected.where(F.array_contains("reasons", "integer:id_salarie")).count() == 3
+
+
+def test_daily_run_checks_each_layer(spark, tiny_dir):
+    from wellpath.plans import daily_run
+    summary = {r.table_name: r for r in daily_run.daily_run(spark, tiny_dir).collect()}
+    for name in ("rh_info", "route_requests", "silver_rh_info",
+                 "silver_sport_activities_history", "gold_rh_info",
+                 "gold_sport_activities_prime_last_year", "outbox", "quality_report"):
+        assert name in summary
+    assert summary["quality_report"].rows == 89
+    # The raw tables carry NULL distances, so strict mode stops at the raw layer.
+    with pytest.raises(quality.QualityError, match="rh_info.distance_to_office_km"):
+        daily_run.daily_run(spark, tiny_dir, strict=True)

@@ -259,13 +259,18 @@ def quality_report(tables: dict[str, DataFrame], as_of: dt.date, rules: list[Rul
                           .alias("status"), "_order")
               .orderBy("_order").drop("_order"))
     if strict:
-        failing = report.where(F.col("status") == "fail").collect()
-        if failing:
-            names = ", ".join(f"{r.table_name}.{r.column_name}:{r.check_name}" for r in failing)
-            raise QualityError(f"{len(failing)} checks failed: {names}")
+        raise_on_failures(report)
     return report
 
 
+def raise_on_failures(report: DataFrame) -> None:
+    """Raise :class:`QualityError` naming the failed checks of a report, if any."""
+    failing = report.where(F.col("status") == "fail").collect()
+    if failing:
+        names = ", ".join(f"{r.table_name}.{r.column_name}:{r.check_name}" for r in failing)
+        raise QualityError(f"{len(failing)} checks failed: {names}")
+
+
 def null_failures(raw: dict[str, DataFrame]) -> DataFrame:
     """NULL counts for each not-null rule of the raw tables."""
     rules = [r for r in RULES if r.table in RAW_RULE_TABLES and r.check == "not_null"]

@@ -4,8 +4,10 @@
    quarantine of rejected rows (a non-empty target is left unchanged).
 2. Distances: fill unknown commute distances from routing replies, erase
    addresses no longer needed, and list the routes still to request.
-3. Layers: write the cleaned tables, check them, write the reporting tables,
-   check them (report mode by default, strict on request).
+3. Layers: check the raw tables, then write each wave of cleaned and
+   reporting tables and check it right away. In report mode failures are
+   recorded; in strict mode the first failing check stops the run before the
+   next wave is built on it.
 4. Notification: build the outbox of yesterday's unsent messages.
 
 Every output goes to a fresh folder under ``out_dir``. The result is a run
@@ -52,10 +54,24 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
                                             f"{out_dir}/route_requests")
     hr = read_written(spark, written["rh_info"])
 
-    # 3. layers and checks
-    tables = jobs.build_layers(spark, data_dir, as_of, f"{out_dir}/layers", hr=hr)
-    report = quality.quality_report(tables, as_of, strict=strict)
-    written["quality_report"] = write_table(report, f"{out_dir}/quality_report")
+    # 3. layers, each checked as soon as it is written
+    reports: list[str] = []
+
+    def check(names: list[str], tables: dict[str, DataFrame]) -> None:
+        rules = [r for r in quality.RULES if r.table in names]
+        report = quality.quality_report(tables, as_of, rules)
+        path = write_table(report, f"{out_dir}/quality_report/wave={len(reports)}")
+        reports.append(path)
+        if strict:
+            quality.raise_on_failures(read_written(spark, path))
+
+    raw_tables = {name: jobs.raw(spark, data_dir, name)
+                  for name in ("sport_activities_history", "sport_enterprise")}
+    raw_tables["rh_info"] = hr
+    check(list(raw_tables), raw_tables)
+    tables = jobs.build_layers(spark, data_dir, as_of, f"{out_dir}/layers", hr=hr,
+                               after_wave=check)
+    written["quality_report"] = f"{out_dir}/quality_report"
     for name in tables:
         if name.startswith(("silver_", "gold_")):
             written[name] = f"{out_dir}/layers/{name}"

@@ -394,11 +394,13 @@ def enforce_activity_contract(spark, data_dir, raw_target: str | None = None,
 
 
 def build_layers(spark, data_dir, as_of: dt.date = AS_OF, out_dir: str | None = None,
-                 hr: DataFrame | None = None) -> dict[str, DataFrame]:
+                 hr: DataFrame | None = None,
+                 after_wave=None) -> dict[str, DataFrame]:
     """Write the cleaned and reporting tables once and return them read back.
 
     Three waves, each written as concurrent jobs: the cleaned employees; the
     tables that need only them and the raw tables; the activity reports.
+    ``after_wave(names, tables)`` runs after each wave, e.g. to check it.
     """
     out_dir = out_dir or new_location(spark, "layers")
     hr = hr if hr is not None else raw(spark, data_dir, "rh_info")
@@ -408,6 +410,8 @@ def build_layers(spark, data_dir, as_of: dt.date = AS_OF, out_dir: str | None =
     def put(wave: dict[str, DataFrame]) -> None:
         for name, path in write_tables(wave, out_dir).items():
             tables[name] = read_written(spark, path)
+        if after_wave is not None:
+            after_wave(list(wave), tables)
 
     put({"silver_rh_info": commute.clean_employees(hr)})
     staff = tables["silver_rh_info"]
