@@ -133,7 +133,7 @@ ranked AS (
                  element_status DESC NULLS LAST,
                  CASE WHEN element_status = 'OK' THEN s END DESC NULLS LAST) AS rn
     FROM parsed)
-SELECT address, mode, CAST(requested_at AS TIMESTAMPTZ) AS requested_at, element_status,
+SELECT address, mode, timezone('UTC', requested_at) AS requested_at, element_status,
        CASE WHEN element_status = 'OK' THEN m END AS meters,
        CASE WHEN element_status = 'OK' THEN s END AS seconds
 FROM ranked WHERE rn = 1
