@@ -45,7 +45,7 @@ def tiny_dir() -> str:
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request) -> str:
-    """Each data set the reference SQL is checked on: sf0.01, and the small
+    """Each data set the result SQL is checked on: sf0.01, and the small
     copy with NULLs, repeated rows and repeated keys when it is present."""
     path = os.path.join(data_root(), request.param)
     if not os.path.isdir(path):

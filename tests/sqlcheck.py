@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same files.
+"""Compare a Spark result with result SQL run by DuckDB over the same files.
 
 Rows are compared as multisets after normalising types: timestamps to
 microsecond precision, doubles to 9 significant digits, decimals exactly,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import assert_same, connect
+from tests.sqlcheck import assert_same, connect
 from wellpath.operators import activities as act
 from wellpath.operators import awards, feed, incremental
 from wellpath.plans import jobs
@@ -41,7 +41,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,drop", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, name, job, sql, drop):
+def test_matches_result_sql(spark, data_dir, name, job, sql, drop):
     assert_same(job(spark, data_dir), connect(data_dir), sql, drop)
 
 

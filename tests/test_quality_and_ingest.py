@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, connect
+from tests.sqlcheck import assert_same, connect
 from wellpath.operators import quality
 from wellpath.plans import jobs
 from wellpath.sources import workbooks
@@ -31,7 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, name, job, sql):
+def test_matches_result_sql(spark, data_dir, name, job, sql):
     assert_same(job(spark, data_dir), connect(data_dir), sql)
 
 

@@ -104,7 +104,8 @@ def sport_participation(employees: DataFrame, declared: DataFrame, activities: D
         F.count_if(declared_flag & ~active_flag).alias("declared_inactive"))
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views); the tests compare the Spark results with it.
 DECLARED_SPORTS_SQL = """
 SELECT id_duo, id_salarie, type_activity, now() AS dbt_loaded_at
 FROM sport_enterprise WHERE type_activity <> 'NaN'

@@ -113,7 +113,8 @@ def award_days_by_unit(annual: DataFrame, prorated: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views); the tests compare the Spark results with it.
 def _award_sql(source: str, where: str, count_name: str, award_when: str,
                having: str = "", loaded: bool = False) -> str:
     """Per (employee, name, unit) award row over ``source`` rows matching ``where``."""

@@ -175,7 +175,8 @@ def unresolved_routes(hr: DataFrame, routes: DataFrame) -> DataFrame:
     return wanted.join(ok, ["address", "mode"], "left_anti")
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views); the tests compare the Spark results with it.
 VALIDATE_COMMUTE_SQL = """
 SELECT id_salarie, moyen_de_deplacement, distance_to_office_km,
        CASE WHEN moyen_de_deplacement = 'Marche/running' AND distance_to_office_km > 15

@@ -105,7 +105,8 @@ def delivery_report(activities: DataFrame, sent_log: DataFrame, start: dt.date,
     )
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views); the tests compare the Spark results with it.
 def _feed_sql(since: str) -> str:
     """The feed from ``since`` 00:00 on, over the cleaned activities."""
     return f"""

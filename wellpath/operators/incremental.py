@@ -72,7 +72,8 @@ def late_rows(activities: DataFrame, cut: int, mark: dt.datetime) -> DataFrame:
             .select("id_activity", "id_salarie", "date_start", lag.alias("lag_days")))
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views); the tests compare the Spark results with it.
 ACTIVITY_HIGH_WATER_MARK_SQL = """
 SELECT coalesce(max(date_start), TIMESTAMP '1900-01-01') AS mark FROM sport_activities_history
 """

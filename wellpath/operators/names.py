@@ -76,8 +76,9 @@ def display_name_collisions(names: DataFrame) -> DataFrame:
             .where(F.col("employees") >= 2))
 
 
-# Reference SQL (DuckDB, over the raw tables as views): the same rules stated
-# with a window count, used by the tests to check the Spark plan above.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views) with a window count; the tests compare the Spark
+# results with it.
 NAME_CANDIDATES_SQL = """
 WITH emp AS (
     SELECT id_salarie, first_name_salarie AS f, last_name_salarie AS l

@@ -321,8 +321,9 @@ def enforce_activity_contract(activities: DataFrame, max_type_length: int = 50)
                            .alias("reasons"))
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests. It is
-# generated from the same declared rules, one SELECT per rule.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views), generated from the same declared rules, one SELECT
+# per rule; the tests compare the Spark results with it.
 def _sql_literal(value, as_of: dt.date) -> str:
     if value == "today":
         return f"TIMESTAMP '{as_of.isoformat()}'"
@@ -421,7 +422,7 @@ def quality_report_sql(as_of: dt.date = dt.date(2026, 2, 15)) -> str:
                                             MOBILITY_BONUS_SQL, POTENTIAL_MOBILITY_BONUS_SQL)
     from wellpath.operators.feed import DAILY_FEED_SQL
     if as_of != dt.date(2026, 2, 15):
-        raise ValueError("the reference SQL is stated for 2026-02-15")
+        raise ValueError("the result SQL is stated for 2026-02-15")
     built = {
         "silver_rh_info": CLEAN_EMPLOYEES_SQL,
         "silver_sport_enterprise": DECLARED_SPORTS_SQL,

@@ -113,7 +113,8 @@ def resolve_routes(requests: DataFrame, provider: Provider, replies_path: str,
     return staged
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views); the tests compare the Spark results with it.
 PARSE_ROUTE_REPLIES_SQL = """
 WITH ok AS (
     SELECT address, mode, requested_at, body FROM route_replies

@@ -128,7 +128,8 @@ def load_sport_workbooks(rows: DataFrame, prefix: str = "sport_") -> tuple[DataF
     return numbered.select("id_duo", "id_salarie", "type_activity"), rejected
 
 
-# Reference SQL (DuckDB, over the raw tables as views), used by the tests.
+# Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
+# (registered as views); the tests compare the Spark results with it.
 def _cell_sql(header: str) -> str:
     return "f.cells[list_position(h.header, '{}')]".format(header.replace("'", "''"))
 

@@ -137,8 +137,8 @@ def stream_metric_names(spark: SparkSession, source: str, sink: str, checkpoint:
     return _run(writer, available_now)
 
 
-# Reference SQL (DuckDB, over the raw tables as views) for the final state of the
-# event-count stream, used by the tests.
+# Result SQL: the final state of the event-count stream, stated in DuckDB SQL
+# over the raw tables (registered as views); the tests compare with it.
 STREAM_EVENT_COUNTS_SQL = """
 SELECT host, name, date_trunc('minute', ts) AS minute, count(*) AS events,
        sum(value) FILTER (WHERE (isfinite(value) OR isinf(value))) AS value_sum
