@@ -120,3 +120,30 @@ def test_resolve_routes_records_every_reply(spark, small_dir):
     # Only the refused transit requests are still unresolved.
     assert {r["mode"] for r in left.collect()} <= {"transit"}
     assert left.count() == requests.where("mode = 'transit'").count()
+
+
+def test_load_if_empty_leaves_a_loaded_table_alone(spark):
+    from wellpath.sources.sinks import load_if_empty
+    work = tempfile.mkdtemp(prefix="sinks-")
+    target = os.path.join(work, "rh_info")
+    first = spark.createDataFrame([(1, "a")], "id long, v string")
+    second = spark.createDataFrame([(2, "b")], "id long, v string")
+    assert load_if_empty(spark, first, target)
+    assert not load_if_empty(spark, second, target)
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(1, "a")]
+    empty = os.path.join(work, "empty")
+    first.limit(0).write.parquet(empty)
+    assert load_if_empty(spark, second, empty)
+    assert [tuple(r) for r in spark.read.parquet(empty).collect()] == [(2, "b")]
+
+
+def test_insert_ignore_and_align_schema(spark):
+    from wellpath.sources.sinks import align_schema, insert_ignore
+    target = spark.createDataFrame([(1, "old")], "id long, v string")
+    incoming = spark.createDataFrame([(1, "new", 0), (2, "late", 2), (2, "early", 1)],
+                                     "id long, v string, o long")
+    out = insert_ignore(target, incoming.select("id", "v", "o"), ["id"], ["o"])
+    assert sorted((r.id, r.v) for r in out.collect()) == [(1, "old"), (2, "early")]
+    aligned = align_schema(spark.createDataFrame([(3, "x")], "v long, extra string"),
+                           target.schema)
+    assert aligned.columns == ["id", "v"] and aligned.first()["id"] is None
