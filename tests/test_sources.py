@@ -147,3 +147,11 @@ def test_insert_ignore_and_align_schema(spark):
     aligned = align_schema(spark.createDataFrame([(3, "x")], "v long, extra string"),
                            target.schema)
     assert aligned.columns == ["id", "v"] and aligned.first()["id"] is None
+
+
+def test_command_line_lists_every_job():
+    from wellpath.__main__ import available_jobs
+    found = available_jobs()
+    for name in ("annual_award", "daily_run", "quality_report", "stream_awards"):
+        assert name in found
+    assert "build_layers" not in found and "send_outbox" not in found
