@@ -110,3 +110,21 @@ def test_stream_metric_names_once_per_row(spark, small_dir, work):
     def flat(df):
         return df.withColumn("labels", F.array_sort(F.map_entries("labels")))
     _same(flat(got), flat(want))
+
+
+def test_compacted_upserts_equal_the_log(spark, small_dir, work):
+    parts = _split_into_files(small_dir, "metric_events", 3)
+    source = os.path.join(work, "in")
+    os.makedirs(source)
+    sink, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    keys = ["host", "name", "minute"]
+    _arrive(parts[:2], source)
+    streams.stream_event_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
+    first = streams.compact_upserts(spark, sink, keys, os.path.join(work, "snap1"))
+    _arrive(parts[2:], source)
+    streams.stream_event_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
+    second = streams.compact_upserts(spark, sink, keys, os.path.join(work, "snap2"),
+                                     previous_snapshot=first)
+    cols = ["host", "name", "minute", "events", "value_sum", "dbt_loaded_at"]
+    _same(spark.read.parquet(second).select(*cols),
+          streams.read_upserts(spark, sink, keys).select(*cols))

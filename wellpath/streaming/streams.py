@@ -51,6 +51,30 @@ def read_upserts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
+def compact_upserts(spark: SparkSession, sink: str, keys: list[str], snapshot: str,
+                    previous_snapshot: str | None = None) -> str:
+    """Write the current rows of an upsert sink once, as a plain table.
+
+    Readers then scan the snapshot plus the batches after it instead of the
+    whole log. The snapshot records the last batch id it covers; with
+    ``previous_snapshot`` only the batches after that one are read, so each
+    compaction costs the changes since the last one, not the whole history.
+    Returns the snapshot path; the log itself is left to its owner.
+    """
+    log = spark.read.parquet(sink)
+    if previous_snapshot is not None:
+        before = spark.read.parquet(previous_snapshot)
+        covered = before.agg(F.max("batch_id")).first()[0]
+        log = log.where(F.col("batch_id") > F.lit(covered)).unionByName(before)
+    cols = [c for c in log.columns if c != "batch_id"]
+    rest = [c for c in cols if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *rest)).alias("_r"))
+    current = latest.select(*keys, F.col("_r.batch_id").alias("batch_id"),
+                            *[F.col(f"_r.{c}").alias(c) for c in rest])
+    current.write.mode("errorifexists").parquet(snapshot)
+    return snapshot
+
+
 def stream_activities(spark: SparkSession, source: str, employees: DataFrame, sink: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
