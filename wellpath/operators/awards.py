@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellpath.functions.columns import as_date, loaded_at
+from wellpath.functions.columns import as_date, loaded_at, ntz
 from wellpath.operators.activities import (ENRICH_ACTIVITIES_SQL, GROUP_KEYS, filter_period,
                                           summarize)
 
@@ -113,6 +113,36 @@ def award_days_by_unit(annual: DataFrame, prorated: DataFrame) -> DataFrame:
     )
 
 
+def award_days_by_unit_from_activities(activities: DataFrame, as_of: dt.date,
+                                       year: int = 2025) -> DataFrame:
+    """:func:`award_days_by_unit` of both award tables in one pass over the activities.
+
+    Each employee's count in the closed year and in the current year come
+    from one grouped aggregation (map-side combined, so a very active
+    employee adds one row per task); the award rules are then applied to
+    those counts and summed per unit.
+    """
+    as_of = as_date(as_of)
+    start, end = year_bounds(year)
+    in_year = (F.col("date_start") >= ntz(start)) & (F.col("date_start") <= ntz(end))
+    in_current = F.col("date_start") >= ntz(dt.datetime(as_of.year, 1, 1))
+    per = (activities.where(in_year | in_current)
+           .groupBy(*GROUP_KEYS)
+           .agg(F.count_if(in_year).alias("_n_year"), F.count_if(in_current).alias("_n_now")))
+    listed_year = F.col("_n_year") > ANNUAL_MIN_ACTIVITIES
+    days_year = F.when(F.col("_n_year") > ANNUAL_AWARD_ABOVE, F.lit(AWARD_DAYS)).otherwise(0)
+    listed_now = F.col("_n_now") > 0
+    days_now = prorated_flag(F.col("_n_now"), as_of, as_of.year)
+    return (per.where(listed_year | listed_now)
+            .groupBy("bu_salarie")
+            .agg(F.sum(F.when(listed_year, days_year).otherwise(0)).cast("bigint")
+                 .alias("days_2025"),
+                 F.count_if(listed_year & (days_year == AWARD_DAYS)).alias("awarded_2025"),
+                 F.sum(F.when(listed_now, days_now).otherwise(0)).cast("bigint")
+                 .alias("days_this_year"),
+                 F.count_if(listed_now & (days_now == AWARD_DAYS)).alias("awarded_this_year")))
+
+
 # Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
 # (registered as views); the tests compare the Spark results with it.
 def _award_sql(source: str, where: str, count_name: str, award_when: str,

@@ -9,7 +9,7 @@ uniqueness check, then turns the counts into one row per rule.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ class Rule:
     high: object = None
     inclusive: bool = True
     expression: str | None = None   # SQL predicate that must hold
-    options: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 def _nn(table, *cols):

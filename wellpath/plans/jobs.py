@@ -200,13 +200,13 @@ def prorated_award(spark, data_dir):
 
 
 def award_leaderboard(spark, data_dir):
-    return awards.award_leaderboard(annual_award(spark, data_dir))
+    """The 2025 award table, written once, then ranked (it is read twice)."""
+    table = write_table(annual_award(spark, data_dir), new_location(spark, "annual_award"))
+    return awards.award_leaderboard(read_written(spark, table))
 
 
 def award_days_by_unit(spark, data_dir):
-    silver = silver_activities(spark, data_dir)
-    return awards.award_days_by_unit(awards.annual_award(silver),
-                                     awards.prorated_award(silver, AS_OF))
+    return awards.award_days_by_unit_from_activities(silver_activities(spark, data_dir), AS_OF)
 
 
 def activity_high_water_mark(spark, data_dir):
