@@ -4,8 +4,9 @@ The k-th smallest value of a group is found in two passes. An approximate
 quantile sketch (mergeable, map-side combined) brackets the wanted rank
 between two values; the exact answer is then the (k - below)-th value of the
 few observations inside the bracket, where ``below`` counts the values under
-it. Only the bracket is gathered, about 4/accuracy of the group. A bracket
-that misses the rank is widened and the pass repeated for those groups.
+it. Only the bracket is gathered, about 4/accuracy of the group. The
+sketch's rank error bound keeps the wanted rank inside the bracket; a group
+whose bracket missed anyway is redone with an open bracket.
 """
 
 from __future__ import annotations
@@ -15,30 +16,33 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellpath.session import work_dir
+
 DEFAULT_ACCURACY = 100_000
 
 
 def nearest_rank_index(n: F.Column, q: str | float) -> F.Column:
-    """1-based nearest rank ceil(q x n), computed in exact decimal arithmetic."""
+    """1-based nearest rank max(ceil(q x n), 1), in exact decimal arithmetic.
+
+    For q = 0 every value has at least 0 observations at or below it, so the
+    smallest value, rank 1, is the answer.
+    """
     qd = Decimal(str(q))
     scale = max(-qd.as_tuple().exponent, 0)
-    return F.ceil(n.cast("decimal(20,0)") * F.lit(str(qd)).cast(f"decimal({scale + 2},{scale})")) \
-        .cast("bigint")
-
-
-def _bracket_pass(obs: DataFrame, keys: list[str], value: str, targets: DataFrame,
-                  eps: float | None, accuracy: int) -> DataFrame:
-    """One bracket pass: returns keys, name, k, below, band (sorted), lo, hi."""
-    if eps is None:
-        bounds = targets.withColumn("lo", F.lit(None).cast("double")) \
-            .withColumn("hi", F.lit(None).cast("double"))
-    else:
-        bounds = targets
-    joined = obs.join(bounds, keys)
+    rank = F.ceil(n.cast("decimal(20,0)") * F.lit(str(qd)).cast(f"decimal({scale + 2},{scale})"))
+    return F.greatest(rank, F.lit(1)).cast("bigint")
+
+
+def _bracket_pass(obs: DataFrame, keys: list[str], value: str, targets: DataFrame) -> DataFrame:
+    """One bracket pass: keys, n, name, k, below, band (sorted values in [lo, hi]).
+
+    A NULL bound leaves that side of the bracket open.
+    """
+    joined = obs.join(targets, keys)
     v = F.col(value)
     above_lo = F.col("lo").isNull() | (v >= F.col("lo"))
     under_hi = F.col("hi").isNull() | (v <= F.col("hi"))
-    return (joined.groupBy(*keys, "name", "k", "lo", "hi")
+    return (joined.groupBy(*keys, "n", "name", "k", "lo", "hi")
             .agg(F.count_if(F.col("lo").isNotNull() & (v < F.col("lo"))).alias("below"),
                  F.sort_array(F.collect_list(F.when(above_lo & under_hi, v))).alias("band")))
 
@@ -51,6 +55,10 @@ def nearest_rank(obs: DataFrame, keys: list[str], value: str, quantiles: dict[st
     the smallest observed value v with at least q x n observations <= v.
     Output: keys, ``n`` and one column per quantile name. NULL values must be
     filtered out beforehand.
+
+    The observations are read twice: once for the sketch and once for the
+    bracket. The bracket result (one row per group and quantile) is
+    checkpointed, and a retry pass runs only for groups whose bracket missed.
     """
     names = list(quantiles)
     single = not keys
@@ -78,18 +86,22 @@ def nearest_rank(obs: DataFrame, keys: list[str], value: str, quantiles: dict[st
     ).select(*keys, "n", "t.*")
     if single:
         targets = F.broadcast(targets)
-    result = _bracket_pass(obs, keys, value, targets.drop("n"), eps, accuracy)
+    work_dir(obs.sparkSession)  # checkpoint() below needs the shared checkpoint folder
+    result = _bracket_pass(obs, keys, value, targets).checkpoint()
     found = F.col("k") - F.col("below")
     hit = (found >= 1) & (found <= F.size("band"))
-    picked = result.where(hit).select(*keys, "name", F.element_at("band", found.cast("int"))
-                                      .alias("v"))
-    missed = result.where(~hit).select(*keys, "name", "k")
-    # Rare: the sketch bracket missed. Redo those groups with an open bracket.
-    retry = _bracket_pass(obs, keys, value, missed, None, accuracy) \
-        .select(*keys, "name", F.element_at("band", F.col("k").cast("int")).alias("v"))
-    values = picked.unionByName(retry)
-    pivoted = values.groupBy(*keys).agg(*[
+    values = result.where(hit).select(*keys, "n", "name",
+                                      F.element_at("band", found.cast("int")).alias("v"))
+    missed = result.where(~hit).select(*keys, "n", "name", "k",
+                                       F.lit(None).cast("double").alias("lo"),
+                                       F.lit(None).cast("double").alias("hi"))
+    if not missed.isEmpty():
+        # The sketch's rank error bound keeps the wanted rank inside the
+        # bracket, so this does not happen in practice; if it does, those
+        # groups are redone with an open bracket.
+        retry = _bracket_pass(obs, keys, value, missed).select(
+            *keys, "n", "name", F.element_at("band", F.col("k").cast("int")).alias("v"))
+        values = values.unionByName(retry)
+    out = values.groupBy(*keys).agg(F.max("n").alias("n"), *[
         F.max(F.when(F.col("name") == name, F.col("v"))).alias(name) for name in names])
-    counts = stats.select(*keys, "n")
-    out = counts.join(pivoted, keys, "left")
     return out.drop("_g") if single else out
