@@ -155,3 +155,20 @@ def test_command_line_lists_every_job():
     for name in ("annual_award", "daily_run", "quality_report", "stream_awards"):
         assert name in found
     assert "build_layers" not in found and "send_outbox" not in found
+
+
+def test_csv_exports_read_like_workbooks(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    # Made-up employees: quoted comma, blank salary, float-written id.
+    with open(os.path.join(folder, "rh_export.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ID salarié,Prénom,Nom,BU,Salaire brut,Type de contrat,"
+                 "Nombre de jours de CP,Adresse du domicile,Moyen de déplacement\n")
+        fh.write('12.0,Ana,Roux,Ventes,40001,CDI,25,"1 rue A, Paris",Marche/running\n')
+        fh.write("13,Lou,Li,Ventes,,CDD,22,,Transports en commun\n")
+    rows = read_workbook_files(spark, folder)
+    assert rows.count() == 3
+    accepted, rejected = workbooks.load_hr_workbooks(rows)
+    got = [tuple(r) for r in accepted.collect()]
+    assert got == [(12, "Ana", "Roux", "Ventes", 40001, "CDI", 25, "1 rue A, Paris",
+                    "Marche/running", None)]
+    assert rejected.count() == 1

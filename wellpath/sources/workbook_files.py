@@ -1,11 +1,12 @@
 """Reading spreadsheet files into workbook cell rows.
 
-A folder of `.xlsx` files is read with Spark's binary file source; each file
-is decoded in one task into rows ``(file_name, row_index, cells)`` of its
-first sheet, the shape the workbook loaders take. Cells are the text the
-sheet stores (numbers as written, e.g. `123.0`); empty cells are NULL
-elements, so a cell's position is its column. Scale comes from many files
-decoded in parallel; no file passes through the driver.
+A folder of `.xlsx` workbooks or their `.csv` exports is read with Spark's
+binary file source; each file is decoded in one task into rows
+``(file_name, row_index, cells)`` of its first sheet, the shape the workbook
+loaders take. Cells are the text the sheet stores (numbers as written, e.g.
+`123.0`); empty cells are NULL elements, so a cell's position is its column.
+Scale comes from many files decoded in parallel; no file passes through the
+driver.
 
 The decoder reads the Office Open XML parts directly (shared strings, the
 first sheet's cells) with the standard library, since no spreadsheet
@@ -14,6 +15,7 @@ package is assumed on the cluster.
 
 from __future__ import annotations
 
+import csv
 import io
 import os
 import posixpath
@@ -94,19 +96,28 @@ def decode_first_sheet(content: bytes) -> Iterator[tuple[int, list]]:
         yield row_number - 1, [values.get(i) for i in range(width)]
 
 
+def decode_csv(content: bytes, delimiter: str = ",",
+               encoding: str = "utf-8-sig") -> Iterator[tuple[int, list]]:
+    """(row_index, cells) of a CSV export; empty fields are blank (None) cells."""
+    reader = csv.reader(io.StringIO(content.decode(encoding)), delimiter=delimiter)
+    for row_index, row in enumerate(reader):
+        yield row_index, [cell if cell != "" else None for cell in row]
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             name = os.path.basename(path)
-            for row_index, cells in decode_first_sheet(bytes(content)):
+            decode = decode_csv if name.lower().endswith(".csv") else decode_first_sheet
+            for row_index, cells in decode(bytes(content)):
                 out.append((name, row_index, cells))
         yield pd.DataFrame(out, columns=["file_name", "row_index", "cells"])
 
 
 def read_workbook_files(spark: SparkSession, path: str,
-                        glob: str = "*.xlsx") -> DataFrame:
-    """Cell rows of the first sheet of every workbook file under ``path``."""
+                        glob: str = "*.{xlsx,csv}") -> DataFrame:
+    """Cell rows of the first sheet of every workbook (or CSV export) under ``path``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .load(path).select("path", "content"))
     return files.mapInPandas(_decode_batches, WORKBOOK_ROWS).select(
