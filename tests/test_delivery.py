@@ -74,3 +74,17 @@ def test_refused_message_is_logged_then_raises(spark, small_dir):
     # The refused message stays in the outbox; delivered ones do not.
     left = _outbox(spark, small_dir, log).collect()
     assert any(payload_text(r["payload"]) == refused for r in left)
+
+
+def test_daily_run_delivers_when_given_a_sender(spark, tiny_dir):
+    from wellpath.plans import daily_run
+    work = tempfile.mkdtemp(prefix="delivery-")
+    posts = os.path.join(work, "posts")
+    os.makedirs(posts)
+    log_path = os.path.join(work, "sent_log")
+    read_table(spark, tiny_dir, "sent_log").write.parquet(log_path)
+    before = spark.read.parquet(log_path).count()
+    summary = {r.table_name: r.rows for r in daily_run.daily_run(
+        spark, tiny_dir, sender=file_sender(posts), sent_log_path=log_path).collect()}
+    assert summary["attempts"] == summary["outbox"] == len(os.listdir(posts))
+    assert spark.read.parquet(log_path).count() == before + summary["outbox"]

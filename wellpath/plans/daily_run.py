@@ -8,7 +8,8 @@
    reporting tables and check it right away. In report mode failures are
    recorded; in strict mode the first failing check stops the run before the
    next wave is built on it.
-4. Notification: build the outbox of yesterday's unsent messages.
+4. Notification: build the outbox of yesterday's unsent messages and, when
+   a sender is given, deliver it and append the attempts to the sent log.
 
 Every output goes to a fresh folder under ``out_dir``. The result is a run
 summary: one row per written table with its row count and failed checks.
@@ -26,17 +27,28 @@ from wellpath.plans import jobs
 from wellpath.session import new_location
 from wellpath.sources import routes as route_ops
 from wellpath.sources import workbooks
+from wellpath.sources.delivery import deliver
+from wellpath.sources.workbook_files import read_workbook_files
 from wellpath.sources.sinks import load_if_empty, read_written, write_table
 
 
 def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
-              out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Run ingest, distance refresh, layers with checks and the outbox; summarise."""
+              out_dir: str | None = None, strict: bool = False,
+              workbook_dir: str | None = None, sender=None,
+              sent_log_path: str | None = None) -> DataFrame:
+    """Run ingest, distance refresh, layers with checks and the outbox; summarise.
+
+    ``workbook_dir`` reads the HR and sport workbooks (or CSV exports) from
+    files instead of the workbook cell table. With ``sender`` (a function
+    posting one JSON payload and returning the HTTP status) the outbox is
+    delivered and the attempts appended to ``sent_log_path``.
+    """
     out_dir = out_dir or new_location(spark, "daily_run")
     written: dict[str, str] = {}
 
     # 1. ingest
-    rows = jobs.raw(spark, data_dir, "workbook_rows")
+    rows = (read_workbook_files(spark, workbook_dir) if workbook_dir
+            else jobs.raw(spark, data_dir, "workbook_rows"))
     hr_ok, hr_bad = workbooks.load_hr_workbooks(rows)
     sport_ok, sport_bad = workbooks.load_sport_workbooks(rows)
     for name, df in (("quarantine_rh_info", hr_bad), ("quarantine_sport_enterprise", sport_bad)):
@@ -81,8 +93,15 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
     day_before = as_of - dt.timedelta(days=1)
     msgs = feed.render_messages(feed.daily_feed(silver, day_before, with_activity_id=True),
                                 day_before)
-    written["outbox"] = write_table(feed.outbox(msgs, jobs.raw(spark, data_dir, "sent_log")),
-                                    f"{out_dir}/outbox")
+    sent_log = (read_written(spark, sent_log_path) if sent_log_path
+                else jobs.raw(spark, data_dir, "sent_log"))
+    written["outbox"] = write_table(feed.outbox(msgs, sent_log), f"{out_dir}/outbox")
+    if sender is not None:
+        if not sent_log_path:
+            raise ValueError("delivering needs the sent log's path")
+        deliver(read_written(spark, written["outbox"]), sender, sent_log_path,
+                f"{out_dir}/attempts")
+        written["attempts"] = f"{out_dir}/attempts"
 
     checks = read_written(spark, written["quality_report"])
     failed = (checks.where(F.col("status") == "fail").groupBy("table_name")
