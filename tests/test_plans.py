@@ -1,4 +1,5 @@
-"""Plan properties: no Python in the hot path, no single-partition window over rows.
+"""Plan properties: no Python in the hot path, no single-partition window over
+rows, no nested-loop or Cartesian joins.
 
 Every job is planned (not run) over the small data set and its physical
 plan inspected. Python runs only where the outside world is reached
@@ -63,6 +64,7 @@ def unpartitioned_windows(plan: str) -> list[str]:
 def test_plan_stays_in_the_jvm(spark, tiny_dir, name):
     plan = plan_text(JOBS[name](spark, tiny_dir))
     assert not [n for n in PYTHON_NODES if n in plan], plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
     if name not in UNPARTITIONED_WINDOW_ALLOWED:
         assert not unpartitioned_windows(plan), plan
 
