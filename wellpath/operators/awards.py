@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpath.functions.columns import as_date, loaded_at, ntz
-from wellpath.operators.activities import (ENRICH_ACTIVITIES_SQL, GROUP_KEYS, filter_period,
-                                          summarize)
+from wellpath.operators import incremental
+from wellpath.operators.activities import (CUT_SQL, ENRICH_ACTIVITIES_SQL, GROUP_KEYS,
+                                          filter_period, summarize)
 
 AWARD_DAYS = 5
 ANNUAL_MIN_ACTIVITIES = 3      # more than 3 activities to appear
@@ -113,6 +114,49 @@ def award_days_by_unit(annual: DataFrame, prorated: DataFrame) -> DataFrame:
     )
 
 
+def replace_employees(previous: DataFrame, rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Drop every previous row of the changed employees, then add their new rows."""
+    kept = previous.join(changed.select("id_salarie"), "id_salarie", "left_anti")
+    return kept.select(*previous.columns).unionByName(rows.select(*previous.columns))
+
+
+def refresh_annual_award(previous: DataFrame, activities: DataFrame,
+                         year: int = 2025) -> DataFrame:
+    """Next annual award table: rescore employees active after the table's mark.
+
+    The mark is the table's latest derniere_activite (1900-01-01 when empty).
+    Every activity of an employee with a start after it is re-aggregated;
+    other rows stay as they were, so a late row of an unchanged employee is
+    not counted until that employee is active again.
+    """
+    mark = incremental.mark_value(previous, "derniere_activite")
+    changed = incremental.changed_employees(activities, mark)
+    rows = activities.join(changed, "id_salarie", "left_semi")
+    return replace_employees(previous, annual_award(rows, year), changed)
+
+
+def refresh_prorated_award(previous: DataFrame, activities: DataFrame, as_of: dt.date,
+                           rescore: bool = False, run_ts: dt.datetime | None = None
+                           ) -> DataFrame:
+    """Next current-year award table: changed employees rescored at ``as_of``.
+
+    Unchanged employees keep their row, award included, although the
+    threshold rises every day. ``rescore=True`` also re-applies today's
+    threshold to their stored counts, so runs over in-order data equal a
+    full rebuild.
+    """
+    as_of = as_date(as_of)
+    mark = incremental.mark_value(previous, "derniere_activite")
+    changed = incremental.changed_employees(activities, mark)
+    rows = activities.join(changed, "id_salarie", "left_semi")
+    nxt = replace_employees(previous, prorated_award(rows, as_of, run_ts=run_ts), changed)
+    if rescore:
+        nxt = nxt.withColumn("journee_bien_etre",
+                             prorated_flag(F.col("nombre_activites_this_year"), as_of,
+                                           as_of.year))
+    return nxt
+
+
 def award_days_by_unit_from_activities(activities: DataFrame, as_of: dt.date,
                                        year: int = 2025) -> DataFrame:
     """:func:`award_days_by_unit` of both award tables in one pass over the activities.
@@ -190,12 +234,6 @@ SELECT bu_salarie,
 FROM both_years GROUP BY bu_salarie
 """
 
-# Lower median of the distinct activity ids: the split between the two runs.
-CUT_SQL = """
-SELECT id_activity AS cut FROM (
-    SELECT id_activity, row_number() OVER (ORDER BY id_activity) AS rn, count(*) OVER () AS n
-    FROM (SELECT DISTINCT id_activity FROM sport_activities_history)) WHERE rn = (n + 1) // 2
-"""
 
 REFRESH_ANNUAL_AWARD_SQL = f"""
 WITH s AS ({ENRICH_ACTIVITIES_SQL}),

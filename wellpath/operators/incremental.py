@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpath.functions.columns import FLOOR_MARK, ntz
-from wellpath.operators.activities import ENRICH_ACTIVITIES_SQL
-from wellpath.operators.awards import CUT_SQL
+from wellpath.operators.activities import CUT_SQL, ENRICH_ACTIVITIES_SQL
 
 
 def high_water_mark(df: DataFrame, column: str, floor: dt.datetime = FLOOR_MARK) -> DataFrame:

@@ -257,20 +257,12 @@ def refresh_annual_award(spark, data_dir):
     run1 = read_written(spark, write_table(
         awards.annual_award(silver.where(F.col("id_activity") <= cut)),
         new_location(spark, "annual_award")))
-    mark = incremental.mark_value(run1, "derniere_activite")
-    changed_ids = incremental.changed_employees(silver, mark)
-    changed_rows = silver.join(changed_ids, "id_salarie", "left_semi")
-    nxt = _replace_employees(run1, awards.annual_award(changed_rows), changed_ids)
+    nxt = awards.refresh_annual_award(run1, silver)
     return read_written(spark, write_table(nxt, new_location(spark, "annual_award")))
 
 
-def _replace_employees(previous: DataFrame, rows: DataFrame, changed: DataFrame) -> DataFrame:
-    """Drop every previous row of the changed employees, then add their new rows."""
-    kept = previous.join(changed, "id_salarie", "left_anti")
-    return kept.unionByName(rows.select(*previous.columns))
-
-
-def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026, 1, 20)):
+def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026, 1, 20),
+                           rescore: bool = False):
     """Two runs of the current-year award; untouched employees keep their old award."""
     silver_path = write_table(silver_activities(spark, data_dir),
                               new_location(spark, "silver_activities"))
@@ -278,10 +270,7 @@ def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026,
     before = silver.where(F.col("date_start") < ntz(first_as_of))
     run1 = read_written(spark, write_table(awards.prorated_award(before, first_as_of),
                                            new_location(spark, "prorated_award")))
-    mark = incremental.mark_value(run1, "derniere_activite")
-    changed_ids = incremental.changed_employees(silver, mark)
-    changed_rows = silver.join(changed_ids, "id_salarie", "left_semi")
-    nxt = _replace_employees(run1, awards.prorated_award(changed_rows, AS_OF), changed_ids)
+    nxt = awards.refresh_prorated_award(run1, silver, AS_OF, rescore=rescore)
     return read_written(spark, write_table(nxt, new_location(spark, "prorated_award")))
 
 
