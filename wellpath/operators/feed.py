@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wellpath.functions import vocab
 from wellpath.functions.columns import as_date, duration_minutes, loaded_at, lookup, ntz
 from wellpath.operators.activities import DURATION_MINUTES_SQL, ENRICH_ACTIVITIES_SQL
+from wellpath.operators.incremental import replace_by_key
 
 FEED_COLUMNS = ["id_salarie", "name_salarie", "activity_date", "duration_minutes",
                 "type_activity", "distance_m", "dbt_loaded_at"]
@@ -33,6 +34,16 @@ def daily_feed(activities: DataFrame, as_of: dt.date, run_ts: dt.datetime | None
             .select(*cols))
 
 
+def refresh_daily_feed(previous: DataFrame, activities: DataFrame, as_of: dt.date,
+                       run_ts: dt.datetime | None = None) -> DataFrame:
+    """Next feed table: today's feed replaces every (employee, day) it holds.
+
+    Older days stay; two activities of one employee on one day both stay.
+    """
+    batch = daily_feed(activities, as_of, run_ts)
+    return replace_by_key(previous, batch, ["id_salarie", "activity_date"])
+
+
 def kilometres_text(meters: F.Column) -> F.Column:
     """metres / 1000 written as Python writes that double, e.g. `5.0` or `23.863`.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpath.functions.columns import FLOOR_MARK, ntz
-from wellpath.operators.activities import CUT_SQL, ENRICH_ACTIVITIES_SQL
+from wellpath.operators.activities import CUT_SQL, ENRICH_ACTIVITIES_SQL, enrich_activities
 
 
 def high_water_mark(df: DataFrame, column: str, floor: dt.datetime = FLOOR_MARK) -> DataFrame:
@@ -47,6 +47,25 @@ def replace_by_key(previous: DataFrame, batch: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(batch.select(*previous.columns))
 
 
+def refresh_activities(previous: DataFrame, raw: DataFrame, employees: DataFrame,
+                       late: str = "drop", run_ts: dt.datetime | None = None) -> DataFrame:
+    """Next cleaned activity table from the raw table.
+
+    ``late="drop"`` loads the rows starting strictly after the table's
+    latest start, so a row arriving after a later-starting one is never
+    loaded; ``late="keep"`` loads every id not yet in the table. The batch is
+    enriched and replaces the table's rows by activity id, repeats kept.
+    """
+    if late == "keep":
+        fresh = raw.join(previous.select("id_activity"), "id_activity", "left_anti")
+    elif late == "drop":
+        fresh = rows_after_mark(raw, mark_value(previous, "date_start"))
+    else:
+        raise ValueError("late is 'drop' or 'keep'")
+    batch = enrich_activities(fresh, employees, run_ts)
+    return replace_by_key(previous, batch, ["id_activity"])
+
+
 def changed_employees(activities: DataFrame, mark: dt.datetime) -> DataFrame:
     """Distinct employees with some activity starting strictly after the mark."""
     return rows_after_mark(activities, mark).select("id_salarie").distinct()

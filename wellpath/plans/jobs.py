@@ -238,13 +238,7 @@ def refresh_silver_activities(spark, data_dir, late: str = "drop"):
     cut = lower_median_id(activities)
     first = act.enrich_activities(activities.where(F.col("id_activity") <= cut), staff)
     run1 = read_written(spark, write_table(first, new_location(spark, "silver_activities")))
-    mark = incremental.mark_value(run1, "date_start")
-    if late == "keep":
-        fresh = activities.join(run1.select("id_activity"), "id_activity", "left_anti")
-    else:
-        fresh = incremental.rows_after_mark(activities, mark)
-    batch = act.enrich_activities(fresh, staff)
-    nxt = incremental.replace_by_key(run1, batch, ["id_activity"])
+    nxt = incremental.refresh_activities(run1, activities, staff, late)
     return read_written(spark, write_table(nxt, new_location(spark, "silver_activities")))
 
 
@@ -286,8 +280,7 @@ def refresh_daily_feed(spark, data_dir):
                                              new_location(spark, "silver_activities")))
     run1 = read_written(spark, write_table(feed.daily_feed(silver, dt.date(2026, 2, 14)),
                                            new_location(spark, "daily_feed")))
-    batch = feed.daily_feed(silver, AS_OF)
-    nxt = incremental.replace_by_key(run1, batch, ["id_salarie", "activity_date"])
+    nxt = feed.refresh_daily_feed(run1, silver, AS_OF)
     return read_written(spark, write_table(nxt, new_location(spark, "daily_feed")))
 
 
