@@ -33,6 +33,7 @@ SAMPLES_ORIGIN = dt.datetime(2026, 2, 13)
 # ---------------------------------------------------------------- inputs
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw table of the data folder, read with its declared schema."""
     return read_table(spark, data_dir, name)
 
 
@@ -63,48 +64,58 @@ def lower_median_id(df: DataFrame, column: str = "id_activity") -> int:
 # ---------------------------------------------------------------- employees
 
 def validate_commute(spark, data_dir):
+    """Employees with a known distance and their validated commute mode."""
     return commute.validate_commute(raw(spark, data_dir, "rh_info")).select(
         "id_salarie", "moyen_de_deplacement", "distance_to_office_km",
         "moyen_de_deplacement_valide")
 
 
 def name_candidates(spark, data_dir):
+    """The five display-name candidates of each employee, with collision counts."""
     hr = raw(spark, data_dir, "rh_info").where(F.col("distance_to_office_km").isNotNull())
     return names.name_candidates(hr.select("id_salarie", "first_name_salarie",
                                            "last_name_salarie"))
 
 
 def shortest_unique_name(spark, data_dir):
+    """The shortest display name that tells each employee apart."""
     hr = raw(spark, data_dir, "rh_info").where(F.col("distance_to_office_km").isNotNull())
     return names.shortest_unique_name(hr.select("id_salarie", "first_name_salarie",
                                                 "last_name_salarie"))
 
 
 def display_name_collisions(spark, data_dir):
+    """Display names still held by several employees (never join on them)."""
     return names.display_name_collisions(shortest_unique_name(spark, data_dir))
 
 
 def clean_employees(spark, data_dir):
+    """The cleaned employee table: validated commute, display name, load time."""
     return employees(spark, data_dir)
 
 
 def declared_sports(spark, data_dir):
+    """Real sport declarations, without the `NaN` placeholder or NULL."""
     return act.declared_sports(raw(spark, data_dir, "sport_enterprise"))
 
 
 def mobility_bonus(spark, data_dir):
+    """Employees earning the 5% sustainable-mobility bonus."""
     return commute.mobility_bonus(employees(spark, data_dir))
 
 
 def incorrect_commutes(spark, data_dir):
+    """Audit list of implausibly long walking or cycling commutes."""
     return commute.incorrect_commutes(employees(spark, data_dir))
 
 
 def potential_mobility_bonus(spark, data_dir):
+    """Bonus cost if employees under 25 km switched to an active commute."""
     return commute.potential_mobility_bonus(employees(spark, data_dir))
 
 
 def bonus_cost_by_unit(spark, data_dir):
+    """Current and potential bonus cost per business unit."""
     return commute.bonus_cost_by_unit(employees(spark, data_dir))
 
 
@@ -125,20 +136,24 @@ def sport_participation(spark, data_dir, year: int = 2025):
 # ---------------------------------------------------------------- routes and distances
 
 def parse_route_replies(spark, data_dir):
+    """One known route per (address, mode) from the routing replies."""
     return route_ops.parse_route_replies(raw(spark, data_dir, "route_replies"))
 
 
 def unresolved_routes(spark, data_dir):
+    """Route requests still needed for unknown commute distances."""
     return commute.unresolved_routes(raw(spark, data_dir, "rh_info"),
                                      parse_route_replies(spark, data_dir))
 
 
 def backfill_distances(spark, data_dir):
+    """Unknown commute distances filled from known routes."""
     return commute.backfill_distances(raw(spark, data_dir, "rh_info"),
                                       parse_route_replies(spark, data_dir))
 
 
 def redact_addresses(spark, data_dir):
+    """Home addresses erased where the distance is known and positive."""
     return commute.redact_addresses(raw(spark, data_dir, "rh_info"))
 
 
@@ -180,22 +195,27 @@ def load_sport_workbooks(spark, data_dir, target: str | None = None):
 # ---------------------------------------------------------------- activities and awards
 
 def enrich_activities(spark, data_dir):
+    """Every activity with the employee's display name and unit."""
     return silver_activities(spark, data_dir)
 
 
 def activity_summary(spark, data_dir):
+    """Per employee: activities, distinct sports and latest start."""
     return act.activity_summary(silver_activities(spark, data_dir))
 
 
 def monthly_activity_by_unit(spark, data_dir):
+    """Monthly volume per business unit and sport."""
     return act.monthly_activity_by_unit(silver_activities(spark, data_dir))
 
 
 def annual_award(spark, data_dir):
+    """Wellness days earned for 2025."""
     return awards.annual_award(silver_activities(spark, data_dir))
 
 
 def prorated_award(spark, data_dir):
+    """Wellness days for the current year so far, threshold prorated."""
     return awards.prorated_award(silver_activities(spark, data_dir), AS_OF)
 
 
@@ -206,19 +226,23 @@ def award_leaderboard(spark, data_dir):
 
 
 def award_days_by_unit(spark, data_dir):
+    """Wellness days and awarded employees per unit, both years."""
     return awards.award_days_by_unit_from_activities(silver_activities(spark, data_dir), AS_OF)
 
 
 def activity_high_water_mark(spark, data_dir):
+    """The latest activity start loaded: the incremental mark."""
     return incremental.high_water_mark(raw(spark, data_dir, "sport_activities_history"),
                                        "date_start")
 
 
 def rows_of_changed_employees(spark, data_dir, mark: dt.datetime = dt.datetime(2026, 2, 7)):
+    """Every activity of the employees active after a mark."""
     return incremental.rows_of_changed_employees(silver_activities(spark, data_dir), mark)
 
 
 def late_arrivals(spark, data_dir):
+    """Activities a high-water-mark load loses by arriving late."""
     activities = raw(spark, data_dir, "sport_activities_history")
     cut = lower_median_id(activities)
     mark = incremental.mark_value(activities.where(F.col("id_activity") <= cut), "date_start")
@@ -271,6 +295,7 @@ def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026,
 # ---------------------------------------------------------------- feed and messages
 
 def daily_feed(spark, data_dir):
+    """The notification feed: activities from yesterday on."""
     return feed.daily_feed(silver_activities(spark, data_dir), AS_OF)
 
 
@@ -285,6 +310,7 @@ def refresh_daily_feed(spark, data_dir):
 
 
 def render_messages(spark, data_dir):
+    """Yesterday's chat messages, byte for byte."""
     return feed.render_messages(daily_feed(spark, data_dir), AS_OF)
 
 
@@ -310,6 +336,7 @@ def send_outbox(spark, data_dir, sender, sent_log_path: str,
 
 
 def delivery_report(spark, data_dir):
+    """Per day: activities announced, failed, repeated and never announced."""
     return feed.delivery_report(raw(spark, data_dir, "sport_activities_history"),
                                 raw(spark, data_dir, "sent_log"),
                                 dt.date(2026, 1, 10), dt.date(2026, 2, 13))
@@ -334,29 +361,35 @@ def synthesize_activities(spark, data_dir, seed: int = 42):
 # ---------------------------------------------------------------- quality
 
 def _raw_tables(spark, data_dir):
+    """The three raw tables the declared checks cover."""
     return {name: raw(spark, data_dir, name)
             for name in ("sport_activities_history", "sport_enterprise", "rh_info")}
 
 
 def null_failures(spark, data_dir):
+    """NULL counts of the not-null rules on the raw tables."""
     return quality.null_failures(_raw_tables(spark, data_dir))
 
 
 def unique_failures(spark, data_dir):
+    """Key values occurring more than once in the raw tables."""
     return quality.unique_failures(_raw_tables(spark, data_dir))
 
 
 def accepted_value_failures(spark, data_dir):
+    """Contract types other than CDI or CDD, with their counts."""
     return quality.accepted_value_failures(raw(spark, data_dir, "rh_info"))
 
 
 def activity_range_failures(spark, data_dir):
+    """Cleaned activities starting outside 2025-01-01 to today."""
     return quality.check_range(silver_activities(spark, data_dir), "date_start",
                                dt.datetime(2025, 1, 1), "today", as_of=AS_OF) \
         .select("id_activity", "date_start")
 
 
 def activity_expression_failures(spark, data_dir):
+    """Cleaned activities that do not end after they start."""
     return quality.check_expression(silver_activities(spark, data_dir),
                                     "date_end > date_start") \
         .select("id_activity", "date_start", "date_end")
@@ -415,10 +448,12 @@ def build_layers(spark, data_dir, as_of: dt.date = AS_OF, out_dir: str | None =
 
 
 def quality_report(spark, data_dir):
+    """All 89 declared checks over the raw, cleaned and reporting tables."""
     return quality.quality_report(build_layers(spark, data_dir), AS_OF)
 
 
 def table_row_counts(spark, data_dir):
+    """Row count of each raw table."""
     parts = [raw(spark, data_dir, name).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows") for name in RAW_TABLES]
     out = parts[0]
@@ -430,77 +465,94 @@ def table_row_counts(spark, data_dir):
 # ---------------------------------------------------------------- metrics
 
 def map_metric_names(spark, data_dir):
+    """Dotted metric datagrams mapped to metric names and labels."""
     return metrics.map_metric_names(raw(spark, data_dir, "metric_events"))
 
 
 def duration_quantiles(spark, data_dir):
+    """Exact median and p90 task durations per job, task and state."""
     return metrics.duration_quantiles(map_metric_names(spark, data_dir))
 
 
 def approx_duration_quantiles(spark, data_dir):
+    """Approximate median and p90 task durations, bounded rank error."""
     return metrics.approx_duration_quantiles(map_metric_names(spark, data_dir))
 
 
 def run_time_bands(spark, data_dir):
+    """Per job and day: last successful run time, banded."""
     return metrics.run_time_bands(map_metric_names(spark, data_dir))
 
 
 def mean_task_duration(spark, data_dir):
+    """Mean task duration over time: exported sum / exported count."""
     return series.mean_task_duration(raw(spark, data_dir, "metric_samples"))
 
 
 def series_summary(spark, data_dir):
+    """Mean, last, maximum and sum of every scraped series."""
     return series.series_summary(raw(spark, data_dir, "metric_samples"))
 
 
 def database_status(spark, data_dir):
+    """Up or down state per database and banded connection count."""
     return series.database_status(raw(spark, data_dir, "metric_samples"))
 
 
 def target_outages(spark, data_dir):
+    """Periods in which a database exporter reported its database down."""
     return series.target_outages(raw(spark, data_dir, "metric_samples"))
 
 
 def select_series(spark, data_dir):
+    """Commits of the application database within a six-hour range."""
     return series.select_series(raw(spark, data_dir, "metric_samples"), "postgres_sport",
                                 "pg_stat_database_xact_commit", "datname", "wellness_db",
                                 dt.datetime(2026, 2, 13), dt.datetime(2026, 2, 13, 6))
 
 
 def latest_value(spark, data_dir):
+    """The latest known value of every series at an instant."""
     return series.latest_value(raw(spark, data_dir, "metric_samples"), dt.datetime(2026, 2, 15))
 
 
 def resample_series(spark, data_dir):
+    """Every series aligned on the 15-second scrape grid."""
     return series.resample_series(raw(spark, data_dir, "metric_samples"), SAMPLES_ORIGIN, 15)
 
 
 def counter_increase(spark, data_dir):
+    """Reset-aware growth of the task counters over 20-minute windows."""
     return series.counter_increase(raw(spark, data_dir, "metric_samples"),
                                    ["airflow_ti_successes", "airflow_ti_failures"],
                                    SAMPLES_ORIGIN + dt.timedelta(minutes=20), 1200, 300)
 
 
 def counter_rate(spark, data_dir):
+    """Per-second commit and rollback rates over 5-minute windows."""
     return series.counter_rate(raw(spark, data_dir, "metric_samples"), "postgres_sport",
                                ["pg_stat_database_xact_commit", "pg_stat_database_xact_rollback"],
                                SAMPLES_ORIGIN + dt.timedelta(minutes=5), 300, 60)
 
 
 def counter_resets(spark, data_dir):
+    """Instants where a counter fell: process restarts."""
     return series.counter_resets(raw(spark, data_dir, "metric_samples"))
 
 
 def task_outcomes_last_20m(spark, data_dir):
+    """Task successes and failures on the grid, zero where no data."""
     return series.task_outcomes(raw(spark, data_dir, "metric_samples"),
                                 SAMPLES_ORIGIN + dt.timedelta(minutes=20))
 
 
 def failed_runs_last_hour(spark, data_dir):
+    """Failed scheduled runs per job definition over the last hour."""
     return series.failed_runs(raw(spark, data_dir, "metric_samples"))
 
 
 def status_distribution(spark, data_dir):
+    """Share of successful versus failed task runs per endpoint."""
     return series.status_distribution(raw(spark, data_dir, "metric_samples"))
 
 
@@ -528,6 +580,7 @@ def stream_awards(spark, data_dir):
 
 
 def stream_event_counts(spark, data_dir):
+    """Per-minute datagram counts and sums, kept by a stream."""
     sink = new_location(spark, "event_counts")
     streams.stream_event_counts(spark, stream_path(data_dir, "metric_events"), sink,
                                 new_location(spark, "event_counts_checkpoint"))
@@ -535,6 +588,7 @@ def stream_event_counts(spark, data_dir):
 
 
 def stream_metric_names(spark, data_dir):
+    """Metric-name mapping kept by a stream into a folder sink."""
     sink = new_location(spark, "metric_names")
     streams.stream_metric_names(spark, stream_path(data_dir, "metric_events"), sink,
                                 new_location(spark, "metric_names_checkpoint"))
