@@ -30,6 +30,8 @@ CASES = [
     ("render_messages", jobs.render_messages, feed.RENDER_MESSAGES_SQL, ()),
     ("deliver_messages", jobs.deliver_messages, feed.DELIVER_MESSAGES_SQL, ()),
     ("delivery_report", jobs.delivery_report, feed.DELIVERY_REPORT_SQL, ()),
+    ("delivery_latency", jobs.delivery_latency, feed.DELIVERY_LATENCY_SQL, ()),
+    ("weekly_activity_trend", jobs.weekly_activity_trend, act.WEEKLY_ACTIVITY_TREND_SQL, ()),
     ("activity_high_water_mark", jobs.activity_high_water_mark,
      incremental.ACTIVITY_HIGH_WATER_MARK_SQL, ()),
     ("late_arrivals", jobs.late_arrivals, incremental.LATE_ARRIVALS_SQL, ()),

@@ -36,7 +36,7 @@ JOBS = {name: getattr(jobs, name) for name in (
     "activity_expression_failures", "table_row_counts", "activity_high_water_mark",
     "late_arrivals", "shortest_unique_name", "name_candidates", "display_name_collisions",
     "validate_commute", "clean_employees", "declared_sports", "enrich_activities",
-    "rows_of_changed_employees", "synthesize_activities")}
+    "rows_of_changed_employees", "synthesize_activities", "weekly_activity_trend")}
 
 
 def plan_text(df) -> str:

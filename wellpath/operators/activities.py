@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpath.functions import vocab
@@ -104,6 +104,25 @@ def sport_participation(employees: DataFrame, declared: DataFrame, activities: D
         F.count_if(declared_flag & ~active_flag).alias("declared_inactive"))
 
 
+def weekly_activity_trend(activities: DataFrame) -> DataFrame:
+    """Per week (starting Monday) and business unit: activities, active employees
+    and the change in activities from the previous calendar week (0 when the
+    unit had none that week).
+
+    The window runs over the small weekly table, partitioned by unit.
+    """
+    weekly = (activities
+              .withColumn("week", F.to_date(F.date_trunc("week", F.col("date_start"))))
+              .groupBy("week", "bu_salarie")
+              .agg(F.count(F.lit(1)).alias("activities"),
+                   F.count_distinct("id_salarie").alias("employees")))
+    w = Window.partitionBy("bu_salarie").orderBy("week")
+    previous = F.when(F.lag("week").over(w) == F.date_sub(F.col("week"), 7),
+                      F.lag("activities").over(w)).otherwise(F.lit(0))
+    return weekly.select("week", "bu_salarie", "activities", "employees",
+                         (F.col("activities") - previous).alias("change"))
+
+
 # Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
 # (registered as views); the tests compare the Spark results with it.
 DECLARED_SPORTS_SQL = """
@@ -158,3 +177,14 @@ SELECT id_activity AS cut FROM (
     SELECT id_activity, row_number() OVER (ORDER BY id_activity) AS rn, count(*) OVER () AS n
     FROM (SELECT DISTINCT id_activity FROM sport_activities_history)) WHERE rn = (n + 1) // 2
 """
+
+WEEKLY_ACTIVITY_TREND_SQL = f"""
+WITH s AS ({ENRICH_ACTIVITIES_SQL}),
+w AS (SELECT CAST(date_trunc('week', date_start) AS DATE) AS week, bu_salarie,
+             count(*) AS activities, count(DISTINCT id_salarie) AS employees
+      FROM s GROUP BY 1, 2)
+SELECT w.week, w.bu_salarie, w.activities, w.employees,
+       w.activities - coalesce(p.activities, 0) AS change
+FROM w LEFT JOIN w p
+  ON p.bu_salarie IS NOT DISTINCT FROM w.bu_salarie AND p.week = w.week - INTERVAL 7 DAY
+"""

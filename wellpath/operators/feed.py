@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpath.functions import vocab
-from wellpath.functions.columns import as_date, duration_minutes, loaded_at, lookup, ntz
+from wellpath.functions.columns import (as_date, duration_minutes, loaded_at, lookup,
+                                       micros_between, ntz)
 from wellpath.operators.activities import DURATION_MINUTES_SQL, ENRICH_ACTIVITIES_SQL
 from wellpath.operators.incremental import replace_by_key
+from wellpath.operators.ranks import nearest_rank
 
 FEED_COLUMNS = ["id_salarie", "name_salarie", "activity_date", "duration_minutes",
                 "type_activity", "distance_m", "dbt_loaded_at"]
@@ -116,6 +118,28 @@ def delivery_report(activities: DataFrame, sent_log: DataFrame, start: dt.date,
     )
 
 
+def delivery_latency(activities: DataFrame, sent_log: DataFrame, start: dt.date,
+                     end: dt.date) -> DataFrame:
+    """Per activity day: delivered activities and the exact median and 90th
+    percentile (nearest rank) of minutes from an activity's end to its first
+    successful message.
+    """
+    first_ok = (sent_log.where(F.col("http_status") == 200)
+                .groupBy("id_activity").agg(F.min("sent_at").alias("_first")))
+    done = (activities
+            .where((F.col("date_start") >= ntz(as_date(start)))
+                   & (F.col("date_start") < ntz(as_date(end) + dt.timedelta(days=1))))
+            .select("id_activity", F.to_date("date_start").alias("activity_date"), "date_end")
+            .distinct()
+            .join(first_ok, "id_activity")
+            .select("activity_date",
+                    (micros_between("date_end", "_first") / F.lit(60_000_000.0))
+                    .alias("minutes")))
+    ranked = nearest_rank(done, ["activity_date"], "minutes", {"p50": "0.5", "p90": "0.9"})
+    return ranked.select("activity_date", F.col("n").alias("delivered"),
+                         F.col("p50").alias("p50_minutes"), F.col("p90").alias("p90_minutes"))
+
+
 # Result SQL: what the queries return, stated in DuckDB SQL over the raw tables
 # (registered as views); the tests compare the Spark results with it.
 def _feed_sql(since: str) -> str:
@@ -194,3 +218,21 @@ SELECT activity_date, count(*) AS activities,
 FROM days LEFT JOIN attempts USING (id_activity)
 GROUP BY activity_date
 """
+
+DELIVERY_LATENCY_SQL = """
+WITH first_ok AS (SELECT id_activity, min(sent_at) AS first_at FROM sent_log
+                  WHERE http_status = 200 GROUP BY id_activity),
+done AS (
+    SELECT DISTINCT a.id_activity, CAST(a.date_start AS DATE) AS activity_date, a.date_end,
+           f.first_at
+    FROM sport_activities_history a JOIN first_ok f USING (id_activity)
+    WHERE a.date_start >= TIMESTAMP '2026-01-10' AND a.date_start < TIMESTAMP '2026-02-14'),
+m AS (SELECT activity_date, (epoch_us(first_at) - epoch_us(date_end)) / 60000000.0 AS minutes
+      FROM done),
+r AS (SELECT *, row_number() OVER (PARTITION BY activity_date ORDER BY minutes) AS rn,
+             count(*) OVER (PARTITION BY activity_date) AS n FROM m)
+SELECT activity_date, n AS delivered,
+       max(minutes) FILTER (WHERE rn = CAST(ceil(n * 0.5) AS BIGINT)) AS p50_minutes,
+       max(minutes) FILTER (WHERE rn = CAST(ceil(n * 0.9) AS BIGINT)) AS p90_minutes
+FROM r GROUP BY activity_date, n
+"""

@@ -133,6 +133,18 @@ def sport_participation(spark, data_dir, year: int = 2025):
         dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))
 
 
+def weekly_activity_trend(spark, data_dir):
+    """Weekly activities and active employees per unit, with the weekly change."""
+    return act.weekly_activity_trend(silver_activities(spark, data_dir))
+
+
+def delivery_latency(spark, data_dir):
+    """Per day: minutes from an activity's end to its first delivered message."""
+    return feed.delivery_latency(raw(spark, data_dir, "sport_activities_history"),
+                                 raw(spark, data_dir, "sent_log"),
+                                 dt.date(2026, 1, 10), dt.date(2026, 2, 13))
+
+
 # ---------------------------------------------------------------- routes and distances
 
 def parse_route_replies(spark, data_dir):
