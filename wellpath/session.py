@@ -66,10 +66,14 @@ def work_dir(spark: SparkSession) -> str:
     recorded as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        # The setting names the cluster's folder; checkpoint() needs the
+        # context to know it too.
+        spark.sparkContext.setCheckpointDir(configured)
+        current = spark.sparkContext.getCheckpointDir()
+    if current or configured:
+        return (current or configured).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
