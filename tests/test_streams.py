@@ -44,16 +44,19 @@ def work():
     return tempfile.mkdtemp(prefix="stream-test-")
 
 
-def test_stream_activities_survives_restart(spark, small_dir, work):
+@pytest.mark.parametrize("horizon", [None, "1 hour"])
+def test_stream_activities_survives_restart(spark, small_dir, work, horizon):
     parts = _split_into_files(small_dir, "sport_activities_history", 4)
     source = os.path.join(work, "in")
     os.makedirs(source)
     staff = commute.clean_employees(read_table(spark, small_dir, "rh_info")).cache()
     sink, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _arrive(parts[:2], source)
-    streams.stream_activities(spark, source, staff, sink, ckpt, max_files_per_trigger=1)
+    streams.stream_activities(spark, source, staff, sink, ckpt, max_files_per_trigger=1,
+                              dedup_horizon=horizon)
     _arrive(parts[2:], source)
-    streams.stream_activities(spark, source, staff, sink, ckpt, max_files_per_trigger=1)
+    streams.stream_activities(spark, source, staff, sink, ckpt, max_files_per_trigger=1,
+                              dedup_horizon=horizon)
     got = spark.read.parquet(sink).drop("dbt_loaded_at")
     assert got.count() == got.select("id_activity").distinct().count()
     want = (act.enrich_activities(read_table(spark, small_dir, "sport_activities_history"),

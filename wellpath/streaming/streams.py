@@ -77,16 +77,28 @@ def compact_upserts(spark: SparkSession, sink: str, keys: list[str], snapshot: s
 
 def stream_activities(spark: SparkSession, source: str, employees: DataFrame, sink: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      dedup_horizon: str | None = None) -> StreamingQuery:
     """Enrich each arriving activity once and append it to a Parquet folder.
 
     Copies of an id arriving later are dropped by keyed deduplication; late
     activities (early start, high id) are kept. The employee side is a
     static table joined to each micro-batch.
+
+    By default every id seen stays in the deduplication state, which is
+    exact but grows with the table. ``dedup_horizon`` (e.g. "7 days") bounds
+    it: an id is forgotten once that much processing time has passed since
+    it arrived, so a copy arriving later than that would be appended again.
     """
     names = employees.select("id_salarie", "name_salarie", "bu_salarie")
     stream = read_stream(spark, source, "sport_activities_history", max_files_per_trigger)
-    enriched = (stream.dropDuplicates(["id_activity"])
+    if dedup_horizon:
+        arrived = (stream.withColumn("_arrived", F.current_timestamp())
+                   .withWatermark("_arrived", dedup_horizon))
+        stream = arrived.dropDuplicatesWithinWatermark(["id_activity"]).drop("_arrived")
+    else:
+        stream = stream.dropDuplicates(["id_activity"])
+    enriched = (stream
                 .join(names, "id_salarie", "left")
                 .withColumn("dbt_loaded_at", F.current_timestamp())
                 .select(*SILVER_ACTIVITY_COLUMNS))
