@@ -172,3 +172,16 @@ def test_csv_exports_read_like_workbooks(spark):
     assert got == [(12, "Ana", "Roux", "Ventes", 40001, "CDI", 25, "1 rue A, Paris",
                     "Marche/running", None)]
     assert rejected.count() == 1
+
+
+def test_command_line_runs_a_job_for_a_given_day(spark, tiny_dir):
+    import datetime as dt
+
+    from wellpath.__main__ import main
+    from wellpath.plans import jobs
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "feed")
+    assert main(["daily_feed", tiny_dir, out, "--as-of", "2026-02-10"]) == 0
+    want = jobs.daily_feed(spark, tiny_dir, as_of=dt.date(2026, 2, 10)).drop("dbt_loaded_at")
+    got = spark.read.parquet(out).drop("dbt_loaded_at")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert got.where("activity_date < DATE'2026-02-09'").isEmpty()

@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m wellpath annual_award /data/wellness /data/out/annual_award
+    python -m wellpath daily_feed /data/wellness /data/out/feed --as-of 2026-02-15
     python -m wellpath --list
 
 The job names are those of :mod:`wellpath.plans.jobs` plus ``daily_run``. The
@@ -10,6 +11,7 @@ session comes from ``spark-submit`` or, when run directly, is a local one.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -41,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="Parquet folder for the result")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master when run directly")
+    parser.add_argument("--as-of", default=None,
+                        help="reporting day YYYY-MM-DD, for jobs that depend on it")
     args = parser.parse_args(argv)
     found = available_jobs()
     if args.list:
@@ -52,8 +56,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and output are required")
     if args.job not in found:
         parser.error(f"unknown job {args.job}; see --list")
+    job = found[args.job]
+    kwargs = {}
+    if args.as_of:
+        if "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not depend on a reporting day")
+        kwargs["as_of"] = dt.date.fromisoformat(args.as_of)
     spark = build_session(args.master)
-    found[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    job(spark, args.data_dir, **kwargs).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -226,9 +226,9 @@ def annual_award(spark, data_dir):
     return awards.annual_award(silver_activities(spark, data_dir))
 
 
-def prorated_award(spark, data_dir):
+def prorated_award(spark, data_dir, as_of: dt.date = AS_OF):
     """Wellness days for the current year so far, threshold prorated."""
-    return awards.prorated_award(silver_activities(spark, data_dir), AS_OF)
+    return awards.prorated_award(silver_activities(spark, data_dir), as_of)
 
 
 def award_leaderboard(spark, data_dir):
@@ -237,9 +237,9 @@ def award_leaderboard(spark, data_dir):
     return awards.award_leaderboard(read_written(spark, table))
 
 
-def award_days_by_unit(spark, data_dir):
+def award_days_by_unit(spark, data_dir, as_of: dt.date = AS_OF):
     """Wellness days and awarded employees per unit, both years."""
-    return awards.award_days_by_unit_from_activities(silver_activities(spark, data_dir), AS_OF)
+    return awards.award_days_by_unit_from_activities(silver_activities(spark, data_dir), as_of)
 
 
 def activity_high_water_mark(spark, data_dir):
@@ -292,7 +292,7 @@ def refresh_annual_award(spark, data_dir):
 
 
 def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026, 1, 20),
-                           rescore: bool = False):
+                           rescore: bool = False, as_of: dt.date = AS_OF):
     """Two runs of the current-year award; untouched employees keep their old award."""
     silver_path = write_table(silver_activities(spark, data_dir),
                               new_location(spark, "silver_activities"))
@@ -300,30 +300,32 @@ def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026,
     before = silver.where(F.col("date_start") < ntz(first_as_of))
     run1 = read_written(spark, write_table(awards.prorated_award(before, first_as_of),
                                            new_location(spark, "prorated_award")))
-    nxt = awards.refresh_prorated_award(run1, silver, AS_OF, rescore=rescore)
+    nxt = awards.refresh_prorated_award(run1, silver, as_of, rescore=rescore)
     return read_written(spark, write_table(nxt, new_location(spark, "prorated_award")))
 
 
 # ---------------------------------------------------------------- feed and messages
 
-def daily_feed(spark, data_dir):
+def daily_feed(spark, data_dir, as_of: dt.date = AS_OF):
     """The notification feed: activities from yesterday on."""
-    return feed.daily_feed(silver_activities(spark, data_dir), AS_OF)
+    return feed.daily_feed(silver_activities(spark, data_dir), as_of)
 
 
-def refresh_daily_feed(spark, data_dir):
-    """Feed on 02-14 into an empty target, then the 02-15 batch replacing (employee, day)."""
+def refresh_daily_feed(spark, data_dir, as_of: dt.date = AS_OF):
+    """The day before's feed into an empty target, then today's batch replacing
+    each (employee, day) it holds."""
     silver = read_written(spark, write_table(silver_activities(spark, data_dir),
                                              new_location(spark, "silver_activities")))
-    run1 = read_written(spark, write_table(feed.daily_feed(silver, dt.date(2026, 2, 14)),
-                                           new_location(spark, "daily_feed")))
-    nxt = feed.refresh_daily_feed(run1, silver, AS_OF)
+    run1 = read_written(spark, write_table(
+        feed.daily_feed(silver, as_of - dt.timedelta(days=1)),
+        new_location(spark, "daily_feed")))
+    nxt = feed.refresh_daily_feed(run1, silver, as_of)
     return read_written(spark, write_table(nxt, new_location(spark, "daily_feed")))
 
 
-def render_messages(spark, data_dir):
+def render_messages(spark, data_dir, as_of: dt.date = AS_OF):
     """Yesterday's chat messages, byte for byte."""
-    return feed.render_messages(daily_feed(spark, data_dir), AS_OF)
+    return feed.render_messages(daily_feed(spark, data_dir, as_of), as_of)
 
 
 def message_outbox(spark, data_dir, as_of: dt.date = dt.date(2026, 2, 14)) -> DataFrame:
@@ -393,10 +395,10 @@ def accepted_value_failures(spark, data_dir):
     return quality.accepted_value_failures(raw(spark, data_dir, "rh_info"))
 
 
-def activity_range_failures(spark, data_dir):
+def activity_range_failures(spark, data_dir, as_of: dt.date = AS_OF):
     """Cleaned activities starting outside 2025-01-01 to today."""
     return quality.check_range(silver_activities(spark, data_dir), "date_start",
-                               dt.datetime(2025, 1, 1), "today", as_of=AS_OF) \
+                               dt.datetime(2025, 1, 1), "today", as_of=as_of) \
         .select("id_activity", "date_start")
 
 
@@ -459,9 +461,9 @@ def build_layers(spark, data_dir, as_of: dt.date = AS_OF, out_dir: str | None =
     return tables
 
 
-def quality_report(spark, data_dir):
+def quality_report(spark, data_dir, as_of: dt.date = AS_OF):
     """All 89 declared checks over the raw, cleaned and reporting tables."""
-    return quality.quality_report(build_layers(spark, data_dir), AS_OF)
+    return quality.quality_report(build_layers(spark, data_dir, as_of), as_of)
 
 
 def table_row_counts(spark, data_dir):
@@ -579,7 +581,7 @@ def stream_activities(spark, data_dir):
     return read_written(spark, sink)
 
 
-def stream_awards(spark, data_dir):
+def stream_awards(spark, data_dir, as_of: dt.date = AS_OF):
     """Stream activities into the cleaned folder, then keep award totals from it."""
     staff = materialized_employees(spark, data_dir)
     silver = new_location(spark, "silver_stream")
@@ -587,7 +589,7 @@ def stream_awards(spark, data_dir):
                               silver, new_location(spark, "silver_stream_checkpoint"))
     sink = new_location(spark, "award_stream")
     streams.stream_awards(spark, silver, sink, new_location(spark, "award_stream_checkpoint"),
-                          AS_OF)
+                          as_of)
     return streams.read_awards(spark, sink)
 
 
