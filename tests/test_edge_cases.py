@@ -168,3 +168,12 @@ def test_declared_sports_keep_lowercase_nan(spark):
     df = spark.createDataFrame([(1, 1, "NaN"), (2, 1, None), (3, 1, "nan"), (4, 2, "Judo")],
                                "id_duo long, id_salarie long, type_activity string")
     assert sorted(r.id_duo for r in act.declared_sports(df).collect()) == [3, 4]
+
+
+def test_label_text_with_escapes(spark):
+    # Made-up label texts: an escaped quote, an escaped backslash, a missing key.
+    texts = ['{datname="wellness_db"}', '{a="x",datname="we\\"ll"}', '{datname="a\\\\b"}',
+             '{xdatname="no"}', '']
+    df = spark.createDataFrame([(t,) for t in texts], "labels string")
+    got = [r[0] for r in df.select(series.label_value(F.col("labels"), "datname")).collect()]
+    assert got == ["wellness_db", 'we"ll', "a\\b", None, None]
