@@ -57,3 +57,23 @@ def test_shuffle_partitions_scale_with_data_and_cores():
     assert shuffle_partitions_for(10 ** 6, 8) == 16
     assert shuffle_partitions_for(10 * 1024 ** 4, 8000) == 40960
     assert shuffle_partitions_for(10 ** 18, 8000) == 100_000
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from wellpath.plans import jobs
+    names = ("daily_feed", "annual_award", "counter_rate", "parse_route_replies",
+             "activity_range_failures")
+
+    def run():
+        return {n: sorted(map(tuple, getattr(jobs, n)(spark, small_dir)
+                              .drop("dbt_loaded_at").collect())) for n in names}
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for n in names:
+        assert utc[n] == other[n], n

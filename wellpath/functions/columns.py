@@ -12,12 +12,16 @@ FLOOR_MARK = dt.datetime(1900, 1, 1)
 
 
 def ntz(value: dt.datetime | dt.date | str) -> Column:
-    """A timestamp-without-time-zone literal."""
+    """A timestamp-without-time-zone literal.
+
+    Built from its text, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_date(value: dt.date | dt.datetime | str) -> dt.date:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wellpath.functions.columns import epoch_micros
+
 # Shape of a distance-matrix reply body: rows[0].elements[0] holds the route.
 REPLY_SCHEMA = (
     "status string, rows array<struct<elements: array<struct<"
@@ -44,7 +46,8 @@ def parse_route_replies(replies: DataFrame) -> DataFrame:
                    .alias("r")))
     return latest.select(
         "address", "mode",
-        F.col("r.requested_at").cast("timestamp").alias("requested_at"),
+        # The wall-clock request time read as UTC, whatever the session zone.
+        F.timestamp_micros(epoch_micros(F.col("r.requested_at"))).alias("requested_at"),
         F.col("r.element_status").alias("element_status"),
         F.col("r.meters").cast("bigint").alias("meters"),
         F.col("r.seconds").cast("bigint").alias("seconds"),
