@@ -29,6 +29,10 @@ from wellpath.streaming import streams
 AS_OF = dt.date(2026, 2, 15)
 SAMPLES_ORIGIN = dt.datetime(2026, 2, 13)
 
+# Files per micro-batch of the streams: a first run over a large backlog is cut
+# into bounded batches (state commits, retries and sink files stay small).
+STREAM_FILES_PER_BATCH = 1000
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -577,7 +581,8 @@ def stream_activities(spark, data_dir):
     staff = materialized_employees(spark, data_dir)
     sink = new_location(spark, "silver_stream")
     streams.stream_activities(spark, stream_path(data_dir, "sport_activities_history"), staff,
-                              sink, new_location(spark, "silver_stream_checkpoint"))
+                              sink, new_location(spark, "silver_stream_checkpoint"),
+                              max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return read_written(spark, sink)
 
 
@@ -586,10 +591,11 @@ def stream_awards(spark, data_dir, as_of: dt.date = AS_OF):
     staff = materialized_employees(spark, data_dir)
     silver = new_location(spark, "silver_stream")
     streams.stream_activities(spark, stream_path(data_dir, "sport_activities_history"), staff,
-                              silver, new_location(spark, "silver_stream_checkpoint"))
+                              silver, new_location(spark, "silver_stream_checkpoint"),
+                              max_files_per_trigger=STREAM_FILES_PER_BATCH)
     sink = new_location(spark, "award_stream")
     streams.stream_awards(spark, silver, sink, new_location(spark, "award_stream_checkpoint"),
-                          as_of)
+                          as_of, max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return streams.read_awards(spark, sink)
 
 
@@ -597,7 +603,8 @@ def stream_event_counts(spark, data_dir):
     """Per-minute datagram counts and sums, kept by a stream."""
     sink = new_location(spark, "event_counts")
     streams.stream_event_counts(spark, stream_path(data_dir, "metric_events"), sink,
-                                new_location(spark, "event_counts_checkpoint"))
+                                new_location(spark, "event_counts_checkpoint"),
+                                max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return streams.read_event_counts(spark, sink)
 
 
@@ -605,5 +612,6 @@ def stream_metric_names(spark, data_dir):
     """Metric-name mapping kept by a stream into a folder sink."""
     sink = new_location(spark, "metric_names")
     streams.stream_metric_names(spark, stream_path(data_dir, "metric_events"), sink,
-                                new_location(spark, "metric_names_checkpoint"))
+                                new_location(spark, "metric_names_checkpoint"),
+                                max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return read_written(spark, sink)
