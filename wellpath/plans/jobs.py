@@ -33,6 +33,9 @@ SAMPLES_ORIGIN = dt.datetime(2026, 2, 13)
 # into bounded batches (state commits, retries and sink files stay small).
 STREAM_FILES_PER_BATCH = 1000
 
+# Written tables sorted within files so that date filters skip row groups.
+SORTED_TABLES = {"silver_sport_activities_history": ["date_start"]}
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -285,7 +288,7 @@ def refresh_silver_activities(spark, data_dir, late: str = "drop"):
 def refresh_annual_award(spark, data_dir):
     """Two runs of the 2025 award table; run 2 recomputes only changed employees."""
     silver_path = write_table(silver_activities(spark, data_dir),
-                              new_location(spark, "silver_activities"))
+                              new_location(spark, "silver_activities"), sort_by=["date_start"])
     silver = read_written(spark, silver_path)
     cut = lower_median_id(silver)
     run1 = read_written(spark, write_table(
@@ -299,7 +302,7 @@ def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026,
                            rescore: bool = False, as_of: dt.date = AS_OF):
     """Two runs of the current-year award; untouched employees keep their old award."""
     silver_path = write_table(silver_activities(spark, data_dir),
-                              new_location(spark, "silver_activities"))
+                              new_location(spark, "silver_activities"), sort_by=["date_start"])
     silver = read_written(spark, silver_path)
     before = silver.where(F.col("date_start") < ntz(first_as_of))
     run1 = read_written(spark, write_table(awards.prorated_award(before, first_as_of),
@@ -319,7 +322,8 @@ def refresh_daily_feed(spark, data_dir, as_of: dt.date = AS_OF):
     """The day before's feed into an empty target, then today's batch replacing
     each (employee, day) it holds."""
     silver = read_written(spark, write_table(silver_activities(spark, data_dir),
-                                             new_location(spark, "silver_activities")))
+                                             new_location(spark, "silver_activities"),
+                                             sort_by=["date_start"]))
     run1 = read_written(spark, write_table(
         feed.daily_feed(silver, as_of - dt.timedelta(days=1)),
         new_location(spark, "daily_feed")))
@@ -441,7 +445,7 @@ def build_layers(spark, data_dir, as_of: dt.date = AS_OF, out_dir: str | None =
     tables["rh_info"] = hr
 
     def put(wave: dict[str, DataFrame]) -> None:
-        for name, path in write_tables(wave, out_dir).items():
+        for name, path in write_tables(wave, out_dir, sort_by=SORTED_TABLES).items():
             tables[name] = read_written(spark, path)
         if after_wave is not None:
             after_wave(list(wave), tables)

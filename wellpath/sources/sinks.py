@@ -10,12 +10,17 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> str:
     """Materialise a full result at ``path``, replacing what was there.
 
-    Never point this at a path the DataFrame reads from: write each
-    refreshed version to a new location instead.
+    ``sort_by`` sorts rows within each task before writing, so every Parquet
+    row group covers a narrow range of those columns and filters on them skip
+    most row groups when the table is read back. Never point this at a path
+    the DataFrame reads from: write each refreshed version to a new location.
     """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -24,14 +29,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str,
-                 max_parallel: int = 4) -> dict[str, str]:
+                 max_parallel: int = 4,
+                 sort_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write independent tables as concurrent Spark jobs; returns name -> path.
 
     Small tables leave most of a cluster idle when written one after the
     other; submitting them together lets the scheduler fill the slots.
+    ``sort_by`` gives per-table sort columns, as in :func:`write_table`.
     """
+    sort_by = sort_by or {}
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
-        futures = {name: pool.submit(write_table, df, f"{out_dir}/{name}")
+        futures = {name: pool.submit(write_table, df, f"{out_dir}/{name}", None,
+                                     sort_by.get(name))
                    for name, df in tables.items()}
         return {name: future.result() for name, future in futures.items()}
 
