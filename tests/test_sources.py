@@ -185,3 +185,22 @@ def test_command_line_runs_a_job_for_a_given_day(spark, tiny_dir):
     got = spark.read.parquet(out).drop("dbt_loaded_at")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.where("activity_date < DATE'2026-02-09'").isEmpty()
+
+
+def test_sorted_write_orders_rows_within_each_file(spark):
+    import glob
+    import random as rnd_module
+
+    import pyarrow.parquet as pq
+
+    from wellpath.sources.sinks import write_table
+    rnd = rnd_module.Random(3)
+    rows = [(i, rnd.randint(0, 10_000)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, k long").repartition(3)
+    path = write_table(df, os.path.join(tempfile.mkdtemp(prefix="sorted-"), "t"), sort_by=["k"])
+    files = glob.glob(os.path.join(path, "*.parquet"))
+    assert len(files) >= 2
+    for f in files:
+        keys = pq.read_table(f).column("k").to_pylist()
+        assert keys == sorted(keys)
+    assert spark.read.parquet(path).count() == 2000
