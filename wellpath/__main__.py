@@ -37,6 +37,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="wellpath", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder of the raw tables")
