@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellpath.llm.components import stored
 from wellpath.llm.decontamination import leaked_items
 from wellpath.llm.jaccard_join import jaccard_components
 from wellpath.llm.packing import pack
-from wellpath.llm.quality_classifier import quality_scores
+from wellpath.llm.quality_classifier import held_out, quality_scores
 from wellpath.llm.secret_scan import redact_documents
 from wellpath.session import new_location
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; all labels teach it."""
+    """Drop documents that the quality classifier rejects; two thirds of the labels teach it."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    good = quality_scores(docs, labels, F.lit(True)).where("predicted = 1").select("doc_id")
+    good = quality_scores(docs, labels, ~held_out()).where("predicted = 1").select("doc_id")
     return docs.join(good, "doc_id", "left_semi")
 
 
