@@ -28,7 +28,7 @@ CASES = [
     ("daily_feed", jobs.daily_feed, feed.DAILY_FEED_SQL, LOADED),
     ("refresh_daily_feed", jobs.refresh_daily_feed, feed.REFRESH_DAILY_FEED_SQL, LOADED),
     ("render_messages", jobs.render_messages, feed.RENDER_MESSAGES_SQL, ()),
-    ("deliver_messages", jobs.deliver_messages, feed.DELIVER_MESSAGES_SQL, ()),
+    ("message_outbox", jobs.message_outbox, feed.DELIVER_MESSAGES_SQL, ()),
     ("delivery_report", jobs.delivery_report, feed.DELIVERY_REPORT_SQL, ()),
     ("delivery_latency", jobs.delivery_latency, feed.DELIVERY_LATENCY_SQL, ()),
     ("weekly_activity_trend", jobs.weekly_activity_trend, act.WEEKLY_ACTIVITY_TREND_SQL, ()),

@@ -23,7 +23,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapI
 UNPARTITIONED_WINDOW_ALLOWED = {"award_leaderboard"}
 
 JOBS = {name: getattr(jobs, name) for name in (
-    "daily_feed", "render_messages", "deliver_messages", "delivery_report", "mobility_bonus",
+    "daily_feed", "render_messages", "message_outbox", "delivery_report", "mobility_bonus",
     "incorrect_commutes", "potential_mobility_bonus", "bonus_cost_by_unit", "commute_mode_share",
     "sport_participation", "activity_summary", "annual_award", "prorated_award",
     "award_leaderboard", "award_days_by_unit", "monthly_activity_by_unit", "parse_route_replies",

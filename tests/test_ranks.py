@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-import pytest
-
 from wellpath.operators.ranks import nearest_rank
 
 
@@ -15,8 +13,7 @@ def brute(values, q):
     return values[math.ceil(q * len(values) - 1e-12) - 1]
 
 
-@pytest.mark.parametrize("accuracy", [10, 1000, 100_000])
-def test_nearest_rank_matches_sorting(spark, accuracy):
+def test_nearest_rank_matches_sorting(spark):
     rnd = random.Random(7)
     rows = []
     for g in range(6):
@@ -27,7 +24,7 @@ def test_nearest_rank_matches_sorting(spark, accuracy):
             rows.append((g, v))
     df = spark.createDataFrame(rows, "g int, v double")
     qs = {"p0": "0", "p10": "0.1", "p50": "0.5", "p90": "0.9", "p100": "1"}
-    got = {r.g: r for r in nearest_rank(df, ["g"], "v", qs, accuracy).collect()}
+    got = {r.g: r for r in nearest_rank(df, ["g"], "v", qs).collect()}
     for g in range(6):
         values = [v for gg, v in rows if gg == g]
         assert got[g].n == len(values)
@@ -40,3 +37,11 @@ def test_single_group_lower_median(spark):
     df = spark.createDataFrame([(i,) for i in [5, 1, 9, 7, 3, 3]], "v long")
     out = nearest_rank(df, [], "v", {"m": "0.5"}).collect()
     assert out[0].m == 3 and out[0].n == 6
+
+
+def test_heavy_ties_and_no_rows(spark):
+    ties = spark.range(20_000).selectExpr("CAST(IF(id % 2 = 0, 7, id) AS bigint) AS v")
+    values = sorted(7 if i % 2 == 0 else i for i in range(20_000))
+    out = nearest_rank(ties, [], "v", {"m": "0.5", "h": "0.9"}).first()
+    assert (out.n, out.m, out.h) == (20_000, brute(values, 0.5), brute(values, 0.9))
+    assert nearest_rank(ties.limit(0), [], "v", {"m": "0.5"}).isEmpty()

@@ -31,9 +31,9 @@ def enrich_activities(activities: DataFrame, employees: DataFrame,
     """Every activity with the employee's display name and business unit.
 
     A left join keeps activities of unknown employees with NULL name and
-    unit. The employee side is one row per employee; adaptive execution
-    broadcasts it when its measured size is small and otherwise splits the
-    hot employees of the activity side across tasks.
+    unit. Give employees as a written table: adaptive execution can then
+    broadcast them if they are small, or else split an employee with very many
+    activities across tasks.
     """
     names = employees.select("id_salarie", "name_salarie", "bu_salarie")
     return (activities.join(names, "id_salarie", "left")
@@ -53,18 +53,33 @@ def filter_period(df: DataFrame, column: str, start: dt.datetime | None = None,
 
 
 def summarize(activities: DataFrame, count_name: str = "activities",
-              sports_name: str = "sports", latest_name: str = "latest_start") -> DataFrame:
-    """Per (employee, name, unit): rows, distinct sports and the latest start."""
-    return activities.groupBy(*GROUP_KEYS).agg(
+              sports_name: str = "sports", latest_name: str = "latest_start",
+              employees: DataFrame | None = None) -> DataFrame:
+    """Per (employee, name, unit): rows, distinct sports and the latest start.
+
+    With ``employees``, ``activities`` are raw ones: they are counted per
+    employee inside each task first, and only the counts are joined with names
+    and units. An employee listed several times counts as often, as after a join
+    of the activities themselves.
+    """
+    keys = GROUP_KEYS if employees is None else ["id_salarie"]
+    counts = activities.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
         F.count_distinct("type_activity").alias(sports_name),
         F.max("date_start").alias(latest_name),
     )
+    if employees is None:
+        return counts
+    names = employees.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_listed"))
+    listed = F.coalesce("_listed", F.lit(1))
+    return (counts.join(names, "id_salarie", "left")
+            .withColumn(count_name, F.col(count_name) * listed)
+            .select(*GROUP_KEYS, count_name, sports_name, latest_name))
 
 
-def activity_summary(activities: DataFrame) -> DataFrame:
+def activity_summary(activities: DataFrame, employees: DataFrame | None = None) -> DataFrame:
     """Activity count, distinct sports and latest start over all activities."""
-    return summarize(activities)
+    return summarize(activities, employees=employees)
 
 
 def monthly_activity_by_unit(activities: DataFrame) -> DataFrame:

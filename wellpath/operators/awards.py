@@ -37,11 +37,15 @@ def year_bounds(year: int, full_last_day: bool = False) -> tuple[dt.datetime, dt
 
 
 def annual_award(activities: DataFrame, year: int = 2025, full_last_day: bool = False,
-                 count_name: str = "nombre_activites_2025") -> DataFrame:
-    """Employees with more than 3 activities in the year; 5 days above 14."""
+                 count_name: str = "nombre_activites_2025",
+                 employees: DataFrame | None = None) -> DataFrame:
+    """Employees with more than 3 activities in the year; 5 days above 14.
+
+    Takes cleaned activities, or raw ones together with the employee table.
+    """
     start, end = year_bounds(year, full_last_day)
     summary = summarize(filter_period(activities, "date_start", start, end),
-                        count_name, "nombre_types_activites", "derniere_activite")
+                        count_name, "nombre_types_activites", "derniere_activite", employees)
     return (summary.where(F.col(count_name) > ANNUAL_MIN_ACTIVITIES)
             .withColumn("journee_bien_etre",
                         F.when(F.col(count_name) > ANNUAL_AWARD_ABOVE, F.lit(AWARD_DAYS))
@@ -58,16 +62,18 @@ def prorated_flag(count: F.Column, as_of: dt.date, year: int) -> F.Column:
 
 
 def prorated_award(activities: DataFrame, as_of: dt.date, year: int | None = None,
-                   run_ts: dt.datetime | None = None) -> DataFrame:
+                   run_ts: dt.datetime | None = None,
+                   employees: DataFrame | None = None) -> DataFrame:
     """Current-year award with a threshold prorated to the days elapsed.
 
-    Counts every activity from 1 January on, with no upper bound.
+    Counts every activity from 1 January on, with no upper bound. Takes cleaned
+    activities, or raw ones together with the employee table.
     """
     as_of = as_date(as_of)
     year = year or as_of.year
     summary = summarize(filter_period(activities, "date_start", dt.datetime(year, 1, 1)),
                         "nombre_activites_this_year", "nombre_types_activites",
-                        "derniere_activite")
+                        "derniere_activite", employees)
     return (summary
             .withColumn("journee_bien_etre",
                         prorated_flag(F.col("nombre_activites_this_year"), as_of, year))

@@ -1,12 +1,8 @@
 """Exact order statistics without gathering a whole group in one task.
 
-The k-th smallest value of a group is found in two passes. An approximate
-quantile sketch (mergeable, map-side combined) brackets the wanted rank
-between two values; the exact answer is then the (k - below)-th value of the
-few observations inside the bracket, where ``below`` counts the values under
-it. Only the bracket is gathered, about 4/accuracy of the group. The
-sketch's rank error bound keeps the wanted rank inside the bracket; a group
-whose bracket missed anyway is redone with an open bracket.
+Equal values are counted together, and the counts are sorted across tasks by
+group and value. Sums per task say how many observations come before each task,
+so every task finds the wanted ranks in its own stretch.
 """
 
 from __future__ import annotations
@@ -15,10 +11,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from wellpath.session import work_dir
-
-DEFAULT_ACCURACY = 100_000
+from wellpath.session import new_location
 
 
 def nearest_rank_index(n: F.Column, q: str | float) -> F.Column:
@@ -33,75 +28,33 @@ def nearest_rank_index(n: F.Column, q: str | float) -> F.Column:
     return F.greatest(rank, F.lit(1)).cast("bigint")
 
 
-def _bracket_pass(obs: DataFrame, keys: list[str], value: str, targets: DataFrame) -> DataFrame:
-    """One bracket pass: keys, n, name, k, below, band (sorted values in [lo, hi]).
-
-    A NULL bound leaves that side of the bracket open.
-    """
-    joined = obs.join(targets, keys)
-    v = F.col(value)
-    above_lo = F.col("lo").isNull() | (v >= F.col("lo"))
-    under_hi = F.col("hi").isNull() | (v <= F.col("hi"))
-    return (joined.groupBy(*keys, "n", "name", "k", "lo", "hi")
-            .agg(F.count_if(F.col("lo").isNotNull() & (v < F.col("lo"))).alias("below"),
-                 F.sort_array(F.collect_list(F.when(above_lo & under_hi, v))).alias("band")))
-
-
-def nearest_rank(obs: DataFrame, keys: list[str], value: str, quantiles: dict[str, str],
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def nearest_rank(obs: DataFrame, keys: list[str], value: str,
+                 quantiles: dict[str, str]) -> DataFrame:
     """Exact nearest-rank quantiles per group.
 
     For each group of ``keys`` and each ``name: q`` in ``quantiles`` returns
     the smallest observed value v with at least q x n observations <= v.
-    Output: keys, ``n`` and one column per quantile name. NULL values must be
-    filtered out beforehand.
-
-    The observations are read twice: once for the sketch and once for the
-    bracket. The bracket result (one row per group and quantile) is
-    checkpointed, and a retry pass runs only for groups whose bracket missed.
+    Output: keys, ``n`` and one column per quantile name; no rows without
+    observations. NULL values and keys must be filtered out beforehand.
     """
-    names = list(quantiles)
-    single = not keys
-    if single:
-        # One global group: a constant key, with the tiny target table broadcast.
+    group = keys or ["_g"]
+    if not keys:
         obs = obs.withColumn("_g", F.lit(0))
-        keys = ["_g"]
-    eps = 2.0 / accuracy
-    probes = []
-    for name in names:
-        q = float(quantiles[name])
-        probes += [max(q - eps, 0.0), min(q + eps, 1.0)]
-    stats = obs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, probes, accuracy).alias("_p"))
-    # One target row per group and quantile, with its bracket.
-    targets = stats.select(
-        *keys, "n",
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("name"),
-                     nearest_rank_index(F.col("n"), quantiles[name]).alias("k"),
-                     F.col("_p")[2 * i].alias("lo"),
-                     F.col("_p")[2 * i + 1].alias("hi"))
-            for i, name in enumerate(names)])).alias("t"),
-    ).select(*keys, "n", "t.*")
-    if single:
-        targets = F.broadcast(targets)
-    work_dir(obs.sparkSession)  # checkpoint() below needs the shared checkpoint folder
-    result = _bracket_pass(obs, keys, value, targets).checkpoint()
-    found = F.col("k") - F.col("below")
-    hit = (found >= 1) & (found <= F.size("band"))
-    values = result.where(hit).select(*keys, "n", "name",
-                                      F.element_at("band", found.cast("int")).alias("v"))
-    missed = result.where(~hit).select(*keys, "n", "name", "k",
-                                       F.lit(None).cast("double").alias("lo"),
-                                       F.lit(None).cast("double").alias("hi"))
-    if not missed.isEmpty():
-        # The sketch's rank error bound keeps the wanted rank inside the
-        # bracket, so this does not happen in practice; if it does, those
-        # groups are redone with an open bracket.
-        retry = _bracket_pass(obs, keys, value, missed).select(
-            *keys, "n", "name", F.element_at("band", F.col("k").cast("int")).alias("v"))
-        values = values.unionByName(retry)
-    out = values.groupBy(*keys).agg(F.max("n").alias("n"), *[
-        F.max(F.when(F.col("name") == name, F.col("v"))).alias(name) for name in names])
-    return out.drop("_g") if single else out
+    counts = (obs.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+              .repartitionByRange(*group, value).withColumn("_p", F.spark_partition_id()))
+    path = new_location(obs.sparkSession, "ranks")
+    counts.write.parquet(path)
+    counts = obs.sparkSession.read.parquet(path)
+    # One row per group and task: these windows stay small.
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (counts.groupBy(*group, "_p").agg(F.sum("_c").alias("_s"))
+             .select(*group, "_p", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_before"),
+                     F.sum("_s").over(whole).alias("n")))
+    stretch = Window.partitionBy(*group, "_p").orderBy(value)
+    ranked = (counts.join(parts, [*group, "_p"])
+              .withColumn("_upto", F.col("_before") + F.sum("_c").over(stretch)))
+    found = ranked.groupBy(*group).agg(F.max("n").alias("n"), *[
+        F.min(F.when(F.col("_upto") >= nearest_rank_index(F.col("n"), q), F.col(value))).alias(name)
+        for name, q in quantiles.items()])
+    return found if keys else found.drop("_g")

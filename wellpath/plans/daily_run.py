@@ -12,7 +12,7 @@
    a sender is given, deliver it and append the attempts to the sent log.
 
 Every output goes to a fresh folder under ``out_dir``. The result is a run
-summary: one row per written table with its row count and failed checks.
+summary: one row per written or checked table with its row count and failed checks.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from wellpath.sources import routes as route_ops
 from wellpath.sources import workbooks
 from wellpath.sources.delivery import deliver
 from wellpath.sources.workbook_files import read_workbook_files
-from wellpath.sources.sinks import load_if_empty, read_written, write_table
+from wellpath.sources.sinks import align_schema, load_if_empty, read_written, write_table
 
 
 def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
@@ -59,6 +59,9 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
 
     # 2. distances
     hr = jobs.raw(spark, data_dir, "rh_info")
+    if hr.isEmpty():
+        # A new installation starts from the employees of the workbooks.
+        hr = align_schema(read_written(spark, written["workbook_rh_info"]), hr.schema)
     replies = route_ops.parse_route_replies(jobs.raw(spark, data_dir, "route_replies"))
     refreshed = commute.redact_addresses(commute.backfill_distances(hr, replies))
     written["rh_info"] = write_table(refreshed, f"{out_dir}/rh_info")
@@ -79,6 +82,7 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
 
     raw_tables = {name: jobs.raw(spark, data_dir, name)
                   for name in ("sport_activities_history", "sport_enterprise")}
+    written |= {name: f"{data_dir}/{name}.parquet" for name in raw_tables}
     raw_tables["rh_info"] = hr
     check(list(raw_tables), raw_tables)
     tables = jobs.build_layers(spark, data_dir, as_of, f"{out_dir}/layers", hr=hr,
@@ -90,9 +94,7 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
 
     # 4. notification outbox
     silver = tables["silver_sport_activities_history"]
-    day_before = as_of - dt.timedelta(days=1)
-    msgs = feed.render_messages(feed.daily_feed(silver, day_before, with_activity_id=True),
-                                day_before)
+    msgs = feed.render_messages(feed.daily_feed(silver, as_of, with_activity_id=True), as_of)
     sent_log = (read_written(spark, sent_log_path) if sent_log_path
                 else jobs.raw(spark, data_dir, "sent_log"))
     written["outbox"] = write_table(feed.outbox(msgs, sent_log), f"{out_dir}/outbox")

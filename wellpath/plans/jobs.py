@@ -22,6 +22,7 @@ from wellpath.operators.ranks import nearest_rank
 from wellpath.session import new_location
 from wellpath.sources import routes as route_ops
 from wellpath.sources import workbooks
+from wellpath.sources.delivery import deliver
 from wellpath.sources.sinks import load_if_empty, read_written, write_table, write_tables
 from wellpath.sources.tables import RAW_TABLES, read_table, stream_path
 from wellpath.streaming import streams
@@ -33,6 +34,10 @@ SAMPLES_ORIGIN = dt.datetime(2026, 2, 13)
 # into bounded batches (state commits, retries and sink files stay small).
 STREAM_FILES_PER_BATCH = 1000
 
+# What the award tables are computed from.
+AWARD_INPUT = ["id_activity", "id_salarie", "name_salarie", "bu_salarie", "type_activity",
+               "date_start"]
+
 # Written tables sorted within files so that date filters skip row groups.
 SORTED_TABLES = {"silver_sport_activities_history": ["date_start"]}
 
@@ -56,16 +61,22 @@ def silver_activities(spark: SparkSession, data_dir: str,
     return act.enrich_activities(raw(spark, data_dir, "sport_activities_history"), staff)
 
 
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a fresh location and return it read back."""
+    return read_written(spark, write_table(df, new_location(spark, name),
+                                           sort_by=SORTED_TABLES.get(name)))
+
+
 def materialized_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned employees written once, for jobs that use them several times."""
-    path = write_table(employees(spark, data_dir), new_location(spark, "silver_rh_info"))
-    return read_written(spark, path)
+    return written(spark, employees(spark, data_dir), "silver_rh_info")
 
 
 def lower_median_id(df: DataFrame, column: str = "id_activity") -> int:
-    """Lower median of the distinct values of an id column, exactly."""
+    """Lower median of the distinct values of an id column, exactly; 0 without rows."""
     ids = df.select(column).distinct()
-    return nearest_rank(ids, [], column, {"median": "0.5"}).first()["median"]
+    row = nearest_rank(ids, [], column, {"median": "0.5"}).first()
+    return row["median"] if row else 0
 
 
 # ---------------------------------------------------------------- employees
@@ -98,27 +109,30 @@ def display_name_collisions(spark, data_dir):
 
 def clean_employees(spark, data_dir):
     """The cleaned employee table: validated commute, display name, load time."""
-    return employees(spark, data_dir)
+    return materialized_employees(spark, data_dir)
 
 
 def declared_sports(spark, data_dir):
     """Real sport declarations, without the `NaN` placeholder or NULL."""
-    return act.declared_sports(raw(spark, data_dir, "sport_enterprise"))
+    return written(spark, act.declared_sports(raw(spark, data_dir, "sport_enterprise")),
+                   "silver_sport_enterprise")
 
 
 def mobility_bonus(spark, data_dir):
     """Employees earning the 5% sustainable-mobility bonus."""
-    return commute.mobility_bonus(employees(spark, data_dir))
+    return written(spark, commute.mobility_bonus(employees(spark, data_dir)), "mobility_bonus")
 
 
 def incorrect_commutes(spark, data_dir):
     """Audit list of implausibly long walking or cycling commutes."""
-    return commute.incorrect_commutes(employees(spark, data_dir))
+    return written(spark, commute.incorrect_commutes(employees(spark, data_dir)),
+                   "incorrect_commutes")
 
 
 def potential_mobility_bonus(spark, data_dir):
     """Bonus cost if employees under 25 km switched to an active commute."""
-    return commute.potential_mobility_bonus(employees(spark, data_dir))
+    return written(spark, commute.potential_mobility_bonus(employees(spark, data_dir)),
+                   "potential_mobility_bonus")
 
 
 def bonus_cost_by_unit(spark, data_dir):
@@ -215,12 +229,15 @@ def load_sport_workbooks(spark, data_dir, target: str | None = None):
 
 def enrich_activities(spark, data_dir):
     """Every activity with the employee's display name and unit."""
-    return silver_activities(spark, data_dir)
+    staff = materialized_employees(spark, data_dir)
+    return written(spark, silver_activities(spark, data_dir, staff),
+                   "silver_sport_activities_history")
 
 
 def activity_summary(spark, data_dir):
     """Per employee: activities, distinct sports and latest start."""
-    return act.activity_summary(silver_activities(spark, data_dir))
+    return act.activity_summary(raw(spark, data_dir, "sport_activities_history"),
+                                employees(spark, data_dir))
 
 
 def monthly_activity_by_unit(spark, data_dir):
@@ -230,18 +247,21 @@ def monthly_activity_by_unit(spark, data_dir):
 
 def annual_award(spark, data_dir):
     """Wellness days earned for 2025."""
-    return awards.annual_award(silver_activities(spark, data_dir))
+    return written(spark, awards.annual_award(raw(spark, data_dir, "sport_activities_history"),
+                                              employees=employees(spark, data_dir)),
+                   "annual_award")
 
 
 def prorated_award(spark, data_dir, as_of: dt.date = AS_OF):
     """Wellness days for the current year so far, threshold prorated."""
-    return awards.prorated_award(silver_activities(spark, data_dir), as_of)
+    return written(spark, awards.prorated_award(raw(spark, data_dir, "sport_activities_history"),
+                                                as_of, employees=employees(spark, data_dir)),
+                   "prorated_award")
 
 
 def award_leaderboard(spark, data_dir):
     """The 2025 award table, written once, then ranked (it is read twice)."""
-    table = write_table(annual_award(spark, data_dir), new_location(spark, "annual_award"))
-    return awards.award_leaderboard(read_written(spark, table))
+    return awards.award_leaderboard(annual_award(spark, data_dir))
 
 
 def award_days_by_unit(spark, data_dir, as_of: dt.date = AS_OF):
@@ -287,9 +307,8 @@ def refresh_silver_activities(spark, data_dir, late: str = "drop"):
 
 def refresh_annual_award(spark, data_dir):
     """Two runs of the 2025 award table; run 2 recomputes only changed employees."""
-    silver_path = write_table(silver_activities(spark, data_dir),
-                              new_location(spark, "silver_activities"), sort_by=["date_start"])
-    silver = read_written(spark, silver_path)
+    silver = written(spark, silver_activities(spark, data_dir).select(*AWARD_INPUT),
+                     "silver_sport_activities_history")
     cut = lower_median_id(silver)
     run1 = read_written(spark, write_table(
         awards.annual_award(silver.where(F.col("id_activity") <= cut)),
@@ -301,9 +320,8 @@ def refresh_annual_award(spark, data_dir):
 def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026, 1, 20),
                            rescore: bool = False, as_of: dt.date = AS_OF):
     """Two runs of the current-year award; untouched employees keep their old award."""
-    silver_path = write_table(silver_activities(spark, data_dir),
-                              new_location(spark, "silver_activities"), sort_by=["date_start"])
-    silver = read_written(spark, silver_path)
+    silver = written(spark, silver_activities(spark, data_dir).select(*AWARD_INPUT),
+                     "silver_sport_activities_history")
     before = silver.where(F.col("date_start") < ntz(first_as_of))
     run1 = read_written(spark, write_table(awards.prorated_award(before, first_as_of),
                                            new_location(spark, "prorated_award")))
@@ -315,15 +333,15 @@ def refresh_prorated_award(spark, data_dir, first_as_of: dt.date = dt.date(2026,
 
 def daily_feed(spark, data_dir, as_of: dt.date = AS_OF):
     """The notification feed: activities from yesterday on."""
-    return feed.daily_feed(silver_activities(spark, data_dir), as_of)
+    return written(spark, feed.daily_feed(silver_activities(spark, data_dir), as_of), "daily_feed")
 
 
 def refresh_daily_feed(spark, data_dir, as_of: dt.date = AS_OF):
     """The day before's feed into an empty target, then today's batch replacing
     each (employee, day) it holds."""
-    silver = read_written(spark, write_table(silver_activities(spark, data_dir),
-                                             new_location(spark, "silver_activities"),
-                                             sort_by=["date_start"]))
+    recent = silver_activities(spark, data_dir).where(
+        F.col("date_start") >= ntz(as_of - dt.timedelta(days=2)))
+    silver = written(spark, recent, "silver_sport_activities_history")
     run1 = read_written(spark, write_table(
         feed.daily_feed(silver, as_of - dt.timedelta(days=1)),
         new_location(spark, "daily_feed")))
@@ -343,18 +361,16 @@ def message_outbox(spark, data_dir, as_of: dt.date = dt.date(2026, 2, 14)) -> Da
     return feed.outbox(msgs, raw(spark, data_dir, "sent_log"))
 
 
-def deliver_messages(spark, data_dir):
-    """The outbox of 2026-02-13; delivery itself is :func:`send_outbox`."""
-    return message_outbox(spark, data_dir)
-
-
 def send_outbox(spark, data_dir, sender, sent_log_path: str,
                 as_of: dt.date = dt.date(2026, 2, 14)) -> DataFrame:
-    """Deliver the outbox through ``sender``, appending attempts to ``sent_log_path``."""
-    from wellpath.sources.delivery import deliver
-    box = message_outbox(spark, data_dir, as_of)
-    box = read_written(spark, write_table(box, new_location(spark, "outbox")))
-    return deliver(box, sender, sent_log_path, new_location(spark, "attempts"))
+    """Deliver the outbox through ``sender`` and return it.
+
+    Every attempt is appended to the sent log at ``sent_log_path``; a refused
+    message then stops the run with an error.
+    """
+    box = written(spark, message_outbox(spark, data_dir, as_of), "outbox")
+    deliver(box, sender, sent_log_path, new_location(spark, "attempts"))
+    return box
 
 
 def delivery_report(spark, data_dir):
@@ -405,14 +421,14 @@ def accepted_value_failures(spark, data_dir):
 
 def activity_range_failures(spark, data_dir, as_of: dt.date = AS_OF):
     """Cleaned activities starting outside 2025-01-01 to today."""
-    return quality.check_range(silver_activities(spark, data_dir), "date_start",
+    return quality.check_range(raw(spark, data_dir, "sport_activities_history"), "date_start",
                                dt.datetime(2025, 1, 1), "today", as_of=as_of) \
         .select("id_activity", "date_start")
 
 
 def activity_expression_failures(spark, data_dir):
     """Cleaned activities that do not end after they start."""
-    return quality.check_expression(silver_activities(spark, data_dir),
+    return quality.check_expression(raw(spark, data_dir, "sport_activities_history"),
                                     "date_end > date_start") \
         .select("id_activity", "date_start", "date_end")
 
@@ -575,7 +591,8 @@ def failed_runs_last_hour(spark, data_dir):
 
 def status_distribution(spark, data_dir):
     """Share of successful versus failed task runs per endpoint."""
-    return series.status_distribution(raw(spark, data_dir, "metric_samples"))
+    return series.status_distribution(raw(spark, data_dir, "metric_samples"),
+                                      at=dt.datetime.combine(AS_OF, dt.time()))
 
 
 # ---------------------------------------------------------------- streams

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import urllib.error
 import urllib.request
 from collections.abc import Callable
 
@@ -40,6 +41,9 @@ def webhook_sender(url: str, timeout: float = 10.0) -> Callable[[str], int]:
                 return int(resp.status)
         except urllib.error.HTTPError as err:
             return int(err.code)
+        except OSError:
+            # No reply (a timeout, a broken connection): logged with status 0.
+            return 0
     return send
 
 

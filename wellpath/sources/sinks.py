@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -54,7 +54,10 @@ def table_is_empty(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` is missing or has no rows."""
     try:
         return spark.read.parquet(path).isEmpty()
-    except AnalysisException:
+    except AnalysisException as error:
+        # Any other error may hide rows, and the caller would overwrite them.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return True
 
 

@@ -77,28 +77,18 @@ def compact_upserts(spark: SparkSession, sink: str, keys: list[str], snapshot: s
 
 def stream_activities(spark: SparkSession, source: str, employees: DataFrame, sink: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True,
-                      dedup_horizon: str | None = None) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Enrich each arriving activity once and append it to a Parquet folder.
 
     Copies of an id arriving later are dropped by keyed deduplication; late
     activities (early start, high id) are kept. The employee side is a
     static table joined to each micro-batch.
 
-    By default every id seen stays in the deduplication state, which is
-    exact but grows with the table. ``dedup_horizon`` (e.g. "7 days") bounds
-    it: an id is forgotten once that much processing time has passed since
-    it arrived, so a copy arriving later than that would be appended again.
+    Every id seen stays in the deduplication state, which grows with the table.
     """
     names = employees.select("id_salarie", "name_salarie", "bu_salarie")
     stream = read_stream(spark, source, "sport_activities_history", max_files_per_trigger)
-    if dedup_horizon:
-        arrived = (stream.withColumn("_arrived", F.current_timestamp())
-                   .withWatermark("_arrived", dedup_horizon))
-        stream = arrived.dropDuplicatesWithinWatermark(["id_activity"]).drop("_arrived")
-    else:
-        stream = stream.dropDuplicates(["id_activity"])
-    enriched = (stream
+    enriched = (stream.dropDuplicates(["id_activity"])
                 .join(names, "id_salarie", "left")
                 .withColumn("dbt_loaded_at", F.current_timestamp())
                 .select(*SILVER_ACTIVITY_COLUMNS))
@@ -148,9 +138,10 @@ def stream_event_counts(spark: SparkSession, source: str, sink: str, checkpoint:
                         available_now: bool = True) -> StreamingQuery:
     """Per-minute datagram counts and value sums per host and name."""
     stream = read_stream(spark, source, "metric_events", max_files_per_trigger)
-    counts = (stream.groupBy("host", "name", F.date_trunc("minute", "ts").alias("minute"))
+    counts = (stream.groupBy("host", "name", F.window("ts", "1 minute").alias("minute"))
               .agg(F.count(F.lit(1)).alias("events"),
-                   F.sum(F.when(not_nan(F.col("value")), F.col("value"))).alias("value_sum")))
+                   F.sum(F.when(not_nan(F.col("value")), F.col("value"))).alias("value_sum"))
+              .withColumn("minute", F.col("minute.start")))
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_writer(sink))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
