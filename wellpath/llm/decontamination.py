@@ -95,21 +95,24 @@ def _passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return words, rows, offsets[rows] + order * (PASSAGE // 2)
 
 
-def _telling(table: np.ndarray, words: np.ndarray,
-             starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words with a row in the table, and their half passages."""
-    places = np.flatnonzero(table.any(axis=1)[words])
-    return places, np.searchsorted(starts, places, side="right") - 1
+class Telling(NamedTuple):
+    """The words of some half passages that have a row in a table."""
 
+    words: np.ndarray
+    passage: np.ndarray
 
-def _sums(table: np.ndarray, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The sum of the words' table rows in every half passage."""
-    total = np.zeros((len(starts), table.shape[1]), np.float32)
-    places, passage = _telling(table, words, starts)
-    if len(places):
-        some, first = np.unique(passage, return_index=True)
-        total[some] = np.add.reduceat(table[words[places]], first, axis=0)
-    return total
+    def sums(self, table: np.ndarray, passages: int) -> np.ndarray:
+        """The sum of the words' table rows in every half passage."""
+        total = np.zeros((passages, table.shape[1]), np.float32)
+        if len(self.words):
+            first = np.flatnonzero(np.append(True, self.passage[1:] != self.passage[:-1]))
+            total[self.passage[first]] = np.add.reduceat(table[self.words], first, axis=0)
+        return total
+
+
+def _telling(useful: np.ndarray, words: np.ndarray, starts: np.ndarray) -> Telling:
+    places = np.flatnonzero(useful[words])
+    return Telling(words[places], np.searchsorted(starts, places, side="right") - 1)
 
 
 def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -144,14 +147,14 @@ def _total(blocks: DataFrame, shape: tuple[int, int]) -> np.ndarray:
 def _sketch(words: DataFrame, table: np.ndarray) -> np.ndarray:
     """A'A x table / idf over all half passages A, for word weights in ``table``."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(table.shape, np.float32)
+        total, useful = np.zeros(table.shape, np.float32), table.any(axis=1)
         for _, numbers, _, starts in _halves(batches):
-            near = _sums(table, numbers, starts)
-            places, passage = _telling(table, numbers, starts)
-            if len(places):
-                order = np.argsort(numbers[places], kind="stable")
-                kinds, first = np.unique(numbers[places[order]], return_index=True)
-                total[kinds] += np.add.reduceat(near[passage[order]], first, axis=0)
+            some = _telling(useful, numbers, starts)
+            near = some.sums(table, len(starts))
+            if len(some.words):
+                order = np.argsort(some.words, kind="stable")
+                kinds, first = np.unique(some.words[order], return_index=True)
+                total[kinds] += np.add.reduceat(near[some.passage[order]], first, axis=0)
         rows = np.flatnonzero(total.any(axis=1))
         if len(rows):
             yield pa.RecordBatch.from_arrays(
@@ -238,10 +241,13 @@ def _search(words: DataFrame, items: Items, latent: np.ndarray) -> DataFrame:
         """Whether enough of the item's words lie around each start, in any order."""
         around = starts[:, None] + np.arange(-lengths[item], PASSAGE + lengths[item])
         near = numbers[np.clip(around, 0, len(numbers) - 1)]
-        present = np.zeros(len(starts), np.int64)
-        for word in items.words[item]:
-            present += (near == word).any(axis=1)
-        return present >= LEAST_SHARE * lengths[item]
+        # Number the item's words from 1 and mark those seen around each start.
+        own, times = np.unique(items.words[item], return_counts=True)
+        number = np.zeros(len(latent), np.int64)
+        number[own] = np.arange(1, len(own) + 1)
+        seen = np.zeros((len(starts), len(own) + 1), bool)
+        seen[np.arange(len(starts))[:, None], number[near]] = True
+        return seen[:, 1:] @ times >= LEAST_SHARE * lengths[item]
 
     def check(numbers: np.ndarray, item: int, start: int, first: int, last: int) -> float:
         """Share of the item's words found in order around a passage."""
@@ -253,8 +259,9 @@ def _search(words: DataFrame, items: Items, latent: np.ndarray) -> DataFrame:
         return common_subsequence(items.words[item], near) / max(reach, 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        useful = latent.any(axis=1)
         for part, numbers, rows, starts in _halves(batches):
-            halves = _sums(latent, numbers, starts)
+            halves = _telling(useful, numbers, starts).sums(latent, len(starts))
             pairs = halves.copy()
             same = np.flatnonzero(rows[1:] == rows[:-1])
             pairs[same] += halves[same + 1]
