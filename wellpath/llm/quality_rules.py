@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 BUCKETS = 16_384
 SMOOTHING = 1.0
 # Documents below this mean log-likelihood ratio read unlike the trusted ones.
-LEAST_RATIO = -0.25
+LEAST_RATIO = -0.08
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -122,7 +122,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, key: str = "doc_id",
     ``n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_repeat_words``, ``base_failed`` (under 20 words, or over 30% of them in
     repeated windows), ``kept`` and ``ratio``, the mean log-likelihood ratio. A
-    document is kept if it passes the base rules and its ratio is -0.25 or more.
+    document is kept if it passes the base rules and its ratio is -0.08 or more.
     A NULL text has no words. Without trusted documents all n-grams weigh the
     same and the base rules alone decide. Other columns are ignored.
     """
