@@ -88,8 +88,9 @@ def n_gram_weights(docs: DataFrame, trusted: DataFrame, key: str = "doc_id",
     ``trusted`` holds the keys of the trusted documents. Counts cover every
     document and are summed inside each task first; the result has a fixed size.
     """
+    # The trusted keys grow with the corpus, so they are never broadcast.
     mark = trusted.select(key).where(F.col(key).isNotNull()).distinct().withColumn(
-        "trusted", F.lit(1))
+        "trusted", F.lit(1)).hint("merge")
     hashes = F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word))
     grams = docs.select(key, text).join(mark, key, "left").select(
         F.coalesce("trusted", F.lit(0)).alias("trusted"),
