@@ -63,8 +63,9 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
 def collision_counts(df: DataFrame, keys: list[str], name: str = "collisions") -> DataFrame:
     """Every row with the number of rows sharing its key values.
 
-    The counts are a grouped count joined back on the key, so a very common
-    key is counted with partial aggregation and joined in skew-split tasks.
+    The counts are a grouped count joined back on the key: a very common key is
+    counted inside each task first. The join splits it only if ``df`` comes
+    straight from files.
     NULL keys count among themselves, as a grouping does.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

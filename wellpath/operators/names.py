@@ -8,9 +8,8 @@ candidate using the fewest surname characters, ties going to the lower level;
 full homonyms fall back to the bare first name, so display names are labels,
 never join keys.
 
-Collision counts are a grouped count joined back, not a window over the
-candidate: a very common first name then spreads over partial aggregation
-and skew-split join tasks instead of landing in one window partition.
+Employees are counted per candidate inside each task before anything is
+shuffled, so a very common first name doesn't land in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = 5
+from wellpath.session import new_location
+from wellpath.sources.sinks import read_written, write_table
 
 
 def _candidates(first: F.Column, last: F.Column) -> F.Column:
@@ -47,6 +47,9 @@ def name_candidates(employees: DataFrame) -> DataFrame:
         F.inline(_candidates(F.col("first_name_salarie"), F.col("last_name_salarie"))),
     )
     counts = exploded.groupBy("level", "candidate").agg(F.count(F.lit(1)).alias("collisions"))
+    # Read from a written table, so that the join can split a very common name.
+    spark = employees.sparkSession
+    counts = read_written(spark, write_table(counts, new_location(spark, "name-counts")))
     joined = exploded.join(counts, ["level", "candidate"], "left")
     return joined.select(
         "id_salarie", F.col("level").cast("int").alias("level"), "candidate",
@@ -56,17 +59,24 @@ def name_candidates(employees: DataFrame) -> DataFrame:
 
 def shortest_unique_name(employees: DataFrame) -> DataFrame:
     """One display name per employee, as described in the module docstring."""
-    cands = name_candidates(employees)
+    first, last = F.col("first_name_salarie"), F.col("last_name_salarie")
+    # A candidate that one employee has carries that employee's id, so nothing is
+    # joined on a name.
+    unique = (employees.select("id_salarie", F.inline(_candidates(first, last)))
+              .where(F.col("candidate").isNotNull())
+              .groupBy("level", "candidate")
+              .agg(F.count(F.lit(1)).alias("employees"), F.min("id_salarie").alias("id_salarie"),
+                   F.min("last_name_chars").alias("last_name_chars"))
+              .where(F.col("employees") == 1))
     # Rank: unique candidates first, then fewer surname characters, then lower level.
-    rank = F.struct(
-        F.when(F.col("collisions") == 1, 0).otherwise(1).alias("not_unique"),
-        F.when(F.col("collisions") == 1, F.col("last_name_chars")).otherwise(0).alias("chars"),
-        F.col("level"),
-        F.col("candidate"),
-    )
-    best = cands.groupBy("id_salarie").agg(F.min(rank).alias("best"))
-    # With no unique candidate, the winner is level 0: the first name.
-    return best.select("id_salarie", F.col("best.candidate").alias("name_salarie"))
+    ranked = unique.select("id_salarie", F.struct(
+        F.lit(0).alias("not_unique"), F.col("last_name_chars").alias("chars"),
+        F.col("level").cast("int").alias("level"), "candidate").alias("rank"))
+    bare = employees.select("id_salarie", F.struct(
+        F.lit(1).alias("not_unique"), F.lit(0).alias("chars"), F.lit(0).alias("level"),
+        first.alias("candidate")).alias("rank"))
+    return (ranked.unionByName(bare).groupBy("id_salarie").agg(F.min("rank").alias("best"))
+            .select("id_salarie", F.col("best.candidate").alias("name_salarie")))
 
 
 def display_name_collisions(names: DataFrame) -> DataFrame:
