@@ -118,7 +118,8 @@ def scan_history(versions: DataFrame, ledger: str, text: str = "text",
     ``versions`` has a row for each version of each file and any columns that
     name it. ``findings`` is an array of (start, rank, end, kind), sorted by start
     and then by the order of the rules; positions count code points. A NULL text
-    is empty and has none. Repeated rows stay repeated rows.
+    is empty and has none. Repeated rows stay repeated rows. A column that is
+    already called ``findings`` is replaced.
     """
     scan_unseen(versions, ledger, text, rules)
     ranks = F.create_map(*[x for k, rule in enumerate(rules)
@@ -133,7 +134,7 @@ def scan_history(versions: DataFrame, ledger: str, text: str = "text",
              .groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("found")))
                                   .alias("findings")))
     blob = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    kept = [c for c in versions.columns if c != text]
+    kept = [c for c in versions.columns if c not in (text, "findings")]
     paths = versions.select(F.struct(*kept).alias("version"), blob.alias("blob"))
     none = F.array().cast(found.schema["findings"].dataType)
     return (paths.join(found, "blob", "left")
@@ -161,14 +162,20 @@ def redact_documents(docs: DataFrame, ledger: str, key: str = "doc_id", text: st
                      length: str = "n_chars") -> DataFrame:
     """The documents with their secrets replaced; ``length`` follows the new text.
 
-    Keys must be unique and not NULL.
+    One row per input row with all its columns, also where keys repeat or are
+    NULL. A NULL text stays NULL.
     """
-    found = (scan_history(docs.select(key, text), ledger, text)
-             .where(F.size("findings") > 0))
-    clean = docs.join(found, key, "left").withColumn(
-        text, F.when(F.col("findings").isNotNull(), redact(F.col(text), F.col("findings")))
-        .otherwise(F.col(text)))
-    return clean.withColumn(length, F.length(text).cast("bigint")).select(*docs.columns)
+    # Findings depend on the content alone; the key spreads copies over tasks.
+    place = [F.coalesce(F.col(key), F.lit(0)).alias("key"),
+             F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("digest")]
+    found = (scan_history(docs.select(*place, F.col(text).alias("text")), ledger)
+             .where(F.size("findings") > 0).dropDuplicates(["key", "digest"]))
+    joined = (docs.select(F.struct(*docs.columns).alias("doc"), *place)
+              .join(found, ["key", "digest"], "left"))
+    whole = F.col("doc")[text]
+    clean = F.when(F.col("findings").isNotNull(), redact(whole, F.col("findings"))).otherwise(whole)
+    new = {text: clean, length: F.length(clean).cast("bigint")}
+    return joined.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def _count(kind: str) -> Column:
