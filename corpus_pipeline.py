@@ -14,21 +14,30 @@ from wellpath.session import new_location
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; two thirds of the labels teach it."""
+    """Drop documents that the quality classifier rejects; two thirds of the labels teach it.
+
+    Rows that share an id, or have none, stay if one of them is good.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    good = quality_scores(docs, labels, ~held_out()).where("predicted = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    good = quality_scores(docs, labels, ~held_out()).where("predicted = 1")
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["doc_id"]), "left_semi")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id and text one stays. Rows without an id all stay.
+    """
     groups = jaccard_components(docs)
     extra = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti")
+    kept = docs.join(extra, "doc_id", "left_anti")
+    again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    return kept.join(again, "doc_id", "left_anti").unionByName(
+        kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; rows without an id stay."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = leaked_items(docs, benchmark).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti")
