@@ -595,6 +595,12 @@ def status_distribution(spark, data_dir):
                                       at=dt.datetime.combine(AS_OF, dt.time()))
 
 
+def database_activity(spark, data_dir):
+    """Connections and transaction rates of every database, per five minutes."""
+    return series.database_activity(raw(spark, data_dir, "metric_samples"),
+                                    SAMPLES_ORIGIN + dt.timedelta(minutes=5))
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_activities(spark, data_dir):

@@ -25,6 +25,9 @@ RH_INFO = T.StructType([
     T.StructField("distance_to_office_km", T.DoubleType()),
 ])
 
+# One copy of the employee table per monthly load.
+HR_LOADS = T.StructType([T.StructField("load_date", T.DateType()), *RH_INFO.fields])
+
 SPORT_ENTERPRISE = T.StructType([
     T.StructField("id_duo", T.LongType()),
     T.StructField("id_salarie", T.LongType()),
