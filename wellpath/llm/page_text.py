@@ -1,19 +1,22 @@
 """Main text of web pages, found through the template that pages of a host share.
 
-Elements that occur equally often on every page of a host belong to its template.
-They are found as equivalence classes: each element's occurrences over all pages
-are folded into one fingerprint, and elements with equal fingerprints form a
-class. Classes nested in one another make up the template; the text between its
-elements fills slots. The slot that holds the article is kept, others are menus,
-notices and the like.
+Elements that occur equally often on every page of a host belong together. They
+are found as equivalence classes: each element's occurrences over all pages are
+folded into one fingerprint, and elements with equal fingerprints form a class.
+Classes nested in one another make up the template; the text between its elements
+fills slots. The slot whose text changes most from page to page holds the article;
+tags and class names only rank slots, and help on pages without the template.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ _MARKUP = re.compile(
     r"|<(script|style|noscript|template|textarea|select|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.I)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.I)
 
 # Elements inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s "
@@ -43,24 +46,31 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# A share of the text too small to be a part of the article, such as a date.
+SMALL = 0.01
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
+def opened_blocks(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
     """Text blocks of a page with the containers around them, outermost first.
 
+    The number before them tells how many of the innermost containers have no
+    earlier block.
+
     A container is named by its element and its class, id or role. Character
     references are decoded, white space inside a block is one blank, and empty
     blocks are left out. Tags that are never closed or never opened do no harm.
     """
     open_: list[str] = []
     words: list[str] = []
-    at = 0
+    at = known = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
+    def flush() -> Iterator[tuple[int, tuple[str, ...], str]]:
+        nonlocal known
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            yield tuple(open_), text
+            yield len(open_) - known, tuple(open_), text
+            known = len(open_)
 
     for match in _MARKUP.finditer(page):
         words.append(page[at:match.start()])
@@ -75,97 +85,190 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield from flush()
         if name in CONTAINERS:
             if not match[2]:
-                label = _NAMED.findall(match[4])
+                label = [value for _, value in sorted(_NAMED.findall(match[4].lower()))]
                 open_.append(" ".join([name, *label]))
             else:
                 last = next((k for k in range(len(open_) - 1, -1, -1)
                              if open_[k].split(" ", 1)[0] == name), None)
                 if last is not None:
                     del open_[last:]
+                    known = min(known, last)
     words.append(page[at:])
     yield from flush()
 
 
-def _outside(container: str) -> bool:
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
+    """Text blocks of a page with the containers around them."""
+    return ((path, text) for _, path, text in opened_blocks(page))
+
+
+@lru_cache(100_000)
+def _aside_name(container: str) -> bool:
     name, _, label = container.partition(" ")
-    return name in ASIDE or bool(label and ASIDE_NAMES.search(label))
+    return bool(label and ASIDE_NAMES.search(label))
+
+
+def _outside(path: tuple[str, ...]) -> bool:
+    return any(container.split(" ", 1)[0] in ASIDE for container in path)
+
+
+@lru_cache(100_000)
+def _element(container: str) -> str:
+    """The container's name in the template, the same on every page.
+
+    """
+    name, *labels = container.split()
+    label = " ".join(labels)
+    return f"{name} {label}{'!' * _aside_name(container)}"
+
 
+def _inner(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path below html and body, whose tags pages may leave out."""
+    return tuple(x for x in path if x.split(" ", 1)[0] not in ("html", "body"))
 
-def _slot(path: tuple[str, ...]) -> str:
-    return "\n".join(path)
+
+def _elements_of(path: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(map(_element, path))
 
 
 def main_blocks(page: str, slot: str | None) -> list[str]:
-    """The blocks inside the page's article, or else inside the template's slot.
+    """The blocks inside the template's slot.
 
-    Parts of the article that are menus, comments, notices and the like stay out.
-    A page with neither keeps every block that isn't such a part.
+    Parts of it that are menus, comments, notices and the like stay out. A page
+    without the slot gives its article or main element, or else every block that
+    isn't such a part.
     """
-    found = [(path, text) for path, text in blocks(page)
-             if not any(_outside(container) for container in path)]
-    within = [text for path, text in found
-              if any(container.split(" ", 1)[0] in ARTICLE for container in path)]
-    if not within and slot is not None:
-        within = [text for path, text in found if _slot(path).startswith(slot)]
-    if within:
-        return within
-    return [text for path, text in found if path[-1:] != ("header",)]
+    found = [(_inner(path), text) for path, text in blocks(page) if not _outside(path)]
+    names = tuple(slot.split("\n")) if slot else ()
+    depth = len(names)
+    if names:
+        # A layout class may mark the slot's elements on some pages only.
+        plain = tuple(name.rstrip("!") for name in names)
+        for wanted, end in ((names, ""), (plain, "!")):
+            within = [text for path, text in found
+                      if tuple(x.rstrip(end) if end else x for x in _elements_of(path[:depth])) == wanted
+                      and not any(map(_aside_name, path[depth:]))]
+            if within:
+                return within
+    beside = [(path, text) for path, text in found if not any(map(_aside_name, path))]
+    for some in (beside, found):
+        within = [text for path, text in some
+                  if any(container.split(" ", 1)[0] in ARTICLE for container in path)]
+        within = within or [text for path, text in some if path != ("header",)]
+        if within:
+            return within
+    return []
 
 
 def _elements(pages: DataFrame) -> DataFrame:
-    """(host, element, print, pages, bytes): how each element occurs on a host's pages.
+    """How each element occurs on a host's pages, menus and the like left out.
 
-    An element is a container with all around it. ``print`` folds its number of
-    occurrences on each page into 64 bits; ``bytes`` is the text directly in it.
+    An element is a container with all around it. ``print`` adds up a random
+    number per page times the element's occurrences there, modulo 2^64, so equal
+    prints mean equal occurrences on every page. ``bytes`` is the text directly in
+    it; ``low`` and ``high`` are the extreme checksums of a page's share of it.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
-            for host, number, page in zip(*(c.to_pylist() for c in batch.columns)):
-                seen: Counter[tuple[str, ...]] = Counter()
+            total: dict[tuple[str, tuple[str, ...]], list[int]] = {}
+            numbers = mix(batch["number"].to_numpy().view(np.uint64)).tolist()
+            for host, number, page in zip(batch["host"].to_pylist(), numbers, batch["html"].to_pylist()):
+                seen: Counter[tuple[str, ...]] = Counter({(): 1})
                 size: Counter[tuple[str, ...]] = Counter()
-                for path, text in blocks(page):
+                check: dict[tuple[str, ...], int] = defaultdict(int)
+                for opened, path, text in opened_blocks(page):
+                    end = next((k for k, x in enumerate(path) if x.split(" ", 1)[0] in ASIDE), len(path))
+                    opened, aside = opened - (len(path) - end), end < len(path)
+                    path = _elements_of(_inner(path[:end]))
+                    for depth in range(max(1, len(path) - opened + 1), len(path) + 1):
+                        seen[path[:depth]] += 1
+                    if aside:
+                        continue
                     size[path] += len(text)
-                    seen.update({path[:k + 1] for k in range(len(path))} - seen.keys())
-                    seen[path] += 1
-                marks = mix(np.array([number * 1000003 + min(n, 2) for n in seen.values()])
-                            .astype(np.int64).view(np.uint64)).view(np.int64).tolist()
-                for path, mark in zip(seen, marks):
-                    cell = total[host, _slot(path)]
-                    cell[0] ^= mark
+                    check[path] = zlib.crc32(text.encode("utf-8", "replace"), check[path])
+                for path, times in seen.items():
+                    cell = total.setdefault((host, path), [0, 0, 0, 0, 2 ** 32, -1])
+                    cell[0] = (cell[0] + times * number) % 2 ** 64
                     cell[1] += 1
-                    cell[2] += size[path] * (not any(map(_outside, path)))
+                    cell[2] += times
+                    cell[3] += size[path]
+                    cell[4], cell[5] = min(cell[4], check[path]), max(cell[5], check[path])
             if total:
-                hosts, elements = zip(*total)
-                prints, pages_, sizes = zip(*total.values())
+                hosts, paths = zip(*total)
+                prints, *others = zip(*total.values())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hosts), pa.array(elements), pa.array(prints, pa.int64()),
-                     pa.array(pages_, pa.int64()), pa.array(sizes, pa.int64())],
-                    names=["host", "element", "print", "pages", "bytes"])
-
-    found = pages.select("host", F.xxhash64("id", "html").bitwiseAND(2 ** 40 - 1).alias("number"),
-                         "html").mapInArrow(
-        read, "host string, element string, print bigint, pages bigint, bytes bigint")
+                    [pa.array(hosts), pa.array(map("\n".join, paths)),
+                     pa.array(np.array(prints, np.uint64).view(np.int64)),
+                     *(pa.array(x, pa.int64()) for x in others)],
+                    names=["host", "element", "print", "pages", "times", "bytes", "low", "high"])
+
+    found = pages.select("host", F.xxhash64("id", "html").alias("number"), "html").mapInArrow(
+        read, "host string, element string, print bigint, pages bigint, times bigint, bytes bigint, "
+              "low bigint, high bigint")
+    whole = F.sum(F.col("print").cast("decimal(20,0)"))
     return found.groupBy("host", "element").agg(
-        F.bit_xor("print").alias("print"), F.sum("pages").alias("pages"),
-        F.sum("bytes").alias("bytes"))
+        F.pmod(whole, F.lit(str(2 ** 64)).cast("decimal(20,0)")).cast("string").alias("print"),
+        *[F.sum(c).alias(c) for c in ("pages", "times", "bytes")],
+        F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """(host, slot): the slot with the most text in each host's template.
+class Element(NamedTuple):
+    """An element of a host's pages, as in the table of elements."""
+
+    element: str
+    print: str
+    pages: int
+    times: int
+    bytes: int
+    low: int
+    high: int
+
+
+def article_slot(rows: list[Element]) -> str:
+    """The template's innermost slot around the text that changes from page to page.
 
-    A class is valid if it holds two elements or more, or one that every element
-    of another class lies in; an element of a valid class on most of the host's
-    pages belongs to the template.
+    From the whole page, the search goes on into the element with most of the
+    changing text, until the text lies directly in the slot or no element has
+    half of it. An element named like an aside is entered only if there is next
+    to nothing beside it. The result is empty for the whole page.
     """
-    elements = _elements(pages)
-    classes = elements.groupBy("host", "print", "pages").agg(
-        F.count("*").alias("members"),
-        F.max_by(F.struct("element", "bytes"), F.struct("bytes", "element")).alias("largest"),
-        F.min(F.length("element")).alias("outermost"))
-    return (classes.where((F.col("members") > 1) | (F.col("outermost") <= F.length("largest.element")))
-            .groupBy("host").agg(F.max_by("largest.element", F.struct("pages", "largest.bytes"))
-                                 .alias("slot")))
+    elements = {tuple(row.element.split("\n")) if row.element else (): row for row in rows}
+    own = {path: row.bytes * (row.pages == 1 or row.low != row.high) for path, row in elements.items()}
+    if not any(own.values()):
+        own = {path: row.bytes for path, row in elements.items()}
+    text: Counter[tuple[str, ...]] = Counter()
+    inside = defaultdict(list)
+    for path, size in own.items():
+        if path:
+            inside[path[:-1]].append(path)
+        for depth in range(len(path), -1, -1):
+            text[path[:depth]] += size
+            if depth and path[depth - 1].endswith("!"):
+                break
+    slot: tuple[str, ...] = ()
+    while not (slot and slot[-1].startswith("article ")):
+        # An article's heading may have an element of its own.
+        direct = own[slot] + sum(text[x] for x in inside[slot] if slot and x[-1].startswith("header "))
+        fit = [x for x in inside[slot] if (elements[x].times == elements[x].pages or x[-1].split(" ")[0] in ARTICLE)
+               and (text[slot] <= SMALL * text[x] if x[-1].endswith("!") else 2 * text[x] >= text[slot])]
+        best = max(fit, key=lambda x: (text[x], x), default=None)
+        if best is None or not text[best] or direct > SMALL * text[best]:
+            break
+        slot = best
+    return "\n".join(slot)
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """(host, slot): the slot of each host's template that holds the article."""
+    def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = [article_slot([Element(**row) for row in rows]) for rows in batch["rows"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(slots, pa.string())],
+                                             names=["host", "slot"])
+
+    return (_elements(pages).groupBy("host")
+            .agg(F.collect_list(F.struct(*Element._fields)).alias("rows"))
+            .mapInArrow(deduce, "host string, slot string"))
 
 
 def page_text(pages: DataFrame, key: str = "page_id", url: str = "url",
