@@ -116,9 +116,11 @@ def _outside(path: tuple[str, ...]) -> bool:
 def _element(container: str) -> str:
     """The container's name in the template, the same on every page.
 
+    It is the element and its first class (or else id or role) without a digit,
+    as numbers tell pages apart; a final "!" marks a name given to asides.
     """
     name, *labels = container.split()
-    label = " ".join(labels)
+    label = next((x for x in labels if not re.search(r"\d", x)), "")
     return f"{name} {label}{'!' * _aside_name(container)}"
 
 
@@ -224,6 +226,25 @@ class Element(NamedTuple):
     high: int
 
 
+def _template(elements: dict[tuple[str, ...], Element]) -> set[tuple[str, ...]]:
+    """The elements whose classes nest.
+
+    Between two classes that nest, all of one lies in the same element of the
+    other. Members that lie elsewhere than their class's outermost one only
+    happen to occur as often, and are left out.
+    """
+    around: dict[tuple[str, ...], tuple[str, ...] | None] = {}
+    place: dict[str, tuple[str, ...] | None] = {}
+    for path in sorted(elements, key=lambda path: (len(path), path)):
+        own = elements[path].print
+        outer = path[:-1] if path else None
+        while outer is not None and elements[outer].print == own:
+            outer = outer[:-1] if outer else None
+        around[path] = outer
+        place.setdefault(own, outer)
+    return {path for path, outer in around.items() if place[elements[path].print] == outer}
+
+
 def article_slot(rows: list[Element]) -> str:
     """The template's innermost slot around the text that changes from page to page.
 
@@ -233,6 +254,7 @@ def article_slot(rows: list[Element]) -> str:
     to nothing beside it. The result is empty for the whole page.
     """
     elements = {tuple(row.element.split("\n")) if row.element else (): row for row in rows}
+    template = _template(elements)
     own = {path: row.bytes * (row.pages == 1 or row.low != row.high) for path, row in elements.items()}
     if not any(own.values()):
         own = {path: row.bytes for path, row in elements.items()}
@@ -249,7 +271,8 @@ def article_slot(rows: list[Element]) -> str:
     while not (slot and slot[-1].startswith("article ")):
         # An article's heading may have an element of its own.
         direct = own[slot] + sum(text[x] for x in inside[slot] if slot and x[-1].startswith("header "))
-        fit = [x for x in inside[slot] if (elements[x].times == elements[x].pages or x[-1].split(" ")[0] in ARTICLE)
+        fit = [x for x in inside[slot] if x in template
+               and (elements[x].times == elements[x].pages or x[-1].split(" ")[0] in ARTICLE)
                and (text[slot] <= SMALL * text[x] if x[-1].endswith("!") else 2 * text[x] >= text[slot])]
         best = max(fit, key=lambda x: (text[x], x), default=None)
         if best is None or not text[best] or direct > SMALL * text[best]:
