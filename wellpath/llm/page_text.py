@@ -46,6 +46,8 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# These hold the article, whatever layout their class names describe.
+WHOLE = frozenset({"html", "body", "main", "article"})
 # A share of the text too small to be a part of the article, such as a date.
 SMALL = 0.01
 
@@ -105,7 +107,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 @lru_cache(100_000)
 def _aside_name(container: str) -> bool:
     name, _, label = container.partition(" ")
-    return bool(label and ASIDE_NAMES.search(label))
+    return name not in WHOLE and bool(label and ASIDE_NAMES.search(label))
 
 
 def _outside(path: tuple[str, ...]) -> bool:
