@@ -44,7 +44,14 @@ BASE_RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", 1, r"(?<![0-9a-f])[0-9a-f]{32,}"),
 )
-RULES = (*BASE_RULES, Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"))
+# A private key up to its END line. Where that is missing, the base64 lines after
+# the BEGIN line count, with a last one that may be short.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+               r"(?:[^-]*+(?:-{1,4}+[^-]++){0,50}+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+               r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+){0,2}+"
+               r"(?:(?:\s*+[A-Za-z0-9+/=\\]{16,}+){1,1000}+"
+               r"(?:[\x20\t\r]*+\n[\x20\t]*+[A-Za-z0-9+/]{1,15}+={0,2}+(?=\s*?(?:\n|\z)))?+)?+)")
+RULES = (*BASE_RULES, Rule("private_key", 2, PRIVATE_KEY))
 
 LEDGER_SCHEMA = "blob string, rule string, kind string, spans array<struct<start:bigint,end:bigint>>"
 REDACTED = "[REDACTED]"
