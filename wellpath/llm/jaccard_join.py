@@ -28,8 +28,11 @@ from pyspark.sql.window import Window
 from wellpath.llm.components import connected_components, stored
 from wellpath.llm.textblocks import mix, sorted_groups, text_blocks
 
-# Shingles of one part of a block; a task multiplies two parts.
+# Shingles and sets of one part of a block; a task multiplies two parts.
 PART_SHINGLES = 2_000_000
+PART_SETS = 4096
+# Rows of the product that a task holds at once.
+TILE_ROWS = 1024
 # A column with more rows is multiplied densely; a rarer one lists its pairs.
 SPARSE_ROWS = 8
 DENSE_COLUMNS = 1024
@@ -143,44 +146,49 @@ def _meeting(sets: DataFrame, percent: int) -> DataFrame:
     return rarest.join(hubs, "shingle").select("id", "hub").distinct()
 
 
-def overlaps(rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
-    """Overlap counts of all pairs of ``size`` sets, from their (row, column) cells."""
+def overlaps(rows: np.ndarray, columns: np.ndarray, size: int,
+             tile: int = TILE_ROWS) -> Iterator[tuple[int, np.ndarray]]:
+    """Overlap counts of all pairs of ``size`` sets, from their (row, column) cells.
+
+    Yields the first row of each tile and the tile's rows of the product.
+    """
     _, columns, counts = np.unique(columns, return_inverse=True, return_counts=True)
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    total = np.zeros((size, size), np.float32)
-    for count in range(2, SPARSE_ROWS + 1):
-        listed = rows[counts[columns] == count].reshape(-1, count)
-        for first in range(0, len(listed), 100_000):
-            some = listed[first:first + 100_000]
-            pairs = (some[:, :, None] * size + some[:, None, :]).ravel()
-            if size * size > 8 * len(pairs):
-                pairs, times = np.unique(pairs, return_counts=True)
-                total.ravel()[pairs] += times
-            else:
-                total += np.bincount(pairs, minlength=size * size).reshape(size, size)
+    listed = [rows[counts[columns] == count].reshape(-1, count) for count in range(2, SPARSE_ROWS + 1)]
     dense = np.cumsum(counts > SPARSE_ROWS) - 1
     keep = counts[columns] > SPARSE_ROWS
     rows, columns = rows[keep], dense[columns[keep]]
-    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, DENSE_COLUMNS):
-        a, b = np.searchsorted(columns, [first, first + DENSE_COLUMNS])
-        block = np.zeros((size, DENSE_COLUMNS), np.float32)
-        block[rows[a:b], columns[a:b] - first] = 1
-        total += block @ block.T
-    return total
-
-
-def _labels(linked: np.ndarray) -> np.ndarray:
-    """The smallest row that each row of a symmetric link matrix reaches."""
-    label = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        if label[start] >= 0:
-            continue
-        label[start], fresh = start, np.array([start])
-        while len(fresh):
-            fresh = np.flatnonzero(linked[fresh].any(axis=0) & (label < 0))
-            label[fresh] = start
-    return label
+    for top in range(0, size, tile):
+        height = min(tile, size - top)
+        total = np.zeros((height, size), np.float32)
+        for some in listed:
+            for first in range(0, len(some), 100_000):
+                part = some[first:first + 100_000]
+                column, place = np.nonzero((part >= top) & (part < top + height))
+                pairs = ((part[column, place] - top)[:, None] * size + part[column]).ravel()
+                if height * size > 8 * len(pairs):
+                    pairs, times = np.unique(pairs, return_counts=True)
+                    total.ravel()[pairs] += times
+                else:
+                    total += np.bincount(pairs, minlength=height * size).reshape(height, size)
+        for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, DENSE_COLUMNS):
+            a, b = np.searchsorted(columns, [first, first + DENSE_COLUMNS])
+            block = np.zeros((size, DENSE_COLUMNS), np.float32)
+            block[rows[a:b], columns[a:b] - first] = 1
+            total += block[top:top + height] @ block.T
+        yield top, total
+
+
+def _join(label: np.ndarray, top: int, linked: np.ndarray) -> None:
+    """Give rows from ``top`` on and all rows they link with their smallest label."""
+    for row, others in enumerate(linked, top):
+        met = np.append(label[others], label[row])
+        low = met.min()
+        if (met != low).any():
+            merged = np.zeros(len(label), bool)
+            merged[met] = True
+            label[merged[label]] = low
 
 
 def _multiply(parts: DataFrame, percent: int) -> DataFrame:
@@ -202,17 +210,20 @@ def _multiply(parts: DataFrame, percent: int) -> DataFrame:
                 part, weight = group["part"].to_numpy(), group["weight"].to_numpy()
                 shingles = group["shingles"].combine_chunks()
                 rows = np.repeat(np.arange(b - a), sizes)
-                total = overlaps(rows, shingles.flatten().to_numpy(), b - a)
-                union = sizes[:, None] + sizes[None, :] - total
-                linked = 100 * total.astype(np.float64) >= percent * union
-                np.fill_diagonal(linked, False)
-                if part.min() != part.max():
-                    linked &= part[:, None] != part[None, :]
-                has = linked.any(axis=1)
                 order = np.argsort(ids)
-                label = np.empty(len(ids), np.int64)
-                label[order] = ids[order][_labels(linked[np.ix_(order, order)])]
-                for column, values in zip(found, (ids, label, linked @ weight)):
+                label, links = np.argsort(order), np.zeros(b - a, np.int64)
+                has = np.zeros(b - a, bool)
+                crossing = part.min() != part.max()
+                for top, total in overlaps(rows, shingles.flatten().to_numpy(), b - a):
+                    here = slice(top, top + len(total))
+                    union = sizes[here, None] + sizes[None, :] - total
+                    linked = 100 * total.astype(np.float64) >= percent * union
+                    linked[np.arange(len(total)), np.arange(top, top + len(total))] = False
+                    if crossing:
+                        linked &= part[here, None] != part[None, :]
+                    has[here], links[here] = linked.any(axis=1), linked @ weight
+                    _join(label, top, linked)
+                for column, values in zip(found, (ids, ids[order][label], links)):
                     column.append(values[has])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c), pa.int64()) for c in found],
@@ -221,27 +232,31 @@ def _multiply(parts: DataFrame, percent: int) -> DataFrame:
     return parts.mapInArrow(multiply, "id bigint, hub bigint, links bigint")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """All links between different sets, as (id, hub, links)."""
-    blocks = connected_components(_meeting(sets, percent))
-    blocks = blocks.unionByName(
-        blocks.select(F.col("component").alias("node"), "component").distinct())
-    members = stored(sets.join(blocks.withColumnRenamed("node", "id"), "id"), "blocks")
-    # A block over the limit is cut into parts, and every two parts meet in a task.
-    sizes = (members.groupBy("component").agg(F.sum("n").alias("cells"))
-             .select("component", F.ceil(F.col("cells") / PART_SHINGLES).alias("parts")))
+def _tasks(members: DataFrame) -> DataFrame:
+    """The sets of each task: a block, or two parts of one that is over a limit."""
+    sizes = (members.groupBy("component").agg(F.sum("n").alias("cells"), F.count("*").alias("sets"))
+             .select("component", F.greatest(F.ceil(F.col("cells") / PART_SHINGLES),
+                                             F.ceil(F.col("sets") / PART_SETS)).alias("parts")))
     last = F.col("parts") - 1
     pairs = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(0).cast("bigint").alias("a"),
                                                          F.lit(0).cast("bigint").alias("b"))))
     pairs = pairs.otherwise(F.transform(F.sequence(F.lit(0).cast("bigint"), last), lambda other:
                             F.struct(F.least("part", other).alias("a"),
                                      F.greatest("part", other).alias("b"))))
-    parts = (members.join(sizes, "component")
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-             .withColumn("pair", F.explode(pairs))
-             .withColumn("task", F.xxhash64("component", "pair.a", "pair.b"))
-             .select("task", "part", "id", "n", "weight", "shingles")
-             .repartition("task").sortWithinPartitions("task"))
+    return (members.join(sizes, "component")
+            .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+            .withColumn("pair", F.explode(pairs))
+            .withColumn("task", F.xxhash64("component", "pair.a", "pair.b"))
+            .select("task", "part", "id", "n", "weight", "shingles"))
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """All links between different sets, as (id, hub, links)."""
+    blocks = connected_components(_meeting(sets, percent))
+    blocks = blocks.unionByName(
+        blocks.select(F.col("component").alias("node"), "component").distinct())
+    members = stored(sets.join(blocks.withColumnRenamed("node", "id"), "id"), "blocks")
+    parts = _tasks(members).repartition("task").sortWithinPartitions("task")
     return stored(_multiply(parts, percent), "links")
 
 
