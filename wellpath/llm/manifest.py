@@ -21,6 +21,8 @@ FAN_OUT = 16
 # Node rows are repeated for every so many leaves below them: all leaves pass the
 # upper nodes, and joining them on the node alone would bring them into one task.
 SEGMENT = 4096
+# Spark gathers a recursive query's rows in as many tasks as it started with.
+LEAVES_PER_TASK = 16_384
 # A node's number: its first leaf's position, its level in the bits above.
 LEVEL_BITS = 56
 
@@ -157,7 +159,7 @@ def audit(rows: DataFrame, received: dict[str, Column], key: str = "doc_id", tre
     nodes = runs.drop("run", "alone")
     _links(_families(nodes.limit(0), 1)).write.parquet(path)
     roots, level = _build(nodes, 1, path)
-    total = trees.count()
+    total, size = trees.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     tops = roots.select(F.lit(0).alias("tree"), F.lit(total).cast("bigint").alias("size"),
                         F.col("tree").alias("place"), "node", "digest", "first", "last",
                         F.col("digest").alias("subroot"))
@@ -168,7 +170,7 @@ def audit(rows: DataFrame, received: dict[str, Column], key: str = "doc_id", tre
         F.concat(_joined(F.slice("run.digest", F.lit(1), at)), leaf["claim"],
                  _joined(F.slice("run.digest", at + 2, F.lit(FAN_OUT)))), 256)))
     starts = runs.select("node", "first", F.expr(f"first div {SEGMENT}").alias("segment"),
-                         claims.alias("claims"))
+                         claims.alias("claims")).repartition(1 + size // LEAVES_PER_TASK, "first")
     with _unlimited_recursion(spark):
         climbed = stored(spark.sql(CLIMB_SQL, runs=starts, nodes=spark.read.parquet(path), root=root_node),
                          "climbed")
