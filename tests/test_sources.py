@@ -11,7 +11,7 @@ from wellpath.operators import commute
 from wellpath.operators.keys import append_with_identity, collision_counts, first_per_key
 from wellpath.sources import routes, workbooks
 from wellpath.sources.tables import read_table
-from wellpath.sources.workbook_files import column_index, read_workbook_files
+from wellpath.sources.workbook_files import column_index, read_workbook_files, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -63,9 +63,9 @@ def test_workbook_files_feed_the_loader(spark):
                 ["Boxe", "#N/A"]])
     write_xlsx(os.path.join(folder, "sport_b.xlsx"),
                [["ID salarié", "Commentaire", "Pratique d'un sport"], ["7", "ok", "Judo"]])
-    rows = read_workbook_files(spark, folder)
+    rows = sheet_rows(read_workbook_files(spark, folder))
     got = sorted((r.file_name, r.row_index, tuple(r.cells)) for r in rows.collect())
-    assert got[1] == ("sport_a.xlsx", 1, ("Tennis", "52000.0"))
+    assert got[1] == ("sport_a.xlsx", 1, ("Tennis", "52000"))
     assert got[2] == ("sport_a.xlsx", 2, (None, "12"))
     accepted, rejected = workbooks.load_sport_workbooks(rows)
     assert sorted(tuple(r) for r in accepted.collect()) == [
@@ -165,7 +165,7 @@ def test_csv_exports_read_like_workbooks(spark):
                  "Nombre de jours de CP,Adresse du domicile,Moyen de déplacement\n")
         fh.write('12.0,Ana,Roux,Ventes,40001,CDI,25,"1 rue A, Paris",Marche/running\n')
         fh.write("13,Lou,Li,Ventes,,CDD,22,,Transports en commun\n")
-    rows = read_workbook_files(spark, folder)
+    rows = sheet_rows(read_workbook_files(spark, folder))
     assert rows.count() == 3
     accepted, rejected = workbooks.load_hr_workbooks(rows)
     got = [tuple(r) for r in accepted.collect()]

@@ -28,7 +28,7 @@ from wellpath.session import new_location
 from wellpath.sources import routes as route_ops
 from wellpath.sources import workbooks
 from wellpath.sources.delivery import deliver
-from wellpath.sources.workbook_files import read_workbook_files
+from wellpath.sources.workbook_files import read_workbook_files, sheet_rows, unreadable_files
 from wellpath.sources.sinks import align_schema, load_if_empty, read_written, write_table
 
 
@@ -47,8 +47,13 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = jobs.AS_OF,
     written: dict[str, str] = {}
 
     # 1. ingest
-    rows = (read_workbook_files(spark, workbook_dir) if workbook_dir
-            else jobs.raw(spark, data_dir, "workbook_rows"))
+    if workbook_dir:
+        decoded = jobs.written(spark, read_workbook_files(spark, workbook_dir), "decoded_workbooks")
+        written["unreadable_workbooks"] = write_table(unreadable_files(decoded),
+                                                      f"{out_dir}/unreadable_workbooks")
+        rows = sheet_rows(decoded)
+    else:
+        rows = jobs.raw(spark, data_dir, "workbook_rows")
     hr_ok, hr_bad = workbooks.load_hr_workbooks(rows)
     sport_ok, sport_bad = workbooks.load_sport_workbooks(rows)
     for name, df in (("quarantine_rh_info", hr_bad), ("quarantine_sport_enterprise", sport_bad)):

@@ -50,6 +50,11 @@ WORKBOOK_ROWS = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
+WORKBOOK_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 ROUTE_REPLIES = T.StructType([
     T.StructField("address", T.StringType()),
     T.StructField("mode", T.StringType()),

@@ -1,40 +1,42 @@
 """Reading spreadsheet files into workbook cell rows.
 
-A folder of `.xlsx` workbooks or their `.csv` exports is read with Spark's
-binary file source; each file is decoded in one task into rows
+Each file, an `.xlsx` workbook or a `.csv` export, is decoded in one task into rows
 ``(file_name, row_index, cells)`` of its first sheet, the shape the workbook
-loaders take. Cells are the text the sheet stores (numbers as written, e.g.
-`123.0`); empty cells are NULL elements, so a cell's position is its column.
-Scale comes from many files decoded in parallel; no file passes through the
-driver.
-
-The decoder reads the Office Open XML parts directly (shared strings, the
-first sheet's cells) with the standard library, since no spreadsheet
-package is assumed on the cluster.
+loaders take. The sheet's XML is read element by element, twice: once for its width
+and to see that it is complete, once for its rows. So a task holds one file's bytes,
+its shared texts and a few thousand rows, whatever the file's length. A file that
+can't be read becomes one row with the reason and does not disturb the others.
+
+The decoder reads the Office Open XML parts with the standard library, since no
+spreadsheet package is assumed on the cluster.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-import os
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wellpath.sources.tables import WORKBOOK_ROWS
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_COLUMN = re.compile(r"[A-Z]+")
+# A character written by its code, as spreadsheets store what XML can't hold.
+_CODED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+DECODED_SCHEMA = "file_name string, row_index bigint, cells array<string>, problem string"
+ROWS_PER_BATCH = 4096
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, IndexError,
+              ValueError, NotImplementedError, RuntimeError, csv.Error)
 
 
 def column_index(letters: str) -> int:
@@ -45,80 +47,149 @@ def column_index(letters: str) -> int:
     return index - 1
 
 
-def _text(node) -> str:
-    """All text of a rich or plain string node, runs joined."""
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+def _text(node: ElementTree.Element) -> str:
+    """A plain or formatted text, its runs joined; reading aids (phonetics) left out."""
+    runs = [node, *node.iterfind(f"{_MAIN}r")]
+    text = "".join(t.text or "" for run in runs for t in run.iterfind(f"{_MAIN}t"))
+    return _CODED.sub(lambda code: chr(int(code[1], 16)), text)
+
+
+def number_text(stored: str) -> str:
+    """A stored number as plain decimal text: `52000.0` and `5.2E4` give `52000`."""
+    try:
+        number = Decimal(stored)
+    except InvalidOperation:
+        return stored
+    return format(number.normalize(), "f") if number else "0"
+
+
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of one kind in a part of the workbook, each freed after use."""
+    with book.open(part) as stream:
+        parents = []
+        for event, node in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag == tag:
+                yield node
+                parents[-1].remove(node)
 
 
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
-    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    sheet = workbook.find("m:sheets/m:sheet", _NS)
-    rel_id = sheet.get(f"{{{_NS['r']}}}id")
-    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("p:Relationship", _NS):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target")
-            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(
-                posixpath.join("xl", target))
-    raise ValueError("workbook without a first sheet")
-
-
-def decode_first_sheet(content: bytes) -> Iterator[tuple[int, list]]:
-    """(row_index, cells) of the first sheet of an `.xlsx` file, row 0 first."""
+    """The part that holds the first tab's cells."""
+    sheet = ElementTree.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}sheets/{_MAIN}sheet")
+    if sheet is None:
+        raise ValueError("no sheet")
+    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    target = {link.get("Id"): link.get("Target") for link in links}[sheet.get(_LINK)]
+    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+
+
+def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    """A cell's text; a formula gives its stored result, an error its code."""
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        node = cell.find(f"{_MAIN}is")
+        return None if node is None else _text(node) or None
+    stored = cell.findtext(f"{_MAIN}v")
+    if not stored:
+        return None
+    if kind == "s":
+        return shared[int(stored)] or None
+    if kind == "b":
+        return "TRUE" if stored == "1" else "FALSE"
+    return number_text(stored) if kind == "n" else stored
+
+
+def _lines(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """(row_index, {column: text}) of every line with a value."""
+    row = -1
+    for line in _elements(book, part, f"{_MAIN}row"):
+        row = int(line.get("r", row + 2)) - 1
+        values, column = {}, -1
+        for cell in line.iterfind(f"{_MAIN}c"):
+            letters = _COLUMN.match(cell.get("r", ""))
+            column = column_index(letters[0]) if letters else column + 1
+            value = _value(cell, shared)
+            if value is not None:
+                values[column] = value
+        if values:
+            yield row, values
+
+
+def decode_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """(row_index, cells) of the first sheet of an `.xlsx` file; the top line has index 0.
+
+    Lines without a value are left out. Every line reaches to the sheet's last column
+    with a value; blank cells and empty texts are None. Numbers are plain decimal
+    text. Raises one of ``UNREADABLE``, before the first row, if the workbook is not
+    complete.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        shared = []
+        part, shared = _first_sheet_path(book), []
         if "xl/sharedStrings.xml" in book.namelist():
-            root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str] = {}
-        row_number = int(row.get("r")) if row.get("r") else None
-        for position, cell in enumerate(row.findall("m:c", _NS)):
-            ref = _CELL_REF.match(cell.get("r") or "")
-            col = column_index(ref.group(1)) if ref else position
-            if row_number is None and ref:
-                row_number = int(ref.group(2))
-            kind = cell.get("t")
-            if kind == "inlineStr":
-                node = cell.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            else:
-                v = cell.find("m:v", _NS)
-                value = v.text if v is not None else None
-                if kind == "s" and value is not None:
-                    value = shared[int(value)]
-            if value is not None:
-                values[col] = value
-        if row_number is None:
-            continue
-        width = max(values) + 1 if values else 0
-        yield row_number - 1, [values.get(i) for i in range(width)]
+            shared = [_text(node) for node in _elements(book, "xl/sharedStrings.xml", f"{_MAIN}si")]
+        width = max((max(values) for _, values in _lines(book, part, shared)), default=-1) + 1
+        for row, values in _lines(book, part, shared):
+            yield row, [values.get(column) for column in range(width)]
 
 
 def decode_csv(content: bytes, delimiter: str = ",",
-               encoding: str = "utf-8-sig") -> Iterator[tuple[int, list]]:
+               encoding: str = "utf-8-sig") -> Iterator[tuple[int, list[str | None]]]:
     """(row_index, cells) of a CSV export; empty fields are blank (None) cells."""
-    reader = csv.reader(io.StringIO(content.decode(encoding)), delimiter=delimiter)
+    reader = csv.reader(io.StringIO(content.decode(encoding), newline=""), delimiter=delimiter)
     for row_index, row in enumerate(reader):
         yield row_index, [cell if cell != "" else None for cell in row]
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = os.path.basename(path)
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.string(), pa.int64(), pa.list_(pa.string()), pa.string()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                          names=["file_name", "row_index", "cells", "problem"])
+
+    for batch in batches:
+        for name, content in zip(batch.column(0), batch.column(1)):
+            name, rows = name.as_py(), []
             decode = decode_csv if name.lower().endswith(".csv") else decode_first_sheet
-            for row_index, cells in decode(bytes(content)):
-                out.append((name, row_index, cells))
-        yield pd.DataFrame(out, columns=["file_name", "row_index", "cells"])
+            try:
+                for row_index, cells in decode(content.as_py() or b""):
+                    rows.append((name, row_index, cells, None))
+                    if len(rows) == ROWS_PER_BATCH:
+                        yield batch_of(rows)
+                        rows = []
+            except UNREADABLE as error:
+                rows = [(name, None, None, f"{type(error).__name__}: {error}")]
+            if rows:
+                yield batch_of(rows)
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode files ``(file_name, content)``: their rows, and the problem of unreadable ones.
+
+    A readable file gives ``(file_name, row_index, cells)`` with a NULL ``problem``;
+    any other gives one row with nothing but its name and problem. Files are dealt
+    out first, since many small ones can share an input split.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (files.select("file_name", "content").repartition(tasks, "file_name")
+            .mapInArrow(_decode, DECODED_SCHEMA))
+
+
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    """The cell rows of the readable files."""
+    return decoded.where(F.col("problem").isNull()).drop("problem")
+
+
+def unreadable_files(decoded: DataFrame) -> DataFrame:
+    """The files set aside, with the reason."""
+    return decoded.where(F.col("problem").isNotNull()).select("file_name", "problem")
 
 
 def read_workbook_files(spark: SparkSession, path: str,
                         glob: str = "*.{xlsx,csv}") -> DataFrame:
-    """Cell rows of the first sheet of every workbook (or CSV export) under ``path``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .load(path).select("path", "content"))
-    return files.mapInPandas(_decode_batches, WORKBOOK_ROWS).select(
-        "file_name", F.col("row_index").cast(T.LongType()), "cells")
+    """Every workbook (or CSV export) in a folder, decoded as by :func:`decode_files`."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return decode_files(files.select(F.substring_index("path", "/", -1).alias("file_name"), "content"))
