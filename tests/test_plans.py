@@ -15,6 +15,7 @@ import re
 
 import pytest
 
+from wellpath.operators import quality
 from wellpath.plans import daily_run, jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow",
@@ -77,3 +78,10 @@ def test_leaderboard_window_runs_over_the_histogram(spark, tiny_dir):
 
 def test_daily_run_is_registered_as_a_job():
     assert callable(daily_run.daily_run)
+
+
+def test_quality_rules_scan_each_table_once(spark, tiny_dir):
+    tables = {name: jobs.raw(spark, tiny_dir, name) for name in quality.RAW_RULE_TABLES}
+    rules = [r for r in quality.RULES if r.table in tables]
+    plan = plan_text(quality.evaluate_rules(tables, rules, jobs.AS_OF))
+    assert plan.count("FileScan parquet") == len(tables)

@@ -47,14 +47,13 @@ def replace_by_key(previous: DataFrame, batch: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(batch.select(*previous.columns))
 
 
-def refresh_activities(previous: DataFrame, raw: DataFrame, employees: DataFrame,
-                       late: str = "drop", run_ts: dt.datetime | None = None) -> DataFrame:
-    """Next cleaned activity table from the raw table.
+def activity_batch(previous: DataFrame, raw: DataFrame, employees: DataFrame,
+                   late: str = "drop", run_ts: dt.datetime | None = None) -> DataFrame:
+    """The raw activities to load next into the cleaned table, enriched.
 
-    ``late="drop"`` loads the rows starting strictly after the table's
-    latest start, so a row arriving after a later-starting one is never
-    loaded; ``late="keep"`` loads every id not yet in the table. The batch is
-    enriched and replaces the table's rows by activity id, repeats kept.
+    ``late="drop"`` takes the rows starting strictly after the table's latest
+    start, so a row arriving after a later-starting one is never loaded;
+    ``late="keep"`` takes every id not yet in the table.
     """
     if late == "keep":
         fresh = raw.join(previous.select("id_activity"), "id_activity", "left_anti")
@@ -62,7 +61,13 @@ def refresh_activities(previous: DataFrame, raw: DataFrame, employees: DataFrame
         fresh = rows_after_mark(raw, mark_value(previous, "date_start"))
     else:
         raise ValueError("late is 'drop' or 'keep'")
-    batch = enrich_activities(fresh, employees, run_ts)
+    return enrich_activities(fresh, employees, run_ts)
+
+
+def refresh_activities(previous: DataFrame, raw: DataFrame, employees: DataFrame,
+                       late: str = "drop", run_ts: dt.datetime | None = None) -> DataFrame:
+    """Next cleaned activity table: the batch replaces rows by activity id, repeats kept."""
+    batch = activity_batch(previous, raw, employees, late, run_ts)
     return replace_by_key(previous, batch, ["id_activity"])
 
 

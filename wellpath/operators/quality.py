@@ -1,9 +1,8 @@
 """Declared data checks, constraint enforcement and the quality report.
 
 Checks return what fails; an empty result is a pass. NULL passes every check
-except not_null. The report evaluates every declared rule with one
-aggregation per table for the row-level checks plus one grouping per
-uniqueness check, then turns the counts into one row per rule.
+except not_null. The report scans each table once for all its declared rules
+and turns the counts into one row per rule.
 """
 
 from __future__ import annotations
@@ -166,82 +165,55 @@ def check_expression(df: DataFrame, predicate: str) -> DataFrame:
     return df.where(~F.coalesce(F.expr(predicate), F.lit(True)))
 
 
-def _row_failure_expr(rule: Rule, as_of: dt.date) -> F.Column:
-    """Failing-row count of a row-level rule, as one aggregate expression."""
+def _failure(rule: Rule, as_of: dt.date) -> F.Column:
+    """What a row adds to a rule's failures: a value to compare, or NULL if it can't fail.
+
+    Uniqueness is decided over all rows, so every key counts; rows that break a
+    row-level rule all add the same empty text.
+    """
     col = F.col(rule.column)
+    if rule.check == "unique":
+        return col.cast("string")
+    if rule.check == "accepted_values":
+        return F.when(~col.isin(*rule.values), col.cast("string"))
     if rule.check == "not_null":
-        return F.count_if(col.isNull())
-    if rule.check == "accepted_range":
-        return F.count_if(range_violation(col, rule.low, rule.high, rule.inclusive, as_of))
-    if rule.check == "expression":
-        return F.count_if(~F.coalesce(F.expr(rule.expression), F.lit(True)))
-    raise ValueError(rule.check)
-
-
-KEYED_CHECKS = ("unique", "accepted_values")
+        failed = col.isNull()
+    elif rule.check == "accepted_range":
+        failed = range_violation(col, rule.low, rule.high, rule.inclusive, as_of)
+    elif rule.check == "expression":
+        failed = ~F.coalesce(F.expr(rule.expression), F.lit(True))
+    else:
+        raise ValueError(rule.check)
+    return F.when(failed, F.lit(""))
 
 
 def evaluate_rules(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.date) -> DataFrame:
     """Failure count per rule: rows for row checks, distinct values for keyed checks.
 
-    Row checks (not_null, accepted_range, expression) of a table share one
-    global aggregation over it. Keyed checks (unique, accepted_values) of all
-    tables share one grouped aggregation: each table contributes
-    (rule, value) pairs (for accepted_values only the failing values), which
-    are counted per pair with map-side combining, then per rule.
+    Each table is scanned once for all its rules: a row gives one (rule, value) pair
+    for every key and every failure. The pairs of all tables are counted together,
+    inside each task first, and then per rule.
     """
     as_of = as_date(as_of)
-    order = {id(r): i for i, r in enumerate(rules)}
-    parts = []
-    by_table: dict[str, list[Rule]] = {}
-    for rule in rules:
-        by_table.setdefault(rule.table, []).append(rule)
-
-    def labelled(rule: Rule, failures: F.Column) -> F.Column:
-        return F.struct(F.lit(rule.table).alias("table_name"),
-                        F.lit(rule.column).alias("column_name"),
-                        F.lit(rule.check).alias("check_name"),
-                        failures.cast("bigint").alias("failures"),
-                        F.lit(order[id(rule)]).alias("_order"))
-
-    pairs = []
-    for table, table_rules in by_table.items():
-        df = tables[table]
-        row_rules = [r for r in table_rules if r.check not in KEYED_CHECKS]
-        if row_rules:
-            one = df.agg(*[_row_failure_expr(r, as_of).alias(f"r{i}")
-                           for i, r in enumerate(row_rules)])
-            parts.append(one.select(F.inline(F.array(*[
-                labelled(r, F.col(f"r{i}")) for i, r in enumerate(row_rules)]))))
-        for r in table_rules:
-            if r.check in KEYED_CHECKS:
-                col = F.col(r.column)
-                keep = col.isNotNull()
-                if r.check == "accepted_values":
-                    keep = keep & ~col.isin(*r.values)
-                pairs.append(df.where(keep).select(F.lit(order[id(r)]).alias("_order"),
-                                                   col.cast("string").alias("_value")))
-    keyed = [r for r in rules if r.check in KEYED_CHECKS]
-    if keyed:
-        values = pairs[0]
-        for p in pairs[1:]:
-            values = values.unionByName(p)
-        per_value = values.groupBy("_order", "_value").agg(F.count(F.lit(1)).alias("_n"))
-        per_rule = per_value.groupBy("_order").agg(
-            F.count(F.lit(1)).alias("_distinct"), F.count_if(F.col("_n") > 1).alias("_repeated"))
-        # Every keyed rule gets a row, with 0 when nothing failed.
-        catalogue = tables[keyed[0].table].sparkSession.createDataFrame(
-            [(order[id(r)], r.table, r.column, r.check) for r in keyed],
-            "_order int, table_name string, column_name string, check_name string")
-        parts.append(catalogue.join(F.broadcast(per_rule), "_order", "left").select(
-            "table_name", "column_name", "check_name",
-            F.coalesce(F.when(F.col("check_name") == "unique", F.col("_repeated"))
-                       .otherwise(F.col("_distinct")), F.lit(0)).cast("bigint").alias("failures"),
-            "_order"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = None
+    for table in dict.fromkeys(r.table for r in rules):
+        failures = F.array(*[F.struct(F.lit(k).alias("_order"), _failure(r, as_of).alias("_value"))
+                             for k, r in enumerate(rules) if r.table == table])
+        own = tables[table].select(F.inline(F.filter(failures, lambda f: f["_value"].isNotNull())))
+        pairs = own if pairs is None else pairs.unionByName(own)
+    counts = (pairs.groupBy("_order", "_value").agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("_order").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_values"),
+                                     F.count_if(F.col("_n") > 1).alias("_repeated")))
+    failures = (F.when(F.col("check_name") == "unique", F.col("_repeated"))
+                .when(F.col("check_name") == "accepted_values", F.col("_values"))
+                .otherwise(F.col("_rows")))
+    catalogue = pairs.sparkSession.createDataFrame(
+        [(k, r.table, r.column, r.check) for k, r in enumerate(rules)],
+        "_order int, table_name string, column_name string, check_name string")
+    # One row per rule at most.
+    return catalogue.join(F.broadcast(counts), "_order", "left").select(
+        "table_name", "column_name", "check_name",
+        F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"), "_order")
 
 
 def quality_report(tables: dict[str, DataFrame], as_of: dt.date, rules: list[Rule] | None = None,

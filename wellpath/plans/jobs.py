@@ -23,6 +23,7 @@ from wellpath.session import new_location
 from wellpath.sources import routes as route_ops
 from wellpath.sources import workbooks
 from wellpath.sources.delivery import deliver
+from wellpath.sources.monthly import MonthlyTables
 from wellpath.sources.sinks import load_if_empty, read_written, write_table, write_tables
 from wellpath.sources.tables import RAW_TABLES, read_table, stream_path
 from wellpath.streaming import streams
@@ -289,20 +290,25 @@ def late_arrivals(spark, data_dir):
 
 
 def refresh_silver_activities(spark, data_dir, late: str = "drop"):
-    """Two daily loads of the cleaned activity table, each to a new location.
+    """Two daily loads of the cleaned activity table.
 
     Run 1 loads the first half of the arrivals into an empty target. Run 2
     reads the target's high-water mark and loads later-starting rows
     (``late="keep"`` instead takes every id not yet loaded), replacing rows
-    by activity id.
+    by activity id. It writes only the months that change, to new folders.
     """
     activities = raw(spark, data_dir, "sport_activities_history")
     staff = materialized_employees(spark, data_dir)
     cut = lower_median_id(activities)
     first = act.enrich_activities(activities.where(F.col("id_activity") <= cut), staff)
-    run1 = read_written(spark, write_table(first, new_location(spark, "silver_activities")))
-    nxt = incremental.refresh_activities(run1, activities, staff, late)
-    return read_written(spark, write_table(nxt, new_location(spark, "silver_activities")))
+    name = "silver_sport_activities_history"
+    tables = MonthlyTables(spark, new_location(spark, "activities"))
+    tables.put(name, first, "date_start")
+    tables.commit("run 1")
+    batch = incremental.activity_batch(tables.read(name), activities, staff, late)
+    tables.replace(name, written(spark, batch, "activity_batch"), ["id_activity"], "date_start")
+    tables.commit("run 2")
+    return tables.read(name)
 
 
 def refresh_annual_award(spark, data_dir):
@@ -342,11 +348,13 @@ def refresh_daily_feed(spark, data_dir, as_of: dt.date = AS_OF):
     recent = silver_activities(spark, data_dir).where(
         F.col("date_start") >= ntz(as_of - dt.timedelta(days=2)))
     silver = written(spark, recent, "silver_sport_activities_history")
-    run1 = read_written(spark, write_table(
-        feed.daily_feed(silver, as_of - dt.timedelta(days=1)),
-        new_location(spark, "daily_feed")))
-    nxt = feed.refresh_daily_feed(run1, silver, as_of)
-    return read_written(spark, write_table(nxt, new_location(spark, "daily_feed")))
+    tables = MonthlyTables(spark, new_location(spark, "feed"))
+    tables.put("daily_feed", feed.daily_feed(silver, as_of - dt.timedelta(days=1)), "activity_date")
+    tables.commit("the day before")
+    batch = written(spark, feed.daily_feed(silver, as_of), "feed_batch")
+    tables.replace("daily_feed", batch, ["id_salarie", "activity_date"], "activity_date")
+    tables.commit("today")
+    return tables.read("daily_feed")
 
 
 def render_messages(spark, data_dir, as_of: dt.date = AS_OF):

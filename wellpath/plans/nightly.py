@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellpath.functions.columns import ntz
 from wellpath.operators import awards, feed, quality
 from wellpath.operators.activities import ENRICH_ACTIVITIES_SQL, enrich_activities
-from wellpath.operators.incremental import mark_value, rows_after_mark
+from wellpath.operators.incremental import activity_batch
 from wellpath.plans import jobs
 from wellpath.session import new_location
 from wellpath.sources.delivery import deliver
@@ -60,9 +60,8 @@ def nightly_run(tables: MonthlyTables, activities: DataFrame, staff: DataFrame,
     others keep their award. The outbox holds the previous day's unsent messages.
     """
     spark = tables.spark
-    mark = mark_value(tables.read(ACTIVITIES), "date_start")
-    fresh = rows_after_mark(activities, mark).where(F.col("date_start") < ntz(run_date))
-    batch = jobs.written(spark, enrich_activities(fresh, staff), "activity_batch")
+    seen = activities.where(F.col("date_start") < ntz(run_date))
+    batch = jobs.written(spark, activity_batch(tables.read(ACTIVITIES), seen, staff), "activity_batch")
     tables.replace(ACTIVITIES, batch, ["id_activity"], "date_start")
     _check(tables, [ACTIVITIES], run_date, strict)
 
