@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellpath.functions.columns import ntz
 from wellpath.operators import activities as act
 from wellpath.operators import awards, commute, feed, incremental, metrics, names, quality
-from wellpath.operators import series, synth
+from wellpath.operators import series, series_export, synth
 from wellpath.operators.ranks import nearest_rank
 from wellpath.session import new_location
 from wellpath.sources import routes as route_ops
@@ -520,6 +520,19 @@ def duration_quantiles(spark, data_dir):
     return metrics.duration_quantiles(map_metric_names(spark, data_dir))
 
 
+def export_metrics(spark, data_dir, first: dt.datetime = dt.datetime(2026, 2, 1, 1)):
+    """The exported series at every hour from ``first`` to the latest datagram, written.
+
+    Timers carry the median and 90th percentile of their last six hours.
+    """
+    events = raw(spark, data_dir, "metric_events")
+    latest = events.agg(F.max(series_export.hour_of(F.col("ts"), first))).first()[0]
+    hourly = written(spark, series_export.hourly_series(metrics.map_metric_names(events), first),
+                     "hourly_series")
+    return written(spark, series_export.exported_series(hourly, first, max(latest or 0, 0)),
+                   "exported_series")
+
+
 def approx_duration_quantiles(spark, data_dir):
     """Approximate median and p90 task durations, bounded rank error."""
     return metrics.approx_duration_quantiles(map_metric_names(spark, data_dir))
