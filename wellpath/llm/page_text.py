@@ -20,18 +20,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wellpath.llm.components import stored
 from wellpath.llm.textblocks import mix
 
-# A comment, an element whose content is no text, or a tag with its attributes.
+# A comment, an element whose content is no text, or a tag with its attributes. As in
+# browsers, a quote opens a value only after an equals sign, and a bare value ends at a blank.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
-_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.I)
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)|[^>])*+)>", re.S | re.I)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 # Elements inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s "
@@ -50,6 +52,9 @@ ASIDE_NAMES = re.compile(
 WHOLE = frozenset({"html", "body", "main", "article"})
 # A share of the text too small to be a part of the article, such as a date.
 SMALL = 0.01
+# A name on one page only, or on fewer than one in so many of a host's, belongs to those
+# pages and not to the template.
+RARE = 20
 
 
 def opened_blocks(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
@@ -87,7 +92,7 @@ def opened_blocks(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
         yield from flush()
         if name in CONTAINERS:
             if not match[2]:
-                label = [value for _, value in sorted(_NAMED.findall(match[4].lower()))]
+                label = ["".join(values) for _, *values in sorted(_NAMED.findall(match[4].lower()))]
                 open_.append(" ".join([name, *label]))
             else:
                 last = next((k for k in range(len(open_) - 1, -1, -1)
@@ -135,9 +140,17 @@ def _elements_of(path: tuple[str, ...]) -> tuple[str, ...]:
     return tuple(map(_element, path))
 
 
-def main_blocks(page: str, slot: str | None) -> list[str]:
+def _unnamed(element: str) -> str:
+    """The element without its name; the mark of asides stays."""
+    return element.split(" ", 1)[0] + (" !" if element.endswith("!") else " ")
+
+
+def main_blocks(page: str, slot: str | None, shared: frozenset[str] = frozenset()) -> list[str]:
     """The blocks inside the template's slot.
 
+    ``shared`` are the element names that the host's pages have in common; all
+    others count as unnamed.
+
     Parts of it that are menus, comments, notices and the like stay out. A page
     without the slot gives its article or main element, or else every block that
     isn't such a part.
@@ -145,12 +158,16 @@ def main_blocks(page: str, slot: str | None) -> list[str]:
     found = [(_inner(path), text) for path, text in blocks(page) if not _outside(path)]
     names = tuple(slot.split("\n")) if slot else ()
     depth = len(names)
+
+    def elements(path: tuple[str, ...]) -> list[str]:
+        return [x if x in shared else _unnamed(x) for x in _elements_of(path[:depth])]
+
     if names:
         # A layout class may mark the slot's elements on some pages only.
         plain = tuple(name.rstrip("!") for name in names)
         for wanted, end in ((names, ""), (plain, "!")):
             within = [text for path, text in found
-                      if tuple(x.rstrip(end) if end else x for x in _elements_of(path[:depth])) == wanted
+                      if tuple(x.rstrip(end) if end else x for x in elements(path)) == wanted
                       and not any(map(_aside_name, path[depth:]))]
             if within:
                 return within
@@ -283,17 +300,44 @@ def article_slot(rows: list[Element]) -> str:
     return "\n".join(slot)
 
 
+def _without_rare_names(elements: DataFrame) -> DataFrame:
+    """Elements whose names few of a host's pages have, put together as unnamed ones.
+
+    Adds ``shared``, the host's other names. A page has few of them, and each is on
+    a fixed share of the pages, so a host's elements don't grow with its pages.
+    """
+    elements = stored(elements, "page-elements")
+    last = F.element_at(F.split("element", "\n"), -1)
+    whole = F.max(F.when(F.col("element") == "", F.col("pages"))).over(Window.partitionBy("host"))
+    names = (elements.groupBy("host", F.when(F.col("element") == "", "").otherwise(last).alias("element"))
+             .agg(F.sum("pages").alias("pages")).withColumn("whole", whole)
+             .where(f"whole = 1 OR (pages > 1 AND pages * {RARE} > whole)")
+             .groupBy("host").agg(F.collect_list("element").alias("shared")))
+    path = F.transform(F.split("element", "\n"), lambda x: F.when(F.array_contains("shared", x), x).otherwise(
+        F.concat(F.substring_index(x, " ", 1), F.when(x.endswith("!"), " !").otherwise(" "))))
+    number = F.col("print").cast("decimal(20,0)")
+    return (elements.join(stored(names, "page-names"), "host")
+            .withColumn("element", F.when(F.col("element") == "", "").otherwise(F.array_join(path, "\n")))
+            .groupBy("host", "element").agg(
+                F.pmod(F.sum(number), F.lit(str(2 ** 64)).cast("decimal(20,0)")).cast("string").alias("print"),
+                *[F.sum(c).alias(c) for c in ("pages", "times", "bytes")],
+                F.min("low").alias("low"), F.max("high").alias("high"), F.first("shared").alias("shared")))
+
+
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, slot): the slot of each host's template that holds the article."""
+    """(host, slot, shared): the slot of each host's template that holds the article.
+
+    ``shared`` are the names of elements that the host's pages have in common.
+    """
     def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = [article_slot([Element(**row) for row in rows]) for rows in batch["rows"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(slots, pa.string())],
-                                             names=["host", "slot"])
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(slots, pa.string()), batch["shared"]],
+                                             names=["host", "slot", "shared"])
 
-    return (_elements(pages).groupBy("host")
-            .agg(F.collect_list(F.struct(*Element._fields)).alias("rows"))
-            .mapInArrow(deduce, "host string, slot string"))
+    return (_without_rare_names(_elements(pages)).groupBy("host")
+            .agg(F.collect_list(F.struct(*Element._fields)).alias("rows"), F.first("shared").alias("shared"))
+            .mapInArrow(deduce, "host string, slot string, shared array<string>"))
 
 
 def page_text(pages: DataFrame, key: str = "page_id", url: str = "url",
@@ -311,13 +355,15 @@ def page_text(pages: DataFrame, key: str = "page_id", url: str = "url",
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n\n".join(main_blocks(text, slot)) for text, slot in
-                     zip(batch["html"].to_pylist(), batch["slot"].to_pylist())]
+            texts = ["\n\n".join(main_blocks(text, slot, frozenset(shared or ()))) for text, slot, shared in
+                     zip(*(batch[c].to_pylist() for c in ("html", "slot", "shared")))]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["url"], pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], names=[key, url, "text", "n_chars"])
 
-    return (known.join(templates(known), "host", "left").select("id", "url", "html", "slot")
+    # Written first, so that Spark knows their size and can split a host with very many pages.
+    slots = stored(templates(known), "page-templates")
+    return (known.join(slots, "host", "left").select("id", "url", "html", "slot", "shared")
             .mapInArrow(extract, f"`{key}` bigint, `{url}` string, text string, n_chars bigint"))
 
 
