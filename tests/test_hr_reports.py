@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 from decimal import Decimal
 
+from tests.sqlcheck import assert_same, connect
 from wellpath.functions import vocab
 from wellpath.operators import audits, hr_history
 from wellpath.plans import hr_reports, jobs
@@ -91,3 +92,10 @@ def test_database_activity_extrapolates_to_the_window(spark):
         start + dt.timedelta(minutes=5)).collect()
     assert [tuple(r) for r in got] == [
         ("postgres_sport", "db", "sport", start + dt.timedelta(minutes=5), 5.0, 1.0, None)]
+
+
+def test_activities_take_the_values_of_their_day(spark, data_dir):
+    con = connect(data_dir)
+    con.execute(f"CREATE VIEW hr_loads AS SELECT * FROM read_parquet('{data_dir}/hr_loads.parquet')")
+    assert_same(hr_reports.activities_at_their_time(spark, data_dir), con,
+                hr_history.ACTIVITIES_AT_THEIR_TIME_SQL)

@@ -66,3 +66,37 @@ def employee_history(loads: DataFrame) -> DataFrame:
                  F.max(F.struct("load_date", "_next"))["_next"].alias("valid_to"),
                  F.min("_now").alias("_now"))
             .select("id_salarie", "valid_from", "valid_to", "_now.*"))
+
+
+AT_THE_TIME = ["bu_salarie", "type_contrat", "moyen_de_deplacement"]
+
+
+def activities_at_their_time(activities: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every activity with its employee's unit, contract and commute of that day.
+
+    They come from the latest load of the whole table up to the activity's day, and
+    are NULL if the employee is absent from it or there was none yet. Give both
+    tables as written ones, so that Spark can split an employee with very many
+    activities.
+    """
+    # One date per load of the whole table: a short list, whatever the table's size.
+    dates = [r[0] for r in loads.select("load_date").distinct().collect()]
+    known = F.array(*[F.lit(day) for day in dates]).cast("array<date>")
+    latest = F.array_max(F.filter(known, lambda day: day <= F.to_date("date_start")))
+    at_load = loads.dropDuplicates(["id_salarie", "load_date"]).select(
+        "id_salarie", "load_date", *AT_THE_TIME)
+    return (activities.withColumn("load_date", latest).join(at_load, ["id_salarie", "load_date"], "left")
+            .select("id_activity", "id_salarie", "date_start", "type_activity", "load_date", *AT_THE_TIME))
+
+
+# Result SQL (DuckDB) over the raw tables, registered as views.
+ACTIVITIES_AT_THEIR_TIME_SQL = """
+WITH a AS (
+    SELECT *, (SELECT max(load_date) FROM hr_loads l WHERE l.load_date <= CAST(date_start AS DATE))
+              AS load_date
+    FROM sport_activities_history)
+SELECT id_activity, a.id_salarie, date_start, type_activity, a.load_date, bu_salarie, type_contrat,
+       moyen_de_deplacement
+FROM a LEFT JOIN (SELECT DISTINCT id_salarie, load_date, bu_salarie, type_contrat, moyen_de_deplacement
+                  FROM hr_loads) h ON h.id_salarie = a.id_salarie AND h.load_date = a.load_date
+"""

@@ -50,3 +50,10 @@ def award_overlap_audit(spark, data_dir):
     """Whether the 2025 wellness days hold when overlapping recordings count once."""
     return audits.award_overlap_audit(jobs.annual_award(spark, data_dir),
                                       jobs.raw(spark, data_dir, "sport_activities_history"))
+
+
+def activities_at_their_time(spark, data_dir):
+    """The activity table with each employee's unit, contract and commute of that day."""
+    activities = jobs.raw(spark, data_dir, "sport_activities_history")
+    return jobs.written(spark, hr_history.activities_at_their_time(activities, _loads(spark, data_dir)),
+                        "activities_at_their_time")

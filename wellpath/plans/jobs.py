@@ -57,8 +57,11 @@ def employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_activities(spark: SparkSession, data_dir: str,
                       staff: DataFrame | None = None) -> DataFrame:
-    """The cleaned activity table: every activity with display name and unit."""
-    staff = staff if staff is not None else employees(spark, data_dir)
+    """The cleaned activity table: every activity with display name and unit.
+
+    Employees are written first, so that Spark can split one with very many activities.
+    """
+    staff = staff if staff is not None else materialized_employees(spark, data_dir)
     return act.enrich_activities(raw(spark, data_dir, "sport_activities_history"), staff)
 
 
