@@ -8,7 +8,7 @@ Copies are scanned once, and a new rule version scans only for itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellpath.llm.components import stored
 from wellpath.session import new_location
 
 
@@ -49,14 +50,39 @@ BASE_RULES = (
 PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
                r"(?:[^-]*+(?:-{1,4}+[^-]++){0,50}+-----END [A-Z ]{0,40}PRIVATE KEY-----"
                r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+){0,2}+"
-               r"(?:(?:\s*+[A-Za-z0-9+/=\\]{16,}+){1,1000}+"
+               r"(?:(?:\s*+[A-Za-z0-9+/=\\]{16,}+)++"
                r"(?:[\x20\t\r]*+\n[\x20\t]*+[A-Za-z0-9+/]{1,15}+={0,2}+(?=\s*?(?:\n|\z)))?+)?+)")
-RULES = (*BASE_RULES, Rule("private_key", 2, PRIVATE_KEY))
+RULES = (*BASE_RULES, Rule("private_key", 3, PRIVATE_KEY))
 
 LEDGER_SCHEMA = "blob string, rule string, kind string, spans array<struct<start:bigint,end:bigint>>"
 REDACTED = "[REDACTED]"
 
 
+def _collect_along(items: Column, element: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold ``items`` into a struct of a position ``at``, from 0, and an array ``out``.
+
+    Spark copies a fold's state at every step. So that a text with very many
+    matches doesn't copy all of them each time, blocks of about the square root of
+    their number are folded on their own and then added.
+    """
+    none = F.array().cast(f"array<{element}>").alias("out")
+
+    def blocks(whole: Column) -> Column:
+        size = F.greatest(F.size(whole), F.lit(1))
+        length = F.ceil(F.sqrt(size)).cast("int")
+        return F.transform(F.sequence(F.lit(1), size, length),
+                           lambda first: F.slice(whole, first, length))
+
+    # An array of one, so that ``items`` is evaluated once and not for every block.
+    return F.aggregate(
+        F.transform(F.array(items), blocks)[0],
+        F.struct(F.lit(0).cast("bigint").alias("at"), none),
+        lambda done, block: F.aggregate(
+            block, F.struct(done["at"].alias("at"), none), step,
+            lambda part: F.struct(part["at"].alias("at"),
+                                  F.concat(done["out"], part["out"]).alias("out"))))
+
+
 def find_spans(text: Column, rule: Rule) -> Column:
     """Where the rule matches: an array of (start, end) in code points, end exclusive."""
     pattern = F.lit(rule.pattern)
@@ -69,16 +95,14 @@ def find_spans(text: Column, rule: Rule) -> Column:
             F.coalesce(F.length(match), F.lit(0)).cast("bigint").alias("size"),
             (F.length(F.regexp_extract(match, rule.pattern, rule.value_group))
              >= max(rule.value_length, 1)).alias("counts")))
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    found = F.aggregate(
-        steps, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")),
-        lambda done, step: F.struct(
-            (done["at"] + step["skip"] + step["size"]).alias("at"),
-            F.when(step["counts"], F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + step["skip"]).alias("start"),
-                (done["at"] + step["skip"] + step["size"]).alias("end")))))
-            .otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
+    span = "struct<start:bigint,end:bigint>"
+    found = _collect_along(steps, span, lambda done, step: F.struct(
+        (done["at"] + step["skip"] + step["size"]).alias("at"),
+        F.when(step["counts"], F.concat(done["out"], F.array(F.struct(
+            (done["at"] + step["skip"]).alias("start"),
+            (done["at"] + step["skip"] + step["size"]).alias("end")))))
+        .otherwise(done["out"]).alias("out")))["out"]
+    none = F.array().cast(f"array<{span}>")
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
@@ -131,6 +155,7 @@ def scan_history(versions: DataFrame, ledger: str, text: str = "text",
     scan_unseen(versions, ledger, text, rules)
     ranks = F.create_map(*[x for k, rule in enumerate(rules)
                            for x in (F.lit(rule.name), F.lit(k))])
+    # Written before the join, so that Spark can split a content with very many copies.
     found = (read_ledger(versions.sparkSession, ledger)
              .where(F.col("rule").isin([rule.name for rule in rules]) & (F.size("spans") > 0))
              .dropDuplicates(["blob", "rule"])
@@ -140,6 +165,7 @@ def scan_history(versions: DataFrame, ledger: str, text: str = "text",
                  span["end"].alias("end"), F.col("kind").alias("kind"))).alias("found"))
              .groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("found")))
                                   .alias("findings")))
+    found = stored(found, "findings")
     blob = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
     kept = [c for c in versions.columns if c not in (text, "findings")]
     paths = versions.select(F.struct(*kept).alias("version"), blob.alias("blob"))
@@ -150,18 +176,24 @@ def scan_history(versions: DataFrame, ledger: str, text: str = "text",
 
 def redact(text: Column, findings: Column, mark: str = REDACTED) -> Column:
     """The text with each stretch of findings replaced by ``mark``."""
-    done = F.aggregate(
-        findings, F.struct(F.lit(0).cast("bigint").alias("at"),
-                           F.array().cast("array<string>").alias("parts")),
-        lambda done, span: F.struct(
+    # Four bytes a character: pieces are cut out without counting from the start.
+    # The byte order mark put first is dropped again, the text's own isn't.
+    def piece(raw: Column, start: Column, length: Column) -> Column:
+        return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(
+            raw, (4 * start + 1).cast("int"), (4 * length).cast("int"))), "UTF-32")
+
+    def pieces(raw: Column) -> Column:
+        return F.transform(F.array(_collect_along(findings, "string", lambda done, span: F.struct(
             F.greatest(done["at"], span["end"]).alias("at"),
-            F.when((span["start"] < done["at"]), done["parts"]).otherwise(
-                F.concat(done["parts"], F.array(F.concat(
-                    text.substr((done["at"] + 1).cast("int"),
-                                (span["start"] - done["at"]).cast("int")), F.lit(mark)))))
-            .alias("parts")),
-        lambda done: F.concat(F.array_join(done["parts"], ""),
-                              text.substr((done["at"] + 1).cast("int"), F.length(text))))
+            F.when(span["start"] < done["at"], done["out"]).otherwise(F.concat(
+                done["out"], F.array(F.concat(
+                    piece(raw, done["at"], span["start"] - done["at"]), F.lit(mark)))))
+            .alias("out")))), lambda done: F.concat(
+                F.array_join(done["out"], ""),
+                piece(raw, done["at"], F.octet_length(raw) / 4 - done["at"])))[0]
+
+    # An array of one, so that the text is encoded once and not for every piece.
+    done = F.transform(F.array(F.encode(text, "UTF-32")), pieces)[0]
     return F.when(F.size(findings) > 0, done).otherwise(text)
 
 
