@@ -110,6 +110,8 @@ def write_archives(pages: DataFrame, key: str = "page_id", url: str = "url", pag
     again = (named.where(F.col("size") >= least_bytes).groupBy("sha")
              .agg(F.max("id").alias("first"), F.count("*").alias("pages"))
              .where("pages > 1").select("sha", "first"))
+    # Written before the join, so that Spark can split a payload with very many copies.
+    again = stored(again, "repeated-payloads")
     named = named.join(again, "sha", "left").select(
         "id", "uri", F.when(F.coalesce(F.col("first") == F.col("id"), F.lit(True)), F.col("page"))
         .alias("page"), "first", "sha")
@@ -236,8 +238,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("digest").alias("payload_digest"), "complete"), "records")
     if not found.where("not complete").isEmpty():
         raise ValueError("a record came back incomplete")
-    sizes = found.where("record_type = 'response'").groupBy("page_id").agg(
-        F.max("bytes").alias("full"))
+    sizes = stored(found.where("record_type = 'response'").groupBy("page_id").agg(
+        F.max("bytes").alias("full")), "payload-sizes")
     return (found.join(sizes.withColumnRenamed("page_id", "refers_to"),
                                       "refers_to", "left")
             .select("page_id", F.coalesce("bytes", "full").alias("payload_bytes"), "payload_digest",
