@@ -21,6 +21,8 @@ from wellpath.llm.components import stored
 
 SEGMENT_BYTES = 16_384
 ARCHIVE_BYTES = 2_000_000
+# Archives that a task holds at once when it reads them back from a table.
+ARCHIVES_READ = 8
 CHUNK_BYTES = 4_096
 CAPTURED = "2026-02-15T00:00:00Z"
 
@@ -229,7 +231,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and account for every page."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    records = read_archives(stored(write_archives(pages), "archives"))
+    records = read_archives(stored(write_archives(pages), "archives", ARCHIVES_READ))
     page = r"^urn:page:(-?\d+)"
     found = stored(records.select(
         F.regexp_extract("record", page, 1).try_cast("bigint").alias("page_id"),
