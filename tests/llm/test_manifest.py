@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from wellpath.llm.manifest import audit
+from wellpath.session import work_dir
 
 
 def h(text: str) -> str:
@@ -77,3 +79,15 @@ def test_repeated_rows_are_leaves_of_their_own(spark):
     assert [r[:4] for r in got] == [r[:4] for r in expected(rows)]
     assert found(table(spark, [(None, None, None, None, None)]))[0][0] is None
     assert found(table(spark, []).limit(0)) == []
+
+
+def test_tables_hold_hashes_in_32_bytes(spark):
+    folder = Path(work_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    rows = spark.range(8000).selectExpr("id AS doc_id", "'a' AS source", "'en' AS lang", "id AS n_chars",
+                                        "string(id) AS text")
+    assert audit(rows, {}).where("verified").count() == 8000
+    size = sum(file.stat().st_size for table in set(folder.iterdir()) - before
+               if table.name.startswith(("runs-", "climbed-")) for file in table.glob("*.parquet"))
+    # A leaf's hash and claim, its folded claim, and its share of a run's siblings.
+    assert size < 8000 * 32 * 6

@@ -3,6 +3,8 @@
 Every row is a leaf. The rows of one source form a tree, and the sources' roots
 form the tree above them; a node is the hash of up to 16 children. The built levels
 are stored as rows that name their parent, and one recursive query climbs them.
+Tables keep hashes as 32 bytes: their hex text, which is what a parent hashes, takes
+twice the room and does not compress.
 """
 
 from __future__ import annotations
@@ -30,10 +32,10 @@ LEVEL_BITS = 56
 # siblings passed, until no parent is left. Leaves of one run climb together.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-    SELECT node, first, segment, claims, '' AS passed, CAST(NULL AS STRING) AS subroot FROM {runs}
+    SELECT node, first, segment, claims, X'' AS passed, CAST(NULL AS BINARY) AS subroot FROM {runs}
     UNION ALL
     SELECT n.parent, c.first, c.segment,
-           transform(c.claims, claim -> sha2(concat(n.before, claim, n.after), 256)),
+           transform(c.claims, claim -> unhex(sha2(lower(hex(concat(n.before, claim, n.after))), 256))),
            concat(c.passed, n.before, n.after), coalesce(c.subroot, n.subroot)
     FROM climb c JOIN {nodes} n ON c.node = n.node AND c.segment = n.segment
 )
@@ -53,8 +55,17 @@ def _node(level: int, first: Column | str) -> Column:
         F.lit(level << LEVEL_BITS) + first
 
 
-def _joined(children: Column) -> Column:
-    return F.array_join(children, "")
+def _joined(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(b""), lambda all_, digest: F.concat(all_, digest))
+
+
+def _hex(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
+def _parent(digests: Column) -> Column:
+    """The hash of joined digests."""
+    return F.unhex(F.sha2(_hex(digests), 256))
 
 
 def _families(nodes: DataFrame, level: int) -> DataFrame:
@@ -69,9 +80,9 @@ def _parents(families: DataFrame) -> DataFrame:
     """The nodes of the next level."""
     return families.select(
         "tree", F.ceil(F.col("size") / FAN_OUT).alias("size"), F.col("above").alias("place"),
-        F.col("parent").alias("node"), F.sha2(_joined(F.col("run.digest")), 256).alias("digest"),
+        F.col("parent").alias("node"), _parent(_joined(F.col("run.digest"))).alias("digest"),
         F.col("run")[0]["first"].alias("first"), F.element_at("run", -1)["last"].alias("last"),
-        F.lit(None).cast("string").alias("subroot"))
+        F.lit(None).cast("binary").alias("subroot"))
 
 
 def _links(families: DataFrame) -> DataFrame:
@@ -131,8 +142,9 @@ def audit(rows: DataFrame, received: dict[str, Column], key: str = "doc_id", tre
     spark = rows.sparkSession
     values = {name: rows[name] for name in fields}
     leaves = stored(rows.select(
-        rows[key].alias("id"), rows[tree].alias("tree"), digest_of([*values.values()]).alias("digest"),
-        digest_of([*(values | received).values()]).alias("claim")), "leaves")
+        rows[key].alias("id"), rows[tree].alias("tree"),
+        F.unhex(digest_of([*values.values()])).alias("digest"),
+        F.unhex(digest_of([*(values | received).values()])).alias("claim")), "leaves")
     leaves = dense_number(leaves, ["tree", "id", "digest"], "first", start=0)
     trees = leaves.groupBy("tree").agg(F.min("first").alias("start"), F.count("*").alias("size"))
     trees = stored(dense_number(trees, ["start"], "rank", start=0), "trees")
@@ -152,8 +164,8 @@ def audit(rows: DataFrame, received: dict[str, Column], key: str = "doc_id", tre
         "tree", F.ceil(F.col("size") / FAN_OUT).alias("size"), "place", "run", "first",
         F.element_at("run", -1)["first"].alias("last"),
         F.when(alone, F.col("first")).otherwise(_node(1, "first")).alias("node"),
-        F.when(alone, digests[0]).otherwise(F.sha2(_joined(digests), 256)).alias("digest"),
-        F.lit(None).cast("string").alias("subroot"), alone.alias("alone")), "runs")
+        F.when(alone, digests[0]).otherwise(_parent(_joined(digests))).alias("digest"),
+        F.lit(None).cast("binary").alias("subroot"), alone.alias("alone")), "runs")
 
     path = new_location(spark, "manifest")
     nodes = runs.drop("run", "alone")
@@ -164,11 +176,11 @@ def audit(rows: DataFrame, received: dict[str, Column], key: str = "doc_id", tre
                         F.col("tree").alias("place"), "node", "digest", "first", "last",
                         F.col("digest").alias("subroot"))
     top = _build(tops, level, path)[0].first()
-    root, root_node = (top["digest"], top["node"]) if top else (None, -1)
+    root, root_node = (top["digest"].hex(), top["node"]) if top else (None, -1)
 
-    claims = F.when(F.col("alone"), F.col("run.claim")).otherwise(F.transform("run", lambda leaf, at: F.sha2(
+    claims = F.when(F.col("alone"), F.col("run.claim")).otherwise(F.transform("run", lambda leaf, at: _parent(
         F.concat(_joined(F.slice("run.digest", F.lit(1), at)), leaf["claim"],
-                 _joined(F.slice("run.digest", at + 2, F.lit(FAN_OUT)))), 256)))
+                 _joined(F.slice("run.digest", at + 2, F.lit(FAN_OUT)))))))
     starts = runs.select("node", "first", F.expr(f"first div {SEGMENT}").alias("segment"),
                          claims.alias("claims")).repartition(1 + size // LEAVES_PER_TASK, "first")
     with _unlimited_recursion(spark):
@@ -177,10 +189,11 @@ def audit(rows: DataFrame, received: dict[str, Column], key: str = "doc_id", tre
     return (runs.select("first", F.col("run").alias("leaves")).join(climbed, "first")
             .select("claims", "passed", "subroot", F.col("leaves.digest").alias("digests"),
                     F.posexplode("leaves").alias("at", "leaf"))
-            .select(F.col("leaf.id").alias(key), F.col("leaf.digest").alias("leaf"),
-                    F.coalesce("subroot", F.lit(root)).alias("subroot"), F.lit(root).alias("root"),
-                    F.sha2(F.concat(_joined(F.slice("digests", F.lit(1), F.col("at"))),
-                                    _joined(F.slice("digests", F.col("at") + 2, F.lit(FAN_OUT))),
-                                    "passed"), 256).alias("proof_sha256"),
-                    F.col("claims")[F.col("at")].alias("folded_root"))
+            .select(F.col("leaf.id").alias(key), _hex(F.col("leaf.digest")).alias("leaf"),
+                    F.coalesce(_hex(F.col("subroot")), F.lit(root)).alias("subroot"),
+                    F.lit(root).alias("root"),
+                    F.sha2(_hex(F.concat(_joined(F.slice("digests", F.lit(1), F.col("at"))),
+                                         _joined(F.slice("digests", F.col("at") + 2, F.lit(FAN_OUT))),
+                                         "passed")), 256).alias("proof_sha256"),
+                    _hex(F.col("claims")[F.col("at")]).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
