@@ -61,6 +61,15 @@ def test_each_check_kind_catches_a_planted_fault(spark):
     assert quality.check_expression(df, "km > 0").count() == 1
 
 
+def test_rules_compile(spark, small_dir):
+    tables = {"sport_activities_history": jobs.raw(spark, small_dir, "sport_activities_history")}
+    rules = [r for r in quality.RULES if r.table in tables]
+    report = quality.evaluate_rules(tables, rules, dt.date(2026, 2, 15))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # Spark interprets lambda functions row by row.
+    assert "inline(" in plan and "lambda" not in plan
+
+
 def test_workbook_integers_accept_trailing_zero_decimals(spark):
     cells = [["ID salarié", "Pratique d'un sport"], ["52000.0", "Tennis"], ["12", None],
              ["#N/A", "Boxe"], ["7.5", "Judo"], [None, "Rugby"]]

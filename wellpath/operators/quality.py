@@ -199,7 +199,8 @@ def evaluate_rules(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.da
     for table in dict.fromkeys(r.table for r in rules):
         failures = F.array(*[F.struct(F.lit(k).alias("_order"), _failure(r, as_of).alias("_value"))
                              for k, r in enumerate(rules) if r.table == table])
-        own = tables[table].select(F.inline(F.filter(failures, lambda f: f["_value"].isNotNull())))
+        # Filtered as rows, which Spark compiles; a filter on the array is interpreted.
+        own = tables[table].select(F.inline(failures)).where(F.col("_value").isNotNull())
         pairs = own if pairs is None else pairs.unionByName(own)
     counts = (pairs.groupBy("_order", "_value").agg(F.count(F.lit(1)).alias("_n"))
               .groupBy("_order").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_values"),
