@@ -52,6 +52,22 @@ def test_every_kind_of_cell():
     assert list(decode_first_sheet(workbook("", target="/xl/worksheets/sheet2.xml"))) == []
 
 
+def test_a_sheet_is_read_once(monkeypatch):
+    opened, open_part = [], zipfile.ZipFile.open
+
+    def counting(book, name, *args, **kwargs):
+        opened.append(name)
+        return open_part(book, name, *args, **kwargs)
+
+    lines = "".join(f'<row r="{k}"><c r="A{k}"><v>{k}</v></c></row>' for k in range(1, 9000))
+    # The half character in the last line is made up for the test.
+    content = workbook(lines + '<row r="9001"><c r="C9001" t="s"><v>0</v></c></row>', "<si><t>_xD800_</t></si>")
+    monkeypatch.setattr(zipfile.ZipFile, "open", counting)
+    rows = list(decode_first_sheet(content))
+    assert opened.count("xl/worksheets/sheet2.xml") == 1
+    assert len(rows) == 9000 and rows[0] == (0, ["1", None, None]) and rows[-1] == (9000, [None, None, "\ud800"])
+
+
 def test_incomplete_workbooks_have_no_rows():
     whole = workbook("".join(f'<row r="{k}"><c r="A{k}"><v>{k}</v></c></row>' for k in range(1, 9000)))
     middle = len(whole) // 2

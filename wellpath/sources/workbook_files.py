initial_load: parse each workbook sheet once

Symptom: Loading a new installation from workbooks spends most of its CPU in Python, decoding the files.
Evidence: Over 302 workbooks (0.01 GB) decoding takes 29 of 51 task seconds; every sheet's XML was parsed twice, first only for its width and to see that it is complete.
Fix: Parse a sheet once and let its rows wait in a temporary file until the width is known; find a cell's texts and column with fewer calls.
Effect: at 1 GB of input CPU 803 -> 591 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2798 -> 1891 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 741 -> 584 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -2,10 +2,11 @@
 
 Each file, an `.xlsx` workbook or a `.csv` export, is decoded in one task into rows
 ``(file_name, row_index, cells)`` of its first sheet, the shape the workbook
-loaders take. The sheet's XML is read element by element, twice: once for its width
-and to see that it is complete, once for its rows. So a task holds one file's bytes,
-its shared texts and a few thousand rows, whatever the file's length. A file that
-can't be read becomes one row with the reason and does not disturb the others.
+loaders take. The sheet's XML is read element by element, once. Its rows wait in a
+temporary file until the end shows the sheet's width and that it is complete. So a task
+holds one file's bytes, its shared texts and a few thousand rows, whatever the file's
+length. A file that can't be read becomes one row with the reason and does not disturb
+the others.
 
 The decoder reads the Office Open XML parts with the standard library, since no
 spreadsheet package is assumed on the cluster.
@@ -15,12 +16,15 @@ from __future__ import annotations
 
 import csv
 import io
+import pickle
 import posixpath
 import re
+import tempfile
 import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
+from functools import lru_cache
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -39,6 +43,7 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError,
               ValueError, NotImplementedError, RuntimeError, csv.Error)
 
 
+@lru_cache
 def column_index(letters: str) -> int:
     """0-based column of a cell reference's letters: A -> 0, Z -> 25, AA -> 26."""
     index = 0
@@ -49,8 +54,8 @@ def column_index(letters: str) -> int:
 
 def _text(node: ElementTree.Element) -> str:
     """A plain or formatted text, its runs joined; reading aids (phonetics) left out."""
-    runs = [node, *node.iterfind(f"{_MAIN}r")]
-    text = "".join(t.text or "" for run in runs for t in run.iterfind(f"{_MAIN}t"))
+    runs = [node, *node.findall(f"{_MAIN}r")]
+    text = "".join([t.text or "" for run in runs for t in run.findall(f"{_MAIN}t")])
     return _CODED.sub(lambda code: chr(int(code[1], 16)), text)
 
 
@@ -103,20 +108,21 @@ def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
     return number_text(stored) if kind == "n" else stored
 
 
-def _lines(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    """(row_index, {column: text}) of every line with a value."""
+def _lines(book: zipfile.ZipFile, part: str,
+           shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+    """(row_index, cells) of every line with a value, up to the line's last value."""
     row = -1
     for line in _elements(book, part, f"{_MAIN}row"):
         row = int(line.get("r", row + 2)) - 1
         values, column = {}, -1
-        for cell in line.iterfind(f"{_MAIN}c"):
+        for cell in line.findall(f"{_MAIN}c"):
             letters = _COLUMN.match(cell.get("r", ""))
             column = column_index(letters[0]) if letters else column + 1
             value = _value(cell, shared)
             if value is not None:
                 values[column] = value
         if values:
-            yield row, values
+            yield row, [values.get(column) for column in range(max(values) + 1)]
 
 
 def decode_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
@@ -131,9 +137,15 @@ def decode_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None]]]
         part, shared = _first_sheet_path(book), []
         if "xl/sharedStrings.xml" in book.namelist():
             shared = [_text(node) for node in _elements(book, "xl/sharedStrings.xml", f"{_MAIN}si")]
-        width = max((max(values) for _, values in _lines(book, part, shared)), default=-1) + 1
-        for row, values in _lines(book, part, shared):
-            yield row, [values.get(column) for column in range(width)]
+        with tempfile.TemporaryFile() as waiting:
+            lines = width = 0
+            for row, cells in _lines(book, part, shared):
+                pickle.dump((row, cells), waiting)
+                lines, width = lines + 1, max(width, len(cells))
+            waiting.seek(0)
+            for _ in range(lines):
+                row, cells = pickle.load(waiting)
+                yield row, cells + [None] * (width - len(cells))
 
 
 def decode_csv(content: bytes, delimiter: str = ",",
