@@ -78,6 +78,31 @@ def test_catch_up_matches_its_sql(spark, data_dir):
     assert_same(got, connect(data_dir), nightly.CATCH_UP_SQL)
 
 
+def test_runs_read_no_more_than_they_need(spark, tiny_dir, monkeypatch):
+    read, put, written = {}, MonthlyTables.put, jobs.written
+
+    def recording_put(tables, name, rows, date=None):
+        read.setdefault(name, []).append(rows.inputFiles())
+        put(tables, name, rows, date)
+
+    def recording_written(spark, rows, name):
+        read.setdefault(name, []).append(rows.inputFiles())
+        return written(spark, rows, name)
+
+    monkeypatch.setattr(MonthlyTables, "put", recording_put)
+    monkeypatch.setattr(jobs, "written", recording_written)
+    log = write_table(jobs.raw(spark, tiny_dir, "sent_log"), new_location(spark, "sent_log"))
+    # A night named twice runs once.
+    got = catch_up(spark, tiny_dir, new_location(spark, "nightly"), log, NIGHTS + NIGHTS[:1])
+    assert got.count() == len(read["activity_batch"]) == len(NIGHTS)
+
+    for name in (nightly.ACTIVITIES, nightly.AWARDS):
+        assert all(f"/{name}/" in file for files in read[f"checks_{name}"] for file in files)
+    assert all("/_month=2026-" in file for file in read[nightly.AWARDS][0])
+    assert not any("sport_activities_history.parquet" in file
+                   for files in read["activity_batch"] for file in files)
+
+
 def test_a_stopped_series_resumes(spark, tiny_dir):
     # No message was delivered yet, so every night has some to post.
     log = write_table(jobs.raw(spark, tiny_dir, "sent_log").limit(0), new_location(spark, "sent_log"))

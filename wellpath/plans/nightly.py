catch_up_runs: read only the months and days a night needs

Symptom: Catching up after an outage reads the whole activity history many times for three nights of new activities.
Evidence: The first build's checks were computed twice, once for each table's report. Every night scanned all cleaned activities only for their latest start, and all raw activities for one day; the first awards scanned every year.
Fix: Check each table in its own report, take the latest start from the last month and the awards from the current year's months, and collect the activities of all missed nights in one scan.
Effect: at 1 GB of input CPU 822 -> 737 s, shuffle 2.60 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.94 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 2722 -> 2553 s, shuffle 17.33 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 26.52 -> 17.91 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 828 -> 760 s, shuffle 2.55 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellpath.functions.columns import ntz
 from wellpath.operators import awards, feed, quality
 from wellpath.operators.activities import ENRICH_ACTIVITIES_SQL, enrich_activities
-from wellpath.operators.incremental import activity_batch
+from wellpath.operators.incremental import activity_batch, mark_value, rows_after_mark
 from wellpath.plans import jobs
 from wellpath.session import new_location
 from wellpath.sources.delivery import deliver
@@ -33,20 +33,29 @@ RUN_SCHEMA = ("run_date date, activities_loaded bigint, messages_due bigint, "
 
 def _check(tables: MonthlyTables, names: list[str], as_of: dt.date, strict: bool) -> None:
     """Evaluate the declared checks of the tables just written; keep the report."""
-    rules = [r for r in quality.RULES if r.table in names]
-    report = quality.quality_report({name: tables.read(name) for name in names}, as_of, rules)
     for name in names:
-        tables.put(f"checks_{name}", report.where(F.col("table_name") == name))
+        rules = [r for r in quality.RULES if r.table == name]
+        tables.put(f"checks_{name}", quality.quality_report({name: tables.read(name)}, as_of, rules))
         if strict:
             quality.raise_on_failures(tables.read(f"checks_{name}"))
 
 
+def _this_year(tables: MonthlyTables, as_of: dt.date) -> DataFrame:
+    """The cleaned activities of the current year."""
+    return tables.read(ACTIVITIES, [f"{as_of.year}-{m:02d}-01" for m in range(1, 13)])
+
+
+def _latest_month(tables: MonthlyTables) -> DataFrame:
+    """The cleaned activities of the last month with any; it holds the latest start."""
+    return tables.read(ACTIVITIES, [max(tables.folders(ACTIVITIES), default="")])
+
+
 def full_build(tables: MonthlyTables, activities: DataFrame, staff: DataFrame, as_of: dt.date,
                strict: bool = False) -> None:
     """Build and commit both tables from the activities starting before ``as_of``."""
     before = activities.where(F.col("date_start") < ntz(as_of))
     tables.put(ACTIVITIES, enrich_activities(before, staff), "date_start")
-    tables.put(AWARDS, awards.prorated_award(tables.read(ACTIVITIES), as_of))
+    tables.put(AWARDS, awards.prorated_award(_this_year(tables, as_of), as_of))
     _check(tables, [ACTIVITIES, AWARDS], as_of, strict)
     tables.commit(f"build {as_of}")
 
@@ -61,11 +70,11 @@ def nightly_run(tables: MonthlyTables, activities: DataFrame, staff: DataFrame,
     """
     spark = tables.spark
     seen = activities.where(F.col("date_start") < ntz(run_date))
-    batch = jobs.written(spark, activity_batch(tables.read(ACTIVITIES), seen, staff), "activity_batch")
+    batch = jobs.written(spark, activity_batch(_latest_month(tables), seen, staff), "activity_batch")
     tables.replace(ACTIVITIES, batch, ["id_activity"], "date_start")
     _check(tables, [ACTIVITIES], run_date, strict)
 
-    silver = tables.read(ACTIVITIES, [f"{run_date.year}-{m:02d}-01" for m in range(1, 13)])
+    silver = _this_year(tables, run_date)
     tables.put(AWARDS, awards.refresh_prorated_award(tables.read(AWARDS), silver, run_date))
     _check(tables, [AWARDS], run_date, strict)
 
@@ -109,10 +118,15 @@ def catch_up(spark: SparkSession, data_dir: str, root: str, last_build: dt.date,
         full_build(tables, activities, staff, last_build, strict)
     elif "outbox" in tables:
         post_outbox(tables, sender, sent_log_path)
-    for run_date in run_dates:
-        if f"night {run_date}" not in tables.runs:
-            nightly_run(tables, activities, staff, read_written(spark, sent_log_path), run_date, strict)
-            post_outbox(tables, sender, sent_log_path)
+    missed = [day for day in dict.fromkeys(run_dates) if f"night {day}" not in tables.runs]
+    if len(missed) > 1:
+        # A night only loads activities after the latest one loaded, so one scan finds those of all nights.
+        waiting = rows_after_mark(activities, mark_value(_latest_month(tables), "date_start"))
+        activities = jobs.written(spark, waiting.where(F.col("date_start") < ntz(max(missed))),
+                                  "waiting_activities")
+    for run_date in missed:
+        nightly_run(tables, activities, staff, read_written(spark, sent_log_path), run_date, strict)
+        post_outbox(tables, sender, sent_log_path)
     return tables.read("runs").where(F.col("run_date").isin(run_dates))
 
 
